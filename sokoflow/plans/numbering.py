@@ -35,3 +35,27 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", star
         .withColumn(name, F.col("__off") + within + F.lit(start))
         .drop(mid, "__part", "__off")
     )
+
+
+def running_max_before(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` over all rows strictly earlier in ``order`` (null for the first).
+
+    Rows are range-sorted and checkpointed; each partition computes its local running maximum, and
+    the maxima of all earlier partitions (one row per partition) are broadcast and folded in.
+    """
+    shared_dir(df.sparkSession)
+    mid = "__mid"
+    ranged = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).withColumn(
+        "__part", F.shiftright(F.col(mid), _PART_BITS)
+    ).checkpoint(eager=True)
+    per_part = ranged.groupBy("__part").agg(F.max(value).alias("__pmax"))
+    earlier = per_part.select(
+        "__part", F.max("__pmax").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__prev")
+    )
+    local = Window.partitionBy("__part").orderBy(mid).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("__local", F.max(value).over(local))
+        .join(F.broadcast(earlier), "__part")
+        .withColumn(name, F.greatest("__local", "__prev"))
+        .drop(mid, "__part", "__local", "__prev")
+    )

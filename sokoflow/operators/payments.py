@@ -46,8 +46,13 @@ def is_synthetic(reference: Column) -> Column:
 
 def classify_callbacks(callbacks: DataFrame) -> DataFrame:
     """One row per distinct callback seq with ``class`` invalid, success or failure."""
+    return callback_columns(callbacks.distinct())
+
+
+def callback_columns(callbacks: DataFrame) -> DataFrame:
+    """Classify each callback row as it stands (no deduplication, so it also runs on streams)."""
     v = J.parse(F.col("body"))
-    c = callbacks.distinct().withColumn("__v", v)
+    c = callbacks.withColumn("__v", v)
     valid = J.is_object(F.col("__v")) & J.truthy(F.col("__v"), "ExternalReference") & J.truthy(F.col("__v"), "Status")
     success = (J.string_member(F.col("__v"), "Status") == "SUCCESS") & J.number_equals(F.col("__v"), "ResultCode", 0)
     cls = F.when(~valid, "invalid").when(F.coalesce(success, F.lit(False)), "success").otherwise("failure")

@@ -11,11 +11,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sokoflow.functions.phones import WHITESPACE_CLASS
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(text: pd.Series) -> pd.Series:
     """Unicode compatibility composition (NFKC) of each value; nulls stay null."""
     return text.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else None)

@@ -17,7 +17,7 @@ from sokoflow.sources.schemas import TABLES
 def _bounds(spark: SparkSession, url: str, table: str, properties: dict) -> tuple[int, int]:
     q = f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b"
     row = spark.read.jdbc(url, q, properties=properties).first()
-    return int(row["LO"] if "LO" in row else row["lo"] or 0), int(row["HI"] if "HI" in row else row["hi"] or 0)
+    return int(row[0] or 0), int(row[1] or 0)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, num_partitions: int = 64, properties: dict | None = None) -> DataFrame:

@@ -365,3 +365,60 @@ def run_catalogue_stock_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_product_title_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_title_groups(read_table(spark, base_dir, "products"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) of the listings
+
+PRODUCTS_AVAILABLE_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS position,
+       id, title, description, type, price, quantity, availability, image_urls, created_at
+FROM products WHERE availability
+"""
+
+PRODUCTS_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS position,
+       id, title, price, quantity, availability, created_at
+FROM products
+"""
+
+PRODUCT_DELETE_SQL = """
+SELECT * FROM products
+WHERE id NOT IN (SELECT id FROM product_changes WHERE op = 'delete' AND id IS NOT NULL)
+"""
+
+_SPACE = r"[\t\n\x0B\f\r\p{Z}\x{FEFF}]"
+NUMERIC_COERCE_SQL = rf"""
+WITH c AS (
+  SELECT DISTINCT seq, price AS price_text, quantity AS quantity_text
+  FROM product_changes WHERE op IN ('insert', 'replace')
+), t AS (
+  SELECT *, regexp_replace(price_text, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS pt,
+            regexp_replace(quantity_text, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS qt
+  FROM c
+), m AS (
+  SELECT *, regexp_extract(pt, '^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?', 0) AS pm,
+            regexp_extract(qt, '^[+-]?[0-9]+', 0) AS qm
+  FROM t
+)
+SELECT seq, price_text,
+       CASE WHEN pm <> '' AND abs(round(try_cast(pm AS DECIMAL(38,18)), 2)) < 100000000
+            THEN round(try_cast(pm AS DECIMAL(38,18)), 2)::DECIMAL(10,2) END AS price_value,
+       quantity_text,
+       CASE WHEN qm <> '' AND NOT regexp_matches(qt, '^[+-]?0[xX]') THEN try_cast(qm AS INTEGER) END AS quantity_value
+FROM m
+"""
+
+CATALOGUE_STOCK_GAPS_SQL = """
+WITH lines AS (
+  SELECT unnest(CAST(json_extract(items, '$[*]') AS JSON[])) AS line
+  FROM shop_orders WHERE json_valid(items) AND json_type(items::JSON) = 'ARRAY'
+), typed AS (
+  SELECT CAST(json_extract(line, '$.id') AS BIGINT) AS product_id, CAST(json_extract(line, '$.quantity') AS BIGINT) AS q
+  FROM lines
+  WHERE json_type(line) = 'OBJECT'
+    AND json_type(line, '$.id') IN ('UBIGINT', 'BIGINT') AND json_type(line, '$.quantity') IN ('UBIGINT', 'BIGINT')
+), units AS (SELECT product_id, sum(q) AS units_ordered FROM typed GROUP BY product_id)
+SELECT u.product_id, p.title, p.quantity, u.units_ordered::BIGINT AS units_ordered,
+       CASE WHEN p.quantity IS NOT NULL AND p.quantity < u.units_ordered THEN u.units_ordered - p.quantity ELSE 0 END::BIGINT AS shortfall
+FROM units u JOIN products p ON p.id = u.product_id
+"""

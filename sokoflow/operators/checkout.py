@@ -229,6 +229,15 @@ def basket_amount_mismatch(accepted: DataFrame) -> DataFrame:
     )
 
 
+def orders_newest_first(orders: DataFrame) -> DataFrame:
+    """Staff listing of all stored orders, newest first, with the basket repeated as ``items_data``."""
+    order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    return number_rows(orders, order).select(
+        "position", "id", "order_id", "customer_phone", "total_amount", "payment_status", "order_status", "items",
+        F.col("items").alias("items_data"), "created_at",
+    )
+
+
 # ---------------------------------------------------------------- jobs over a table folder
 
 
@@ -278,6 +287,10 @@ def run_order_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_orders_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders_newest_first(read_table(spark, base_dir, "shop_orders"))
+
+
 def run_order_items_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return items_json(read_table(spark, base_dir, "checkouts"))
 
@@ -313,3 +326,31 @@ def run_basket_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_basket_amount_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return basket_amount_mismatch(accepted_checkouts(*_inputs(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SPACE = r"[\t\n\x0B\f\r\p{Z}\x{FEFF}]"
+
+
+def canonical_phone_sql(column: str) -> str:
+    """DuckDB expression of the canonical phone of ``column``."""
+    v = rf"regexp_replace(regexp_replace({column}, '{_SPACE}+', '', 'g'), '^([^+]*)\+', '\1')"
+    return (
+        f"CASE WHEN length({v}) = 10 AND starts_with({v}, '0') THEN '254' || substr({v}, 2, 9) "
+        f"WHEN length({v}) = 12 AND starts_with({v}, '254') THEN {v} "
+        f"WHEN length({v}) = 9 THEN '254' || {v} END"
+    )
+
+
+PHONE_NORMALIZE_SQL = f"""
+SELECT phone_number, {canonical_phone_sql("phone_number")} AS canonical,
+       ({canonical_phone_sql("phone_number")}) IS NOT NULL AS valid, count(*) AS occurrences
+FROM checkouts GROUP BY phone_number
+"""
+
+ORDERS_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS position,
+       id, order_id, customer_phone, total_amount, payment_status, order_status, items, items AS items_data, created_at
+FROM shop_orders
+"""

@@ -135,3 +135,22 @@ def run_repeat_purchase_cohorts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_order_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_lookup(read_table(spark, base_dir, "api_requests"), _orders(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _summary_sql() -> str:
+    from sokoflow.operators.checkout import canonical_phone_sql
+
+    return f"""
+SELECT {canonical_phone_sql("customer_phone")} AS canonical_phone, count(DISTINCT customer_phone) AS spellings,
+       count(*) AS orders, count(*) FILTER (WHERE payment_status = 'success') AS paid_orders,
+       sum(total_amount)::DECIMAL(20,2) AS total_amount_sum,
+       coalesce(sum(total_amount) FILTER (WHERE payment_status = 'success'), 0)::DECIMAL(20,2) AS paid_amount_sum,
+       min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM shop_orders GROUP BY 1
+"""
+
+
+CUSTOMER_ORDER_SUMMARY_SQL = _summary_sql()

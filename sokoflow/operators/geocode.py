@@ -70,3 +70,10 @@ def run_address_lookup_batch(spark: SparkSession, base_dir: str, out_dir: str |
     write_snapshot(result.filter(F.col("outcome") == "resolved"), out, "resolved_addresses")
     write_snapshot(result.filter(F.col("outcome") == "rejected").select("seq", "outcome"), out, "rejected_lookups")
     return result
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COORDINATE_FILTER_SQL = """
+SELECT seq, lat, lon, coalesce(length(lat) > 0 AND length(lon) > 0, false) AS valid FROM geocode_replies
+"""

@@ -384,3 +384,66 @@ def run_callback_delivery_dedupe(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_receipt_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
     return receipt_reuse(*_t(spark, base_dir, "shop_orders", "payment_callbacks", "payment_polls"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORDER_BY_PAYMENT_REFERENCE_SQL = """
+SELECT payment_reference, min(id) AS id, arg_min(order_id, id) AS order_id, count(*) AS match_count
+FROM shop_orders WHERE payment_reference IS NOT NULL GROUP BY payment_reference
+"""
+
+PAYMENT_REFERENCE_COLLISIONS_SQL = """
+SELECT payment_reference, count(*) AS match_count,
+       CASE WHEN starts_with(payment_reference, 'GW-') THEN 'generated'
+            WHEN starts_with(payment_reference, 'FALLBACK-') THEN 'fallback'
+            WHEN starts_with(payment_reference, 'TEST-') THEN 'test' ELSE 'gateway' END AS kind,
+       list_sort(list(order_id)) AS order_ids,
+       list_sort(list_distinct(list(payment_status))) AS statuses
+FROM shop_orders WHERE payment_reference IS NOT NULL
+GROUP BY payment_reference HAVING count(*) >= 2
+"""
+
+CALLBACK_DELIVERY_DEDUPE_SQL = """
+SELECT body, count(DISTINCT seq) AS deliveries, count(*) AS logged_rows, min(seq) AS first_seq, max(seq) AS last_seq,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM payment_callbacks GROUP BY body
+"""
+
+SYNTHETIC_PAYMENT_AUDIT_SQL = """
+WITH o AS (
+  SELECT order_id, payment_reference, payment_status,
+         floor((epoch_us((SELECT max(created_at) FROM shop_orders)) - epoch_us(created_at)) / 1000)::BIGINT AS age_ms
+  FROM shop_orders
+  WHERE starts_with(payment_reference, 'TEST-') OR starts_with(payment_reference, 'FALLBACK-')
+)
+SELECT order_id, payment_reference, payment_status, age_ms, age_ms > 5000 AS past_threshold,
+       CASE WHEN NOT age_ms > 5000 THEN ceil((5000 - age_ms) / 1000)::BIGINT END AS seconds_left
+FROM o
+"""
+
+_MEMBER_TRUTHY = """
+CASE json_type(j, '$.{m}')
+  WHEN 'VARCHAR' THEN json_extract_string(j, '$.{m}') <> ''
+  WHEN 'BOOLEAN' THEN json_extract_string(j, '$.{m}') = 'true'
+  WHEN 'UBIGINT' THEN CAST(json_extract(j, '$.{m}') AS DOUBLE) <> 0
+  WHEN 'BIGINT' THEN CAST(json_extract(j, '$.{m}') AS DOUBLE) <> 0
+  WHEN 'DOUBLE' THEN CAST(json_extract(j, '$.{m}') AS DOUBLE) <> 0
+  WHEN 'OBJECT' THEN true WHEN 'ARRAY' THEN true ELSE false END
+"""
+CALLBACK_CLASSIFY_SQL = f"""
+WITH c AS (SELECT DISTINCT seq, ts, body FROM payment_callbacks),
+v AS (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM c),
+p AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS obj FROM v)
+SELECT seq, ts,
+  CASE WHEN NOT obj OR NOT ({_MEMBER_TRUTHY.format(m="ExternalReference")}) OR NOT ({_MEMBER_TRUTHY.format(m="Status")}) THEN 'invalid'
+       WHEN json_type(j, '$.Status') = 'VARCHAR' AND json_extract_string(j, '$.Status') = 'SUCCESS'
+            AND json_type(j, '$.ResultCode') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            AND CAST(json_extract(j, '$.ResultCode') AS DOUBLE) = 0 THEN 'success'
+       ELSE 'failure' END AS class,
+  CASE WHEN obj AND json_type(j, '$.ExternalReference') = 'VARCHAR' THEN json_extract_string(j, '$.ExternalReference') END AS external_reference,
+  CASE WHEN obj AND json_type(j, '$.Status') = 'VARCHAR' THEN json_extract_string(j, '$.Status') END AS status,
+  CASE WHEN obj AND json_type(j, '$.ResultCode') IS NOT NULL THEN CAST(json_extract(j, '$.ResultCode') AS VARCHAR) END AS result_code_text,
+  CASE WHEN obj AND json_type(j, '$.MpesaReceiptNumber') = 'VARCHAR' THEN json_extract_string(j, '$.MpesaReceiptNumber') END AS receipt
+FROM p
+"""

@@ -309,3 +309,64 @@ def run_late_event_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_request_abuse_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_abuse_scoring(_log(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COUNTED = """
+WITH c AS (SELECT DISTINCT * FROM api_requests WHERE starts_with(path, '/api/')),
+w AS (SELECT *, make_timestamp((floor(epoch_us(ts) / 900000000) * 900000000)::BIGINT) AS window_start FROM c)
+"""
+
+REQUEST_QUOTA_SQL = _COUNTED + """
+SELECT seq, client, window_start, rank, rank > 100 AS flagged FROM (
+  SELECT seq, client, window_start, row_number() OVER (PARTITION BY client, window_start ORDER BY ts, seq) AS rank FROM w
+)
+"""
+
+TOP_CLIENTS_SQL = _COUNTED + """
+, pw AS (SELECT client, window_start, count(*) AS n FROM w GROUP BY client, window_start),
+pc AS (
+  SELECT client, sum(n)::BIGINT AS requests, sum(greatest(n - 100, 0))::BIGINT AS flagged,
+         arg_max(window_start, (n, -epoch_us(window_start))) AS busiest_window_start, max(n) AS busiest_window_requests
+  FROM pw GROUP BY client
+)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, client) AS INTEGER) AS rank, client, requests,
+       busiest_window_start, busiest_window_requests, flagged
+FROM pc ORDER BY requests DESC, client LIMIT 20
+"""
+
+_ROUTE = r"""
+CASE
+  WHEN regexp_matches(p, '^/api/notifications/[^/]+/unread-count$') THEN '/api/notifications/{phone}/unread-count'
+  WHEN regexp_matches(p, '^/api/notifications/[^/]+$') THEN '/api/notifications/{phone}'
+  WHEN regexp_matches(p, '^/api/products/[^/]+$') THEN '/api/products/{id}'
+  WHEN regexp_matches(p, '^/api/orders/[^/]+$') THEN '/api/orders/{order_id}'
+  WHEN regexp_matches(p, '^/api/payments/status/[^/]+$') THEN '/api/payments/status/{reference}'
+  WHEN regexp_matches(p, '^/api/admin/products/[^/]+$') THEN '/api/admin/products/{id}'
+  WHEN regexp_matches(p, '^/api/admin/images/[^/]+$') THEN '/api/admin/images/{filename}'
+  WHEN regexp_matches(p, '^/uploads/[^/]+$') THEN '/uploads/{file}'
+  ELSE p END
+"""
+
+ROUTE_TRAFFIC_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM api_requests),
+r AS (SELECT *, {_ROUTE} AS route FROM (SELECT *, regexp_extract(path, '^[^?]*', 0) AS p FROM d))
+SELECT CAST(ts AS DATE) AS day, method, route, count(*) AS requests, count(DISTINCT client) AS clients,
+       sum(duration_ms) AS duration_sum_ms, max(duration_ms) AS duration_max_ms
+FROM r GROUP BY 1, 2, 3
+"""
+
+
+def _late_sql(feed: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, count(*) AS rows, count(*) FILTER (WHERE prev > ts) AS late_rows,
+       coalesce(max(floor((epoch_us(prev) - epoch_us(ts)) / 1000)) FILTER (WHERE prev > ts), 0)::BIGINT AS max_lateness_ms
+FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq, ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM (SELECT DISTINCT seq, ts FROM {feed}))
+"""
+
+
+LATE_EVENT_REPORT_SQL = "\nUNION ALL\n".join(
+    _late_sql(f) for f in ["checkouts", "gateway_replies", "payment_polls", "payment_callbacks", "order_confirmations", "api_requests"]
+)

@@ -20,6 +20,7 @@ from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.schemas import LENGTH_LIMITS
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 PRODUCT_COLUMNS = ["id", "title", "description", "type", "price", "quantity", "availability", "image_urls", "created_at"]
 EDITABLE = ["title", "description", "type", "price", "quantity", "availability", "image_urls"]
@@ -313,7 +314,7 @@ def run_catalogue_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = out_dir or new_output_dir(spark, "catalogue_ingest")
     next_products, outcomes = apply_commands(read_table(spark, base_dir, "products"), read_table(spark, base_dir, "product_changes"))
-    outcomes = outcomes.checkpoint(eager=True)
+    outcomes = materialize(outcomes)
     write_snapshot(next_products, out, "products")
     write_snapshot(outcomes.filter(F.col("outcome") == "rejected"), out, "product_rejects")
     path = write_snapshot(outcomes, out, "product_outcomes")

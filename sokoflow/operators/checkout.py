@@ -22,6 +22,7 @@ from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.schemas import LENGTH_LIMITS
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 REFERENCE_MAX = LENGTH_LIMITS["shop_orders"]["order_id"]
 NAME_MAX = LENGTH_LIMITS["shop_orders"]["customer_name"]
@@ -263,7 +264,7 @@ def run_checkout_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     """Accept checkouts: write the next orders snapshot, rejects, initiation messages and the payment outbox."""
     checkouts, orders = _inputs(spark, base_dir)
     out = out_dir or new_output_dir(spark, "checkout_ingest")
-    decisions = decide_checkouts(checkouts, orders).checkpoint(eager=True)
+    decisions = materialize(decide_checkouts(checkouts, orders))
     accepted = decisions.filter(F.col("outcome") == "accepted")
     write_snapshot(orders.unionByName(new_orders(accepted, orders)), out, "shop_orders")
     write_snapshot(checkout_outcomes(decisions.filter(F.col("outcome") == "rejected")), out, "checkout_rejects")

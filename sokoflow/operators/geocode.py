@@ -9,6 +9,7 @@ from sokoflow.functions import jsonx as J
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 # Address parts joined into one line, in this order.
 ADDRESS_PARTS = ["house_number", "road", "neighbourhood", "suburb", "city", "county", "country"]
@@ -66,7 +67,7 @@ def run_address_format(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_address_lookup_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolve every lookup; write resolved addresses and rejected lookups separately."""
     out = out_dir or new_output_dir(spark, "address_lookup_batch")
-    result = address_lookup_batch(read_table(spark, base_dir, "geocode_replies")).checkpoint(eager=True)
+    result = materialize(address_lookup_batch(read_table(spark, base_dir, "geocode_replies")))
     write_snapshot(result.filter(F.col("outcome") == "resolved"), out, "resolved_addresses")
     write_snapshot(result.filter(F.col("outcome") == "rejected").select("seq", "outcome"), out, "rejected_lookups")
     return result

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sokoflow.functions.numbers import whole_price
 from sokoflow.functions.phones import canonical_phone
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 HOLDOUT_MODULUS = 5  # labelled products with id divisible by this are held out
 OUTCOME_HOLDOUT_DAYS = 15
@@ -145,7 +146,7 @@ def payment_outcome_model(accepted: DataFrame, orders: DataFrame, final: DataFra
     data = feats.join(labels, "order_id")
     cut = data.agg(F.max("ts")).first()[0]
     data = data.withColumn("is_holdout", F.col("ts") > F.lit(cut) - F.expr(f"INTERVAL {holdout_days} DAYS"))
-    train = data.filter(~F.col("is_holdout")).checkpoint(eager=True)
+    train = materialize(data.filter(~F.col("is_holdout")))
     split = train.agg(F.percentile_approx(F.unix_micros("ts"), 0.8)).first()[0]
     fit_part = train.filter(F.unix_micros("ts") <= split)
     val_part = train.filter(F.unix_micros("ts") > split).withColumn("is_holdout", F.lit(True))
@@ -245,8 +246,8 @@ def run_payment_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from sokoflow.plans.replay import final_orders, replay_tables
 
     accepted, orders = _accepted(spark, base_dir)
-    final = final_orders(replay_tables(spark, base_dir)).checkpoint(eager=True)
-    return payment_outcome_model(accepted.checkpoint(eager=True), orders, final).select("order_id", "probability")
+    final = materialize(final_orders(replay_tables(spark, base_dir)))
+    return payment_outcome_model(materialize(accepted), orders, final).select("order_id", "probability")
 
 
 def run_daily_order_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from sokoflow.functions import jsonx as J
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 # Prefixes of generated references and receipt numbers.
 RECEIPT_PREFIX = "RCPT-"
@@ -354,7 +355,7 @@ def run_order_confirm(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Apply staff confirmations: write the next orders snapshot and the refused confirmations."""
     orders, confirmations = _t(spark, base_dir, "shop_orders", "order_confirmations")
     out = out_dir or new_output_dir(spark, "order_confirm")
-    decisions = decide_confirmations(orders, confirmations).checkpoint(eager=True)
+    decisions = materialize(decide_confirmations(orders, confirmations))
     write_snapshot(apply_confirmations(orders, decisions), out, "shop_orders")
     write_snapshot(decisions.filter(F.col("outcome") == "not_found"), out, "refused_confirmations")
     return decisions.select("seq", "order_id", "outcome", "is_last")

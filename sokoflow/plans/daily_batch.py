@@ -17,6 +17,7 @@ from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, message
 from sokoflow.plans.snapshots import current_version_path, write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 DEFAULT_CALLBACK_URL = "https://shop.example/api/payments/callback"
 
@@ -26,12 +27,12 @@ def run_daily_batch(spark: SparkSession, base_dir: str, publish_root: str, callb
     products = read_table(spark, base_dir, "products")
     changes = read_table(spark, base_dir, "product_changes")
     next_products, product_outcomes = apply_commands(products, changes)
-    product_outcomes = product_outcomes.checkpoint(eager=True)
+    product_outcomes = materialize(product_outcomes)
 
     feeds = ShopFeeds.read(spark, base_dir)
     r = build_replay(feeds)
-    r.events = r.events.checkpoint(eager=True)
-    final = final_orders(r).checkpoint(eager=True)
+    r.events = materialize(r.events)
+    final = materialize(final_orders(r))
     accepted = r.decisions.filter(F.col("outcome") == "accepted")
 
     reads = inbox_reads(read_table(spark, base_dir, "api_requests"))

@@ -2,8 +2,8 @@
 
 A window with ``orderBy`` and no ``partitionBy`` pulls every row into one task. Instead the rows
 are range-sorted across partitions, each row takes ``monotonically_increasing_id`` (partition index
-in the high bits, position in the low bits), the sorted rows are checkpointed so both passes see the
-same partitions, and a per-partition row count (one row per partition, so its size is bounded by
+in the high bits, position in the low bits), the sorted rows are written to the shared folder so both
+passes see the same partitions, and a per-partition row count (one row per partition, so its size is bounded by
 the partition count) gives each partition's starting offset.
 """
 
@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sokoflow.session import shared_dir
+from sokoflow.plans.materialize import materialize
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the row's position in the low 33 bits
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the order given (order must be total)."""
-    shared_dir(df.sparkSession)  # checkpoints go to the shared folder
     mid = "__mid"
-    sorted_ids = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    sorted_ids = materialize(df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(mid), _PART_BITS)
     counts = sorted_ids.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
@@ -40,14 +39,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position", star
 def running_max_before(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the largest ``value`` over all rows strictly earlier in ``order`` (null for the first).
 
-    Rows are range-sorted and checkpointed; each partition computes its local running maximum, and
+    Rows are range-sorted and written to the shared folder; each partition computes its local running maximum, and
     the maxima of all earlier partitions (one row per partition) are broadcast and folded in.
     """
-    shared_dir(df.sparkSession)
     mid = "__mid"
-    ranged = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).withColumn(
+    ranged = materialize(df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).withColumn(
         "__part", F.shiftright(F.col(mid), _PART_BITS)
-    ).checkpoint(eager=True)
+    ))
     per_part = ranged.groupBy("__part").agg(F.max(value).alias("__pmax"))
     earlier = per_part.select(
         "__part", F.max("__pmax").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__prev")

@@ -34,6 +34,7 @@ from sokoflow.operators.payments import (
     stamped,
 )
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 KINDS = ["checkout", "reply", "poll", "callback", "confirmation"]
 STATE_COLUMNS = ["payment_reference", "payment_status", "order_status", "mpesa_receipt", "receipt_number", "estimated_delivery"]
@@ -97,7 +98,7 @@ def _universe(orders: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def build_replay(feeds: ShopFeeds) -> Replay:
-    decisions = decide_checkouts(feeds.checkouts, feeds.orders).checkpoint(eager=True)
+    decisions = materialize(decide_checkouts(feeds.checkouts, feeds.orders))
     accepted = decisions.filter(F.col("outcome") == "accepted")
     fresh = new_orders(accepted, feeds.orders)
     universe = _universe(feeds.orders, fresh)
@@ -325,9 +326,9 @@ def run_order_state_replay(spark: SparkSession, base_dir: str, out_dir: str | No
 
     feeds = ShopFeeds.read(spark, base_dir)
     r = build_replay(feeds)
-    r.events = r.events.checkpoint(eager=True)
+    r.events = materialize(r.events)
     out = out_dir or new_output_dir(spark, "order_state_replay")
-    final = final_orders(r).checkpoint(eager=True)
+    final = materialize(final_orders(r))
     path = write_snapshot(replay_result(final), out, "order_states")
     write_snapshot(next_orders_snapshot(final, feeds.orders, r.new_orders), out, "shop_orders")
     write_snapshot(event_history(r), out, "order_event_history")

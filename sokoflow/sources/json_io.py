@@ -9,6 +9,7 @@ from sokoflow.functions import jsonx as J
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
+from sokoflow.plans.materialize import materialize
 
 
 def read_body_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +39,7 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
 def run_json_source(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every logged webhook body; write the unparsable ones to a reject folder."""
     out = out_dir or new_output_dir(spark, "json_source")
-    parsed = parse_bodies(read_table(spark, base_dir, "payment_callbacks").select("seq", "body")).checkpoint(eager=True)
+    parsed = materialize(parse_bodies(read_table(spark, base_dir, "payment_callbacks").select("seq", "body")))
     write_snapshot(parsed.filter(~F.col("parsed")).select("seq", "body", "reject_reason"), out, "rejects")
     return parsed.drop("body")
 

@@ -21,6 +21,7 @@ from sokoflow.operators.payments import classify_replies
 from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, messages, replay_result
 from sokoflow.sources.schemas import TABLES
 from sokoflow.streaming.common import file_stream, latest_per_key, read_batches, run_available, write_batch
+from sokoflow.plans.materialize import materialize
 
 FEEDS = {
     "checkouts": "checkouts",
@@ -94,9 +95,9 @@ def process_batch(stored: DataFrame, root: str):
             write_batch(batch.filter(F.col("feed") == feed).select(*cols), root, f"log_{table}", batch_id)
         logs = {t: _feed_log(spark, root, t, batch_id) for t in FEEDS.values()}
         changed, ids, refs = touched_orders(batch, stored, logs["gateway_replies"])
-        changed = changed.checkpoint(eager=True)
-        ids = ids.checkpoint(eager=True)
-        refs = refs.checkpoint(eager=True)
+        changed = materialize(changed)
+        ids = materialize(ids)
+        refs = materialize(refs)
         cb_ref = J.string_member(J.parse(F.col("body")), "ExternalReference")
         feeds = ShopFeeds(
             orders=stored.join(ids, "order_id", "left_semi"),

@@ -22,6 +22,11 @@ def nfkc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else None)
 
 
+def nfkc_text(text: Column) -> Column:
+    """NFKC of a column; only values with non-ASCII characters are sent to Python (ASCII is unchanged by NFKC)."""
+    return F.coalesce(nfkc(F.when(text.rlike(r"[^\x00-\x7F]"), text)), text)
+
+
 def fold_spaces(text: Column) -> Column:
     """Trim, and turn every run of white space into one space."""
     t = F.regexp_replace(text, f"{WHITESPACE_CLASS}+|\\s+", " ")
@@ -30,7 +35,7 @@ def fold_spaces(text: Column) -> Column:
 
 def normalise_title(text: Column) -> Column:
     """NFKC, trimmed, runs of white space as one space, lower case."""
-    return F.lower(fold_spaces(nfkc(text)))
+    return F.lower(fold_spaces(nfkc_text(text)))
 
 
 DIRECTIONS_MARK = ". directions:"
@@ -42,7 +47,7 @@ def clean_address(text: Column) -> tuple[Column, Column]:
     The address is NFKC-normalised, space-folded and lower-cased; the part from the first
     '. Directions:' (any case) onward is split off and returned, trimmed, as the directions.
     """
-    norm = F.lower(fold_spaces(nfkc(text)))
+    norm = F.lower(fold_spaces(nfkc_text(text)))
     at = F.instr(norm, DIRECTIONS_MARK)
     head = F.when(at > 0, F.substring(norm, F.lit(1), at - 1)).otherwise(norm)
     tail = F.when(at > 0, fold_spaces(F.substring(norm, at, F.lit(1 << 30))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sokoflow.plans.numbering import number_rows
+from sokoflow.plans.numbering import max_or_zero, number_rows
 
 ACCOUNT_COLUMNS = ["id", "email", "password_hash", "created_at"]
 
@@ -18,9 +18,9 @@ def insert_if_absent(accounts: DataFrame, candidates: DataFrame) -> tuple[DataFr
     """
     firsts = candidates.groupBy("email").agg(F.min_by(F.struct("password_hash", "created_at"), F.col("created_at")).alias("__c"))
     fresh = firsts.join(accounts.select("email"), "email", "left_anti").select("email", "__c.password_hash", "__c.created_at")
-    base = accounts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
-    new_rows = number_rows(fresh, [F.col("created_at").asc_nulls_first(), F.col("email")], name="__rank").crossJoin(F.broadcast(base)).select(
-        (F.col("__base") + F.col("__rank")).alias("id"), "email", "password_hash", "created_at"
+    base = max_or_zero(accounts, "id")
+    new_rows = number_rows(fresh, [F.col("created_at").asc_nulls_first(), F.col("email")], name="__rank", start=base + 1).select(
+        F.col("__rank").alias("id"), "email", "password_hash", "created_at"
     )
     outcome = candidates.select("email").join(fresh.select("email", F.lit("inserted").alias("outcome")), "email", "left").select(
         "email", F.coalesce("outcome", F.lit("exists")).alias("outcome")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sokoflow.functions.numbers import leading_price, leading_quantity, whole_price, whole_quantity
 from sokoflow.functions.paths import percent_decode, segment_after, without_query
 from sokoflow.functions.text import normalise_title
-from sokoflow.plans.numbering import number_rows
+from sokoflow.plans.numbering import max_or_zero, number_rows
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.schemas import LENGTH_LIMITS
@@ -94,10 +94,10 @@ def classify_commands(changes: DataFrame) -> DataFrame:
 def accepted_inserts(products: DataFrame, commands: DataFrame) -> DataFrame:
     """Accepted insert commands as new product rows (plus ``seq``), ids after the highest stored id."""
     ok = commands.filter((F.col("op") == "insert") & F.col("reason").isNull())
-    base = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
-    numbered = number_rows(ok, [F.col("ts"), F.col("seq")], name="__rank")
-    return numbered.crossJoin(F.broadcast(base)).select(
-        (F.col("__base") + F.col("__rank")).alias("id"),
+    base = max_or_zero(products, "id")
+    numbered = number_rows(ok, [F.col("ts"), F.col("seq")], name="__rank", start=base + 1)
+    return numbered.select(
+        F.col("__rank").alias("id"),
         "title",
         "description",
         "type",

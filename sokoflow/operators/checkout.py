@@ -17,7 +17,7 @@ from sokoflow.functions.numbers import whole_price
 from sokoflow.functions.phones import canonical_phone
 from sokoflow.functions.templates import fill
 from sokoflow.operators.catalogue import basket_lines
-from sokoflow.plans.numbering import number_rows
+from sokoflow.plans.numbering import max_or_zero, number_rows
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.schemas import LENGTH_LIMITS
@@ -95,11 +95,11 @@ def accepted_checkouts(checkouts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def new_orders(accepted: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored rows of accepted checkouts: pending, phone as typed, ids after the highest stored id."""
-    base = orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("__base"))
-    numbered = number_rows(accepted, [F.col("ts"), F.col("seq")], name="__rank")
+    base = max_or_zero(orders, "id")
+    numbered = number_rows(accepted, [F.col("ts"), F.col("seq")], name="__rank", start=base + 1)
     none = F.lit(None).cast("string")
-    return numbered.crossJoin(F.broadcast(base)).select(
-        (F.col("__base") + F.col("__rank")).alias("id"),
+    return numbered.select(
+        F.col("__rank").alias("id"),
         F.col("external_reference").alias("order_id"),
         "customer_name",
         F.col("phone_number").alias("customer_phone"),

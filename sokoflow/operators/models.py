@@ -77,14 +77,14 @@ def classifier_accuracy(products: DataFrame, predictions: DataFrame, holdout_mod
     rows = category_labels(products)
     train = rows.filter(F.col("label").isNotNull() & (F.col("id") % holdout_modulus != 0))
     held = rows.filter(F.col("label").isNotNull() & (F.col("id") % holdout_modulus == 0))
-    overall = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).limit(1).select(F.col("label").alias("overall"))
+    overall = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
     title_major = train.groupBy("title_key", "label").count().groupBy("title_key").agg(
         F.max_by("label", F.struct(F.col("count"), F.col("label"))).alias("title_label")
     )
-    j = held.join(predictions, "id").join(title_major, "title_key", "left").crossJoin(overall)
+    j = held.join(predictions, "id").join(title_major, "title_key", "left")
     return j.agg(
         F.avg((F.col("predicted_type") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.coalesce("title_label", "overall") == F.col("label")).cast("double")).alias("baseline_accuracy"),
+        F.avg((F.coalesce(F.col("title_label"), F.lit(overall)) == F.col("label")).cast("double")).alias("baseline_accuracy"),
         F.count(F.lit(1)).alias("held_out"),
     )
 
@@ -175,15 +175,15 @@ def _outcome_pipeline(reg: float) -> Pipeline:
 
 def log_loss(scored: DataFrame) -> DataFrame:
     """Held-out log loss of the model and of predicting the training success rate for every order."""
-    rate = scored.filter(~F.col("is_holdout")).agg(F.avg("label").alias("rate"))
+    rate = scored.filter(~F.col("is_holdout")).agg(F.avg("label")).first()[0]
     eps = 1e-15
 
     def ll(p):
         p = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
         return -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
 
-    return scored.filter("is_holdout").crossJoin(rate).agg(
-        F.avg(ll(F.col("probability"))).alias("model_log_loss"), F.avg(ll(F.col("rate"))).alias("baseline_log_loss")
+    return scored.filter("is_holdout").agg(
+        F.avg(ll(F.col("probability"))).alias("model_log_loss"), F.avg(ll(F.lit(rate))).alias("baseline_log_loss")
     )
 
 
@@ -211,20 +211,19 @@ def daily_order_forecast(accepted: DataFrame, horizon: int = FORECAST_DAYS, hist
     first_day = s.agg(F.min("day")).first()[0]
     train = s.filter(F.col("back") > horizon)
     level_rows = train.filter((F.col("back") <= horizon + history) & (F.col("day") != F.lit(first_day)))
-    level = level_rows.agg(F.avg("n").alias("level"))
-    fallback = train.agg(F.avg("n").alias("fallback"))
+    level = level_rows.agg(F.avg("n")).first()[0]
+    if level is None:
+        level = train.agg(F.avg("n")).first()[0]
     held = s.filter(F.col("back") <= horizon)
-    return held.crossJoin(level).crossJoin(fallback).select(
-        "day", F.greatest(F.coalesce("level", "fallback", F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast"), F.col("n").alias("actual")
-    )
+    return held.select("day", F.lit(max(float(level or 0.0), 0.0)).alias("forecast"), F.col("n").alias("actual"))
 
 
 def forecast_error(accepted: DataFrame, forecast: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
     """MAE of the forecast and of the mean of the 7 days before the held-out period."""
     s = daily_series(accepted).withColumn("back", F.row_number().over(Window.orderBy(F.col("day").desc())))
-    base = s.filter((F.col("back") > horizon) & (F.col("back") <= 2 * horizon)).agg(F.avg("n").alias("base"))
-    return forecast.crossJoin(base).agg(
-        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"), F.avg(F.abs(F.col("base") - F.col("actual"))).alias("baseline_mae")
+    base = float(s.filter((F.col("back") > horizon) & (F.col("back") <= 2 * horizon)).agg(F.avg("n")).first()[0] or 0.0)
+    return forecast.agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"), F.avg(F.abs(F.lit(base) - F.col("actual"))).alias("baseline_mae")
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sokoflow.functions.paths import route, without_query
-from sokoflow.plans.numbering import running_max_before
+from sokoflow.plans.materialize import materialize
+from sokoflow.plans.numbering import number_rows, running_max_before
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
@@ -23,6 +24,7 @@ from sokoflow.sources.tables import read_table
 QUOTA_LIMIT = 100  # requests allowed per client and window
 QUOTA_WINDOW_MINUTES = 15
 SESSION_GAP_SECONDS = 30 * 60
+PERCENTILE_POINTS = 101  # cut points of the per-signal quantile sketch in abuse scoring
 HEAVY_HITTER_SHARE = 0.01
 HEAVY_HITTER_ERROR = 0.005
 _MINUTE_US = 60 * 1_000_000
@@ -97,9 +99,8 @@ def distinct_clients_approx(requests: DataFrame, rsd: float = 0.01, exact_below:
     est = log.groupBy("day", "route").agg(
         F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("client", rsd).alias("estimate")
     )
-    # One row per (day, route) group, a size bounded by days times route templates.
     small = est.filter(F.col("estimate") < exact_below).select("day", "route")
-    exact = log.join(F.broadcast(small), ["day", "route"]).groupBy("day", "route").agg(F.count_distinct("client").alias("exact"))
+    exact = log.join(small, ["day", "route"]).groupBy("day", "route").agg(F.count_distinct("client").alias("exact"))
     return est.join(exact, ["day", "route"], "left").select(
         "day", "route", "requests", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_clients")
     )
@@ -216,13 +217,20 @@ def late_event_report(feeds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _below(value: Column):
+    def test(point: Column) -> Column:
+        return point < value
+
+    return test
+
+
 def request_abuse_scoring(requests: DataFrame) -> DataFrame:
     """Score clients by how bot-like their traffic is, beyond the fixed quota.
 
     Signals per client: peak requests in a 15-minute window relative to the quota, share of time in
     sub-second gaps, share of requests without a user agent, concentration on one route and the share
-    of flagged requests. Each signal is turned into a percentile rank over clients and the score is
-    their mean, in [0, 1]; rank 1 is the most bot-like.
+    of flagged requests. Each signal is turned into a percentile over clients (from a quantile sketch)
+    and the score is their mean, in [0, 1]; rank 1 is the most bot-like.
     """
     log = clean_log(requests)
     api = log.filter("is_api").withColumn("window_start", window_start(F.col("ts")))
@@ -245,15 +253,20 @@ def request_abuse_scoring(requests: DataFrame) -> DataFrame:
         "flagged_share", F.col("flagged_requests") / F.col("requests")
     )
     signals = ["peak_window_requests", "fast_gap_share", "missing_agent_share", "route_concentration", "flagged_share"]
-    # Percentile ranks need a global order; the input is one row per client, far smaller than the log.
+    s = materialize(s.fillna(0.0, subset=signals))
+    # Percentile of each signal against a quantile sketch of all clients: PERCENTILE_POINTS cut points
+    # per signal, a bounded list, so no global sort of the clients is needed.
+    qs = [i / PERCENTILE_POINTS for i in range(1, PERCENTILE_POINTS)]
+    cuts = s.agg(*[F.percentile_approx(F.col(c).cast("double"), qs, 10000).alias(c) for c in signals]).first()
     for c in signals:
-        s = s.withColumn(f"__pr_{c}", F.percent_rank().over(Window.orderBy(F.coalesce(F.col(c), F.lit(0.0)))))
-    score = sum(F.col(f"__pr_{c}") for c in signals) / len(signals)
-    s = s.withColumn("score", score)
-    return s.select(
+        points = F.array(*[F.lit(float(x)) for x in cuts[c]])
+        s = s.withColumn(f"__pr_{c}", F.size(F.filter(points, _below(F.col(c)))) / float(PERCENTILE_POINTS - 1))
+    s = s.withColumn("score", sum(F.col(f"__pr_{c}") for c in signals) / len(signals))
+    ranked = number_rows(s, [F.col("score").desc(), F.col("client")], name="rank")
+    return ranked.select(
         "client", F.col("requests").cast("bigint"), F.col("peak_window_requests").cast("bigint"),
         F.col("flagged_requests").cast("bigint"), "fast_gap_share", "missing_agent_share", "route_concentration",
-        "distinct_routes", "score", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("client"))).cast("bigint").alias("rank"),
+        "distinct_routes", "score", F.col("rank").cast("bigint"),
     )
 
 

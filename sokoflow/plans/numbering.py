@@ -17,6 +17,12 @@ from sokoflow.plans.materialize import materialize
 _PART_BITS = 33  # monotonically_increasing_id keeps the row's position in the low 33 bits
 
 
+def max_or_zero(df: DataFrame, column: str) -> int:
+    """The largest value of an integer column (0 for an empty table), read as one number."""
+    value = df.agg(F.max(column)).first()[0]
+    return int(value) if value is not None else 0
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the order given (order must be total)."""
     mid = "__mid"

@@ -355,3 +355,116 @@ SELECT row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS posi
        id, order_id, customer_phone, total_amount, payment_status, order_status, items, items AS items_data, created_at
 FROM shop_orders
 """
+
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def whole_amount_sql(column: str) -> str:
+    """DuckDB expression: the text as DECIMAL(10,2) when it is wholly one decimal number, else NULL."""
+    t = rf"regexp_replace({column}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+    wide = f"round(try_cast({t} AS DECIMAL(38,18)), 2)"
+    return f"CASE WHEN regexp_matches({t}, '^{_DECIMAL}$') AND abs({wide}) < 100000000 THEN {wide}::DECIMAL(10,2) END"
+
+
+# Checkout decisions in SQL: reasons in order, first valid submission per reference, stored ids refused.
+CHECKOUT_DECISIONS_CTE = f"""
+c AS (SELECT DISTINCT * FROM checkouts),
+v AS (SELECT *, {canonical_phone_sql("phone_number")} AS canonical_phone, {whole_amount_sql("amount")} AS amount_value FROM c),
+r AS (
+  SELECT *, CASE
+    WHEN canonical_phone IS NULL THEN 'invalid_phone'
+    WHEN external_reference IS NULL OR customer_name IS NULL OR delivery_address IS NULL OR items IS NULL THEN 'missing_field'
+    WHEN length(external_reference) > 50 OR length(customer_name) > 255 OR length(phone_number) > 20 THEN 'too_long'
+    WHEN amount_value IS NULL THEN 'bad_amount'
+    WHEN NOT json_valid(items) THEN 'bad_items' END AS reason
+  FROM v
+),
+w AS (
+  SELECT *, coalesce(reason IS NULL
+        AND row_number() OVER (PARTITION BY external_reference, reason IS NULL ORDER BY ts, seq) = 1
+        AND external_reference NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL), false) AS accepted
+  FROM r
+),
+decisions AS (
+  SELECT *, CASE WHEN accepted THEN 'accepted' ELSE 'rejected' END AS outcome,
+         CASE WHEN accepted THEN NULL ELSE coalesce(reason, 'duplicate_reference') END AS final_reason
+  FROM w
+)
+"""
+
+CHECKOUT_INGEST_SQL = f"""
+WITH {CHECKOUT_DECISIONS_CTE}
+SELECT seq, external_reference, outcome, final_reason AS reason, canonical_phone FROM decisions
+"""
+
+ORDER_INSERT_SQL = f"""
+WITH {CHECKOUT_DECISIONS_CTE}
+SELECT (SELECT coalesce(max(id), 0) FROM shop_orders) + row_number() OVER (ORDER BY ts, seq) AS id,
+       external_reference AS order_id, customer_name, phone_number AS customer_phone, NULL::VARCHAR AS customer_email,
+       delivery_address, amount_value AS total_amount, 'pending' AS payment_status, 'pending' AS order_status, ts AS created_at
+FROM decisions WHERE accepted
+"""
+
+PAYMENT_REQUEST_EXPORT_SQL = f"""
+WITH {CHECKOUT_DECISIONS_CTE}
+SELECT external_reference AS order_id, canonical_phone AS phone_number, amount, external_reference,
+       'https://shop.example/api/payments/callback' AS callback_url, external_reference AS meta_order_id,
+       customer_name AS meta_customer_name, delivery_address AS meta_delivery_address
+FROM decisions WHERE accepted
+"""
+
+DUPLICATE_CHECKOUTS_SQL = f"""
+WITH {CHECKOUT_DECISIONS_CTE},
+g AS (
+  SELECT external_reference, count(*) AS submissions, count(*) FILTER (WHERE reason IS NULL) AS valid_submissions,
+         external_reference IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL) AS stored_before,
+         max(seq) FILTER (WHERE accepted) AS winner_seq, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM decisions WHERE external_reference IS NOT NULL GROUP BY external_reference
+)
+SELECT * FROM g WHERE submissions >= 2 OR stored_before
+"""
+
+ORDER_ITEMS_JSON_SQL = r"""
+WITH c AS (SELECT DISTINCT seq, items FROM checkouts),
+v AS (SELECT *, coalesce(items IS NOT NULL AND json_valid(items), false) AS items_valid FROM c)
+SELECT seq, items_valid,
+       CASE WHEN items_valid THEN CASE json_type(items::JSON)
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END END AS items_kind,
+       CASE WHEN items_valid THEN regexp_replace(items, '("(?:[^"\\]|\\.)*")|[ \t\n\r]+', '\1', 'g') END AS items_canonical
+FROM v
+"""
+
+BASKET_PRODUCT_DEMAND_SQL = f"""
+WITH {CHECKOUT_DECISIONS_CTE},
+lines AS (
+  SELECT seq, ts, unnest(CAST(json_extract(items, '$[*]') AS JSON[])) AS line
+  FROM decisions WHERE accepted AND json_type(items::JSON) = 'ARRAY'
+),
+typed AS (
+  SELECT seq, ts, CAST(json_extract(line, '$.id') AS BIGINT) AS product_id, CAST(json_extract(line, '$.quantity') AS BIGINT) AS q
+  FROM lines WHERE json_type(line) = 'OBJECT'
+    AND json_type(line, '$.id') IN ('UBIGINT', 'BIGINT') AND json_type(line, '$.quantity') IN ('UBIGINT', 'BIGINT')
+)
+SELECT CAST(ts AS DATE) AS day, product_id, sum(q)::BIGINT AS units, count(DISTINCT seq) AS orders, count(*) AS lines
+FROM typed GROUP BY 1, 2
+"""
+
+BASKET_AMOUNT_MISMATCH_SQL = f"""
+WITH {CHECKOUT_DECISIONS_CTE},
+acc AS (SELECT * FROM decisions WHERE accepted),
+lines AS (
+  SELECT seq, unnest(CAST(json_extract(items, '$[*]') AS JSON[])) AS line
+  FROM acc WHERE json_type(items::JSON) = 'ARRAY'
+),
+totals AS (
+  SELECT seq, round(sum(CAST(json_extract(line, '$.price') AS DECIMAL(24,6)) * CAST(json_extract(line, '$.quantity') AS DECIMAL(24,6))), 2)::DECIMAL(20,2) AS basket_total
+  FROM lines WHERE json_type(line) = 'OBJECT'
+    AND json_type(line, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND json_type(line, '$.quantity') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+  GROUP BY seq
+)
+SELECT a.external_reference AS order_id, a.amount_value AS amount, t.basket_total,
+       (a.amount_value::DECIMAL(20,2) - t.basket_total)::DECIMAL(20,2) AS difference
+FROM acc a LEFT JOIN totals t USING (seq)
+WHERE t.basket_total IS NULL OR a.amount_value::DECIMAL(20,2) <> t.basket_total
+"""

@@ -448,3 +448,123 @@ SELECT seq, ts,
   CASE WHEN obj AND json_type(j, '$.MpesaReceiptNumber') = 'VARCHAR' THEN json_extract_string(j, '$.MpesaReceiptNumber') END AS receipt
 FROM p
 """
+
+_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+
+def _truthy_string_sql(j: str, member: str) -> str:
+    return f"CASE WHEN json_type({j}, '$.{member}') = 'VARCHAR' AND json_extract_string({j}, '$.{member}') <> '' THEN json_extract_string({j}, '$.{member}') END"
+
+
+# Replies classified in SQL: call failed (no JSON), accepted (ResponseCode the number 0 or success the boolean true), rejected.
+REPLIES_CTE = f"""
+rv AS (SELECT DISTINCT seq, ts, order_id, body, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM gateway_replies),
+rc AS (
+  SELECT *, CASE WHEN j IS NULL THEN 'call_failed'
+    WHEN json_type(j) = 'OBJECT' AND ((json_type(j, '$.ResponseCode') IN {_NUMBER_TYPES} AND CAST(json_extract(j, '$.ResponseCode') AS DOUBLE) = 0)
+                                      OR (json_type(j, '$.success') = 'BOOLEAN' AND json_extract_string(j, '$.success') = 'true')) THEN 'accepted'
+    ELSE 'rejected' END AS verdict,
+    coalesce({_truthy_string_sql("j", "TransactionReference")}, {_truthy_string_sql("j", "transaction_reference")}) AS given
+  FROM rv
+),
+replies AS (
+  SELECT *, CASE WHEN verdict = 'accepted' THEN coalesce(given, 'GW-' || floor(epoch_us(ts) / 1000)::BIGINT)
+                 WHEN verdict = 'call_failed' THEN 'FALLBACK-' || floor(epoch_us(ts) / 1000)::BIGINT END AS reference
+  FROM rc
+)
+"""
+
+GATEWAY_REPLY_APPLY_SQL = f"""
+WITH {REPLIES_CTE},
+k AS (SELECT r.* FROM replies r JOIN shop_orders o USING (order_id)),
+ref AS (SELECT order_id, reference FROM (SELECT order_id, reference, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) AS n FROM k WHERE reference IS NOT NULL) WHERE n = 1),
+lst AS (SELECT order_id, seq AS last_reply_seq FROM (SELECT order_id, seq, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) AS n FROM k) WHERE n = 1),
+rej AS (SELECT DISTINCT order_id FROM k WHERE verdict = 'rejected')
+SELECT o.order_id, coalesce(ref.reference, o.payment_reference) AS payment_reference,
+       CASE WHEN rej.order_id IS NOT NULL THEN 'failed' ELSE o.payment_status END AS payment_status,
+       CASE WHEN rej.order_id IS NOT NULL THEN 'payment_failed' ELSE o.order_status END AS order_status,
+       lst.last_reply_seq
+FROM shop_orders o LEFT JOIN ref USING (order_id) LEFT JOIN lst USING (order_id) LEFT JOIN rej USING (order_id)
+"""
+
+PAYMENT_CALLBACK_APPLY_SQL = f"""
+WITH cls AS ({CALLBACK_CLASSIFY_SQL}),
+k AS (SELECT * FROM cls WHERE class <> 'invalid' AND external_reference IN (SELECT order_id FROM shop_orders)),
+lastc AS (SELECT external_reference AS order_id, class FROM (SELECT *, row_number() OVER (PARTITION BY external_reference ORDER BY ts DESC, seq DESC) AS n FROM k) WHERE n = 1),
+lasts AS (SELECT external_reference AS order_id, receipt, 'RCPT-' || floor(epoch_us(ts) / 1000)::BIGINT AS receipt_number
+          FROM (SELECT *, row_number() OVER (PARTITION BY external_reference ORDER BY ts DESC, seq DESC) AS n FROM k WHERE class = 'success') WHERE n = 1),
+cnt AS (SELECT external_reference AS order_id, count(*) AS n FROM k GROUP BY 1)
+SELECT o.order_id,
+       CASE WHEN lastc.class = 'success' THEN 'success' WHEN lastc.class = 'failure' THEN 'failed' ELSE o.payment_status END AS payment_status,
+       CASE WHEN lasts.order_id IS NOT NULL THEN 'paid' ELSE o.order_status END AS order_status,
+       CASE WHEN lasts.order_id IS NOT NULL THEN lasts.receipt ELSE o.mpesa_receipt END AS mpesa_receipt,
+       CASE WHEN lasts.order_id IS NOT NULL THEN lasts.receipt_number ELSE o.receipt_number END AS receipt_number,
+       coalesce(cnt.n, 0) AS callbacks_applied
+FROM shop_orders o LEFT JOIN lastc USING (order_id) LEFT JOIN lasts USING (order_id) LEFT JOIN cnt USING (order_id)
+"""
+
+POLLS_CTE = """
+pv AS (SELECT DISTINCT seq, ts, reference, body, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM payment_polls),
+polls AS (
+  SELECT *, j IS NULL AS call_failed,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.Status') = 'VARCHAR' THEN json_extract_string(j, '$.Status') END AS reply_status,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.MpesaReceiptNumber') = 'VARCHAR' AND json_extract_string(j, '$.MpesaReceiptNumber') <> ''
+              THEN json_extract_string(j, '$.MpesaReceiptNumber') END AS poll_receipt
+  FROM pv
+),
+refs AS (
+  SELECT payment_reference AS reference, arg_min(order_id, id) AS order_id, count(*) AS match_count
+  FROM shop_orders WHERE payment_reference IS NOT NULL GROUP BY payment_reference
+)
+"""
+
+PAYMENT_STATUS_REPORT_SQL = f"""
+WITH {POLLS_CTE}
+SELECT p.seq, p.reference,
+  CASE WHEN r.order_id IS NULL THEN 'not_found'
+       WHEN o.payment_status = 'success' THEN 'success'
+       WHEN starts_with(p.reference, 'TEST-') OR starts_with(p.reference, 'FALLBACK-') THEN 'pending'
+       WHEN p.call_failed THEN 'error'
+       WHEN p.reply_status <> '' THEN lower(p.reply_status)
+       ELSE 'pending' END AS status,
+  r.order_id, coalesce(r.match_count, 0) AS match_count
+FROM polls p LEFT JOIN refs r USING (reference) LEFT JOIN shop_orders o ON o.order_id = r.order_id
+"""
+
+PAYMENT_POLL_RECONCILE_SQL = f"""
+WITH {POLLS_CTE},
+s AS (
+  SELECT r.order_id, p.seq, p.ts, p.poll_receipt,
+         row_number() OVER (PARTITION BY r.order_id ORDER BY p.ts, p.seq) AS n
+  FROM polls p JOIN refs r USING (reference)
+  WHERE p.reply_status = 'SUCCESS' AND NOT (starts_with(p.reference, 'TEST-') OR starts_with(p.reference, 'FALLBACK-'))
+),
+f AS (SELECT * FROM s WHERE n = 1),
+j AS (SELECT o.*, f.seq AS fseq, f.ts AS fts, f.poll_receipt, f.order_id IS NOT NULL AND coalesce(o.payment_status <> 'success', true) AS settles
+      FROM shop_orders o LEFT JOIN f USING (order_id))
+SELECT order_id,
+       CASE WHEN settles THEN 'success' ELSE payment_status END AS payment_status,
+       CASE WHEN settles THEN 'confirmed' ELSE order_status END AS order_status,
+       CASE WHEN settles THEN coalesce(poll_receipt, 'N/A') ELSE mpesa_receipt END AS mpesa_receipt,
+       CASE WHEN settles THEN 'RCPT-' || floor(epoch_us(fts) / 1000)::BIGINT ELSE receipt_number END AS receipt_number,
+       CASE WHEN settles THEN fseq END AS settled_by_seq
+FROM j
+"""
+
+ORDER_CONFIRM_SQL = """
+WITH c AS (SELECT DISTINCT * FROM order_confirmations),
+k AS (SELECT c.*, c.order_id IN (SELECT order_id FROM shop_orders) AS applied FROM c),
+l AS (SELECT seq, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, seq DESC) AS n FROM k WHERE applied)
+SELECT k.seq, k.order_id, CASE WHEN k.applied THEN 'applied' ELSE 'not_found' END AS outcome, coalesce(l.n = 1, false) AS is_last
+FROM k LEFT JOIN l USING (seq)
+"""
+
+RECEIPT_NUMBERS_SQL = f"""
+WITH cls AS ({CALLBACK_CLASSIFY_SQL}), {POLLS_CTE}, {REPLIES_CTE}
+SELECT DISTINCT * FROM (
+  SELECT 'callback' AS source, seq, 'RCPT-' || floor(epoch_us(ts) / 1000)::BIGINT AS value FROM cls WHERE class = 'success'
+  UNION ALL SELECT 'poll', seq, 'RCPT-' || floor(epoch_us(ts) / 1000)::BIGINT FROM polls WHERE reply_status = 'SUCCESS'
+  UNION ALL SELECT 'reply', seq, reference FROM replies WHERE verdict = 'accepted' AND given IS NULL
+  UNION ALL SELECT 'fallback', seq, reference FROM replies WHERE verdict = 'call_failed'
+)
+"""

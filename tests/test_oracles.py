@@ -15,11 +15,24 @@ ORACLES = {
     "catalogue_stock_gaps": (catalogue.run_catalogue_stock_gaps, catalogue.CATALOGUE_STOCK_GAPS_SQL),
     "phone_normalize": (checkout.run_phone_normalize, checkout.PHONE_NORMALIZE_SQL),
     "orders_newest_first": (checkout.run_orders_newest_first, checkout.ORDERS_NEWEST_FIRST_SQL),
+    "checkout_ingest": (checkout.run_checkout_ingest, checkout.CHECKOUT_INGEST_SQL),
+    "order_insert": (checkout.run_order_insert, checkout.ORDER_INSERT_SQL),
+    "payment_request_export": (checkout.run_payment_request_export, checkout.PAYMENT_REQUEST_EXPORT_SQL),
+    "duplicate_checkouts": (checkout.run_duplicate_checkouts, checkout.DUPLICATE_CHECKOUTS_SQL),
+    "order_items_json": (checkout.run_order_items_json, checkout.ORDER_ITEMS_JSON_SQL),
+    "basket_product_demand": (checkout.run_basket_product_demand, checkout.BASKET_PRODUCT_DEMAND_SQL),
+    "basket_amount_mismatch": (checkout.run_basket_amount_mismatch, checkout.BASKET_AMOUNT_MISMATCH_SQL),
     "order_by_payment_reference": (payments.run_order_by_payment_reference, payments.ORDER_BY_PAYMENT_REFERENCE_SQL),
     "payment_reference_collisions": (payments.run_payment_reference_collisions, payments.PAYMENT_REFERENCE_COLLISIONS_SQL),
     "callback_delivery_dedupe": (payments.run_callback_delivery_dedupe, payments.CALLBACK_DELIVERY_DEDUPE_SQL),
     "synthetic_payment_audit": (payments.run_synthetic_payment_audit, payments.SYNTHETIC_PAYMENT_AUDIT_SQL),
     "callback_classify": (payments.run_callback_classify, payments.CALLBACK_CLASSIFY_SQL),
+    "gateway_reply_apply": (payments.run_gateway_reply_apply, payments.GATEWAY_REPLY_APPLY_SQL),
+    "payment_callback_apply": (payments.run_payment_callback_apply, payments.PAYMENT_CALLBACK_APPLY_SQL),
+    "payment_status_report": (payments.run_payment_status_report, payments.PAYMENT_STATUS_REPORT_SQL),
+    "payment_poll_reconcile": (payments.run_payment_poll_reconcile, payments.PAYMENT_POLL_RECONCILE_SQL),
+    "order_confirm": (payments.run_order_confirm, payments.ORDER_CONFIRM_SQL),
+    "receipt_numbers": (payments.run_receipt_numbers, payments.RECEIPT_NUMBERS_SQL),
     "notification_backlog": (notifications.run_notification_backlog, notifications.NOTIFICATION_BACKLOG_SQL),
     "inbox_by_canonical_phone": (notifications.run_inbox_by_canonical_phone, notifications.INBOX_BY_CANONICAL_PHONE_SQL),
     "customer_order_summary": (customers.run_customer_order_summary, customers.CUSTOMER_ORDER_SUMMARY_SQL),

@@ -92,12 +92,25 @@ def classifier_accuracy(products: DataFrame, predictions: DataFrame, holdout_mod
 # ---------------------------------------------------------------- payment outcome
 
 
-def outcome_features(accepted: DataFrame, orders: DataFrame) -> DataFrame:
-    """Checkout-time features: the checkout row and the customer's stored orders created before it.
+def _prior_counts(chk: DataFrame, hist: DataFrame, name: str) -> DataFrame:
+    """Per checkout, how many ``hist`` rows of its customer were created strictly before it.
 
-    History is a running count over one timeline per canonical phone (stored orders and checkouts
-    merged), never a join of every checkout with every earlier order.
+    Both are merged in (customer, time) order with checkouts first on equal times; a checkout's
+    position in the merge minus its position among checkouts counts the earlier history rows.
+    Numbering is distributed (no per-customer window), so a customer with a huge history is not one task.
     """
+    from sokoflow.operators.notifications import keyed_positions
+
+    order_c = [F.col("customer"), F.col("ts"), F.col("k"), F.col("tie")]
+    c = chk.select("customer", "ts", F.lit(0).alias("k"), F.col("seq").alias("tie"), "order_id")
+    h = hist.select("customer", "ts", F.lit(1).alias("k"), F.lit(0).cast("bigint").alias("tie"), F.lit(None).cast("string").alias("order_id"))
+    merged = keyed_positions(c.unionByName(h), order_c, "customer", "upos").filter(F.col("k") == 0)
+    own = keyed_positions(c, order_c, "customer", "cpos")
+    return merged.join(own.select("order_id", "cpos"), "order_id").select("order_id", (F.col("upos") - F.col("cpos")).alias(name))
+
+
+def outcome_features(accepted: DataFrame, orders: DataFrame) -> DataFrame:
+    """Checkout-time features: the checkout row and the customer's stored orders created before it."""
     phone = canonical_phone(F.col("phone_number"))
     chk = accepted.select(
         F.col("external_reference").alias("order_id"), "ts", "seq", phone.alias("customer"), "phone_number", "amount",
@@ -105,14 +118,10 @@ def outcome_features(accepted: DataFrame, orders: DataFrame) -> DataFrame:
     )
     hist = orders.select(
         canonical_phone(F.col("customer_phone")).alias("customer"), F.col("created_at").alias("ts"),
-        (F.col("payment_status") == "success").cast("int").alias("paid"),
+        (F.col("payment_status") == "success").alias("paid"),
     ).filter(F.col("customer").isNotNull() & F.col("ts").isNotNull())
-    timeline = chk.select("customer", "ts", F.lit(1).alias("kind"), "order_id", F.lit(None).cast("int").alias("paid")).unionByName(
-        hist.select("customer", "ts", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("order_id"), "paid")
-    )
-    w = Window.partitionBy("customer").orderBy("ts", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    timeline = timeline.withColumn("prior_orders", F.count("paid").over(w)).withColumn("prior_paid", F.coalesce(F.sum("paid").over(w), F.lit(0)))
-    prior = timeline.filter(F.col("kind") == 1).select("order_id", "prior_orders", "prior_paid")
+    known = chk.filter(F.col("customer").isNotNull())
+    prior = _prior_counts(known, hist, "prior_orders").join(_prior_counts(known, hist.filter("paid"), "prior_paid"), "order_id")
     v = F.try_parse_json(F.col("items"))
     typed = F.col("phone_number")
     f = chk.join(prior, "order_id", "left").select(

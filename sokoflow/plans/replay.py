@@ -101,10 +101,11 @@ def build_replay(feeds: ShopFeeds) -> Replay:
     decisions = materialize(decide_checkouts(feeds.checkouts, feeds.orders))
     accepted = decisions.filter(F.col("outcome") == "accepted")
     fresh = new_orders(accepted, feeds.orders)
-    universe = _universe(feeds.orders, fresh)
+    # Every feed is classified once (JSON parsed once) and written as a stage, since several steps read it.
+    universe = materialize(_universe(feeds.orders, fresh), "order_universe")
     known = universe.select("order_id", "id")
 
-    replies = classify_replies(feeds.replies).withColumn("rank", _rank("reply"))
+    replies = materialize(classify_replies(feeds.replies).drop("body"), "replies").withColumn("rank", _rank("reply"))
     known_replies = replies.join(known, "order_id")
     # Reference intervals: the stored reference holds from the start, each reference-writing reply from its key.
     writes = universe.filter(F.col("payment_reference").isNotNull()).select(
@@ -115,7 +116,7 @@ def build_replay(feeds: ShopFeeds) -> Replay:
     w = Window.partitionBy("order_id").orderBy(F.col("start").asc_nulls_first())
     intervals = writes.withColumn("end", F.lead("start").over(w))
 
-    polls = classify_polls(feeds.polls).withColumn("rank", _rank("poll"))
+    polls = materialize(classify_polls(feeds.polls).drop("body"), "polls").withColumn("rank", _rank("poll"))
     pkey = event_key()
     resolved = (
         polls.alias("p")
@@ -126,9 +127,9 @@ def build_replay(feeds: ShopFeeds) -> Replay:
     )
     known_polls = polls.join(resolved, "seq")
 
-    callbacks = classify_callbacks(feeds.callbacks).filter(F.col("class") != "invalid").withColumn("rank", _rank("callback"))
+    callbacks = materialize(classify_callbacks(feeds.callbacks).filter(F.col("class") != "invalid"), "callbacks").withColumn("rank", _rank("callback"))
     known_callbacks = callbacks.join(known.select(F.col("order_id").alias("external_reference")), "external_reference", "left_semi")
-    confirmations = feeds.confirmations.distinct().withColumn("rank", _rank("confirmation"))
+    confirmations = materialize(feeds.confirmations.distinct(), "confirmations").withColumn("rank", _rank("confirmation"))
     known_confirmations = confirmations.join(known.select("order_id"), "order_id", "left_semi")
 
     none_s = F.lit(None).cast("string")

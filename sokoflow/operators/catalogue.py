@@ -423,3 +423,67 @@ SELECT u.product_id, p.title, p.quantity, u.units_ordered::BIGINT AS units_order
        CASE WHEN p.quantity IS NOT NULL AND p.quantity < u.units_ordered THEN u.units_ordered - p.quantity ELSE 0 END::BIGINT AS shortfall
 FROM units u JOIN products p ON p.id = u.product_id
 """
+
+PRODUCT_LOOKUP_SQL = """
+WITH d AS (SELECT DISTINCT * FROM api_requests WHERE method = 'GET'),
+s AS (SELECT regexp_extract(regexp_extract(path, '^[^?]*', 0), '^/api/products/([^/]+)$', 1) AS seg FROM d),
+ids AS (SELECT try_cast(seg AS BIGINT) AS requested_id FROM s WHERE regexp_matches(seg, '^[+-]?[0-9]+$')),
+asked AS (SELECT requested_id, count(*) AS request_count FROM ids WHERE requested_id IS NOT NULL GROUP BY 1)
+SELECT a.requested_id, a.request_count, p.id IS NOT NULL AS found, p.title, p.price, p.availability
+FROM asked a LEFT JOIN products p ON p.id = a.requested_id
+"""
+
+_LEADING = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_WHOLE = _LEADING + "$"
+
+
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _money(text: str) -> str:
+    wide = f"round(try_cast({text} AS DECIMAL(38,18)), 2)"
+    return f"CASE WHEN {text} <> '' AND abs({wide}) < 100000000 THEN {wide}::DECIMAL(10,2) END"
+
+
+PRODUCT_INSERT_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM product_changes WHERE op = 'insert'),
+p AS (
+  SELECT *, {_money(f"regexp_extract({_trim('price')}, '{_LEADING}', 0)")} AS price_value,
+         CASE WHEN regexp_extract({_trim('quantity')}, '^[+-]?[0-9]+', 0) <> '' AND NOT regexp_matches({_trim('quantity')}, '^[+-]?0[xX]')
+              THEN try_cast(regexp_extract({_trim('quantity')}, '^[+-]?[0-9]+', 0) AS INTEGER) END AS quantity_value
+  FROM c
+),
+ok AS (
+  SELECT * FROM p WHERE title IS NOT NULL AND length(title) <= 255 AND coalesce(length(type) <= 100, true)
+    AND price_value IS NOT NULL AND quantity_value IS NOT NULL
+)
+SELECT (SELECT coalesce(max(id), 0) FROM products) + row_number() OVER (ORDER BY ts, seq) AS id,
+       title, description, type, price_value AS price, quantity_value AS quantity, availability,
+       coalesce(image_urls, []::VARCHAR[]) AS image_urls, ts AS created_at
+FROM ok
+"""
+
+PRODUCT_REPLACE_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM product_changes WHERE op = 'replace' AND id IS NOT NULL),
+p AS (
+  SELECT *, CASE WHEN regexp_matches({_trim('price')}, '{_WHOLE}') THEN {_money(_trim('price'))} END AS price_value,
+         CASE WHEN regexp_matches({_trim('quantity')}, '^[+-]?[0-9]+$') THEN try_cast({_trim('quantity')} AS INTEGER) END AS quantity_value
+  FROM c
+),
+ok AS (
+  SELECT * FROM p WHERE title IS NOT NULL AND length(title) <= 255 AND coalesce(length(type) <= 100, true)
+    AND (price IS NULL OR price_value IS NOT NULL) AND (quantity IS NULL OR quantity_value IS NOT NULL)
+),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) AS n FROM ok) WHERE n = 1)
+SELECT o.id,
+  CASE WHEN l.id IS NULL THEN o.title ELSE l.title END AS title,
+  CASE WHEN l.id IS NULL THEN o.description ELSE l.description END AS description,
+  CASE WHEN l.id IS NULL THEN o.type ELSE l.type END AS type,
+  CASE WHEN l.id IS NULL THEN o.price ELSE l.price_value END AS price,
+  CASE WHEN l.id IS NULL THEN o.quantity ELSE l.quantity_value END AS quantity,
+  CASE WHEN l.id IS NULL THEN o.availability ELSE l.availability END AS availability,
+  CASE WHEN l.id IS NULL THEN o.image_urls ELSE l.image_urls END AS image_urls,
+  o.created_at
+FROM products o LEFT JOIN last l ON l.id = o.id
+"""

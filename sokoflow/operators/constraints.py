@@ -72,3 +72,21 @@ def run_typed_tables(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def run_row_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = [broken_rules(t, read_table(spark, base_dir, t)) for t in ("products", "shop_orders", "notifications")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _rules_sql() -> str:
+    parts = []
+    for table in ("products", "shop_orders", "notifications"):
+        for c in REQUIRED.get(table, []):
+            parts.append(f"SELECT '{table}' AS table_name, id AS row_id, '{c}_required' AS rule FROM {table} WHERE {c} IS NULL")
+        for c, limit in LENGTH_LIMITS.get(table, {}).items():
+            parts.append(f"SELECT '{table}', id, '{c}_too_long' FROM {table} WHERE length({c}) > {limit}")
+        for c in UNIQUE.get(table, []):
+            parts.append(
+                f"SELECT '{table}', id, '{c}_not_unique' FROM {table} WHERE {c} IN "
+                f"(SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+ROW_CONSTRAINTS_SQL = _rules_sql()

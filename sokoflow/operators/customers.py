@@ -153,3 +153,26 @@ FROM shop_orders GROUP BY 1
 
 
 CUSTOMER_ORDER_SUMMARY_SQL = _summary_sql()
+
+
+def _cohorts_sql() -> str:
+    from sokoflow.operators.checkout import CHECKOUT_DECISIONS_CTE, canonical_phone_sql
+
+    return f"""
+WITH {CHECKOUT_DECISIONS_CTE},
+rows AS (
+  SELECT customer_phone AS phone, created_at FROM shop_orders
+  UNION ALL SELECT phone_number, ts FROM decisions WHERE accepted
+),
+weekly AS (
+  SELECT DISTINCT {canonical_phone_sql("phone")} AS customer, CAST(date_trunc('week', created_at) AS DATE) AS week
+  FROM rows WHERE created_at IS NOT NULL
+),
+k AS (SELECT * FROM weekly WHERE customer IS NOT NULL),
+firsts AS (SELECT customer, min(week) AS cohort_week FROM k GROUP BY customer)
+SELECT f.cohort_week, CAST((k.week - f.cohort_week) / 7 AS INTEGER) AS weeks_after, count(*) AS customers
+FROM k JOIN firsts f USING (customer) GROUP BY 1, 2
+"""
+
+
+REPEAT_PURCHASE_COHORTS_SQL = _cohorts_sql()

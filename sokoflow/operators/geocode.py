@@ -78,3 +78,38 @@ def run_address_lookup_batch(spark: SparkSession, base_dir: str, out_dir: str |
 COORDINATE_FILTER_SQL = """
 SELECT seq, lat, lon, coalesce(length(lat) > 0 AND length(lon) > 0, false) AS valid FROM geocode_replies
 """
+
+_PARTS_SQL = ", ".join(
+    f"CASE WHEN json_type(j, '$.address.{p}') = 'VARCHAR' AND json_extract_string(j, '$.address.{p}') <> '' "
+    f"THEN json_extract_string(j, '$.address.{p}') END"
+    for p in ADDRESS_PARTS
+)
+_ADDRESS_CTE = f"""
+v AS (SELECT *, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM geocode_replies),
+a AS (
+  SELECT *, coalesce(length(lat) > 0 AND length(lon) > 0, false) AS valid,
+    CASE WHEN j IS NULL THEN 'Nairobi, Kenya'
+         WHEN json_type(j) = 'OBJECT' AND (CASE json_type(j, '$.address')
+              WHEN 'VARCHAR' THEN json_extract_string(j, '$.address') <> ''
+              WHEN 'BOOLEAN' THEN json_extract_string(j, '$.address') = 'true'
+              WHEN 'OBJECT' THEN true WHEN 'ARRAY' THEN true
+              WHEN 'UBIGINT' THEN CAST(json_extract(j, '$.address') AS DOUBLE) <> 0
+              WHEN 'BIGINT' THEN CAST(json_extract(j, '$.address') AS DOUBLE) <> 0
+              WHEN 'DOUBLE' THEN CAST(json_extract(j, '$.address') AS DOUBLE) <> 0
+              ELSE false END) THEN concat_ws(', ', {_PARTS_SQL})
+         WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.display_name') = 'VARCHAR' AND json_extract_string(j, '$.display_name') <> ''
+              THEN json_extract_string(j, '$.display_name')
+         ELSE 'Nairobi, Kenya' END AS address,
+    j IS NULL AS error
+  FROM v
+)
+"""
+
+ADDRESS_FORMAT_SQL = f"WITH {_ADDRESS_CTE} SELECT seq, address, error FROM a WHERE valid"
+
+ADDRESS_LOOKUP_BATCH_SQL = f"""
+WITH {_ADDRESS_CTE}
+SELECT seq, CASE WHEN valid THEN 'resolved' ELSE 'rejected' END AS outcome,
+       CASE WHEN valid THEN address END AS address, CASE WHEN valid THEN error END AS error, CASE WHEN valid THEN body END AS raw
+FROM a
+"""

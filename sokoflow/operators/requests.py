@@ -383,3 +383,25 @@ FROM (SELECT seq, ts, max(ts) OVER (ORDER BY seq, ts ROWS BETWEEN UNBOUNDED PREC
 LATE_EVENT_REPORT_SQL = "\nUNION ALL\n".join(
     _late_sql(f) for f in ["checkouts", "gateway_replies", "payment_polls", "payment_callbacks", "order_confirmations", "api_requests"]
 )
+
+REQUEST_LOG_INGEST_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM api_requests),
+r AS (SELECT *, {_ROUTE} AS route FROM (SELECT *, regexp_extract(path, '^[^?]*', 0) AS p FROM d))
+SELECT seq, ts, CAST(ts AS DATE) AS day, client, method, route, starts_with(path, '/api/') AS is_api,
+       contains(path, '?') AS has_query, actor_id
+FROM r
+"""
+
+CLIENT_SESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM api_requests),
+r AS (SELECT *, {_ROUTE} AS route FROM (SELECT *, regexp_extract(path, '^[^?]*', 0) AS p FROM d)),
+g AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY client ORDER BY ts, seq) IS NULL
+                   OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY client ORDER BY ts, seq)) > 1800000000 THEN 1 ELSE 0 END AS new_session
+  FROM r
+),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY client ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT client, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+       count(*) FILTER (WHERE starts_with(path, '/api/')) AS api_requests_count, count(DISTINCT route) AS distinct_routes
+FROM s GROUP BY client, session
+"""

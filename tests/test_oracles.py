@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sokoflow.operators import catalogue, checkout, customers, geocode, media, notifications, payments, requests
+from sokoflow.operators import catalogue, checkout, constraints, customers, geocode, media, notifications, payments, requests
 from tests.oracle import duckdb_rows, same_rows
 
 ORACLES = {
@@ -42,6 +42,15 @@ ORACLES = {
     "top_clients": (requests.run_top_clients, requests.TOP_CLIENTS_SQL),
     "route_traffic_daily": (requests.run_route_traffic_daily, requests.ROUTE_TRAFFIC_DAILY_SQL),
     "late_event_report": (requests.run_late_event_report, requests.LATE_EVENT_REPORT_SQL),
+    "request_log_ingest": (requests.run_request_log_ingest, requests.REQUEST_LOG_INGEST_SQL),
+    "client_sessions": (requests.run_client_sessions, requests.CLIENT_SESSIONS_SQL),
+    "repeat_purchase_cohorts": (customers.run_repeat_purchase_cohorts, customers.REPEAT_PURCHASE_COHORTS_SQL),
+    "address_format": (geocode.run_address_format, geocode.ADDRESS_FORMAT_SQL),
+    "address_lookup_batch": (geocode.run_address_lookup_batch, geocode.ADDRESS_LOOKUP_BATCH_SQL),
+    "row_constraints": (constraints.run_row_constraints, constraints.ROW_CONSTRAINTS_SQL),
+    "product_lookup": (catalogue.run_product_lookup, catalogue.PRODUCT_LOOKUP_SQL),
+    "product_insert": (catalogue.run_product_insert, catalogue.PRODUCT_INSERT_SQL),
+    "product_replace": (catalogue.run_product_replace, catalogue.PRODUCT_REPLACE_SQL),
 }
 
 

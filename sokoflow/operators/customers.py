@@ -176,3 +176,19 @@ FROM k JOIN firsts f USING (customer) GROUP BY 1, 2
 
 
 REPEAT_PURCHASE_COHORTS_SQL = _cohorts_sql()
+
+
+def _order_lookup_sql() -> str:
+    from sokoflow.operators.notifications import decode_sql
+
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM api_requests WHERE method = 'GET'),
+s AS (SELECT nullif(regexp_extract(regexp_extract(path, '^[^?]*', 0), '^/api/orders/([^/]+)$', 1), '') AS seg FROM d),
+ids AS (SELECT {decode_sql("seg")} AS order_id FROM s WHERE seg IS NOT NULL),
+asked AS (SELECT order_id, count(*) AS request_count FROM ids WHERE order_id IS NOT NULL GROUP BY 1)
+SELECT a.order_id, a.request_count, o.order_id IS NOT NULL AS found, o.customer_phone, o.payment_status, o.order_status, o.total_amount
+FROM asked a LEFT JOIN shop_orders o USING (order_id)
+"""
+
+
+ORDER_LOOKUP_SQL = _order_lookup_sql()

@@ -51,6 +51,12 @@ ORACLES = {
     "product_lookup": (catalogue.run_product_lookup, catalogue.PRODUCT_LOOKUP_SQL),
     "product_insert": (catalogue.run_product_insert, catalogue.PRODUCT_INSERT_SQL),
     "product_replace": (catalogue.run_product_replace, catalogue.PRODUCT_REPLACE_SQL),
+    "inbox_fetch_extract": (notifications.run_inbox_fetch_extract, notifications.INBOX_FETCH_EXTRACT_SQL),
+    "unread_count": (notifications.run_unread_count, notifications.UNREAD_COUNT_SQL),
+    "notifications_latest": (notifications.run_notifications_latest, notifications.NOTIFICATIONS_LATEST_SQL),
+    "notifications_mark_read": (notifications.run_notifications_mark_read, notifications.NOTIFICATIONS_MARK_READ_SQL),
+    "notification_feed_serve": (notifications.run_notification_feed_serve, notifications.NOTIFICATION_FEED_SERVE_SQL),
+    "order_lookup": (customers.run_order_lookup, customers.ORDER_LOOKUP_SQL),
 }
 
 

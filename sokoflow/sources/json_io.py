@@ -76,3 +76,20 @@ def run_json_sink(spark: SparkSession, base_dir: str, out_dir: str | None = None
         F.size(F.map_keys("m")).cast("int").alias("field_count"),
         F.size(F.filter(F.map_values("m"), lambda x: x.isNull())).cast("int").alias("null_fields"),
     )
+
+_ORDER_COLUMNS = [
+    "id", "order_id", "customer_name", "customer_phone", "customer_email", "delivery_address", "items", "total_amount",
+    "payment_reference", "mpesa_receipt", "payment_status", "order_status", "estimated_delivery", "receipt_number", "created_at",
+]
+
+# Keys and null values per written order; the basket counts as null when it is not a JSON value or is JSON null.
+JSON_SINK_SQL = (
+    "SELECT order_id, 15 AS field_count, CAST("
+    + " + ".join(
+        "(CASE WHEN items IS NULL OR NOT json_valid(items) OR json_type(CASE WHEN json_valid(items) THEN items END::JSON) = 'NULL' THEN 1 ELSE 0 END)"
+        if c == "items"
+        else f"({c} IS NULL)::INTEGER"
+        for c in _ORDER_COLUMNS
+    )
+    + " AS INTEGER) AS null_fields FROM shop_orders"
+)

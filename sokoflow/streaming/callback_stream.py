@@ -44,3 +44,23 @@ def start(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str
 
 def current_summary(spark: SparkSession, state_root: str) -> DataFrame:
     return latest_per_key(read_batches(spark, state_root, "callback_summary", SUMMARY_SCHEMA), ["external_reference"])
+
+
+def _summary_sql() -> str:
+    from sokoflow.operators.payments import CALLBACK_CLASSIFY_SQL
+
+    return f"""
+WITH cls AS ({CALLBACK_CLASSIFY_SQL}),
+k AS (SELECT * FROM cls WHERE class <> 'invalid'),
+lastc AS (SELECT external_reference, class AS last_class, seq AS last_seq FROM
+          (SELECT *, row_number() OVER (PARTITION BY external_reference ORDER BY ts DESC, seq DESC) AS n FROM k) WHERE n = 1),
+lasts AS (SELECT external_reference, receipt AS last_success_receipt FROM
+          (SELECT *, row_number() OVER (PARTITION BY external_reference ORDER BY ts DESC, seq DESC) AS n FROM k WHERE class = 'success') WHERE n = 1),
+cnt AS (SELECT external_reference, count(*) AS callbacks, count(*) FILTER (WHERE class = 'success') AS successes FROM k GROUP BY 1)
+SELECT cnt.external_reference, callbacks, successes, last_class, last_seq, last_success_receipt
+FROM cnt JOIN lastc USING (external_reference) LEFT JOIN lasts USING (external_reference)
+"""
+
+
+# Final summary after all input, stated over the whole callback table.
+CALLBACK_STREAM_SQL = _summary_sql()

@@ -52,3 +52,13 @@ def current_orders(spark: SparkSession, state_root: str, stored_orders: DataFram
     log = read_batches(spark, state_root, "checkout_log", _LOG_SCHEMA).drop("batch").dropDuplicates(["seq"])
     rows = decide_checkouts(log.join(accepted, "seq", "left_semi"), stored_orders).filter(F.col("outcome") == "accepted")
     return stored_orders.unionByName(new_orders(rows, stored_orders))
+
+
+def _final_sql() -> str:
+    from sokoflow.operators.checkout import CHECKOUT_INGEST_SQL
+
+    return CHECKOUT_INGEST_SQL
+
+
+# Decisions after all input equal the batch decisions over the whole checkout table.
+CHECKOUT_STREAM_SQL = _final_sql()

@@ -35,3 +35,10 @@ def start(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str
 
 def emitted(spark: SparkSession, state_root: str) -> DataFrame:
     return read_batches(spark, state_root, "over_quota", OUTPUT_SCHEMA).drop("batch")
+
+# Windows over the quota after all input, stated over the whole request table.
+REQUEST_QUOTA_STREAM_SQL = """
+WITH c AS (SELECT DISTINCT seq, ts, client FROM (SELECT DISTINCT ON (seq) * FROM api_requests) WHERE starts_with(path, '/api/')),
+w AS (SELECT client, make_timestamp((floor(epoch_us(ts) / 900000000) * 900000000)::BIGINT) AS window_start FROM c)
+SELECT client, window_start, count(*) AS requests, count(*) - 100 AS excess FROM w GROUP BY 1, 2 HAVING count(*) > 100
+"""

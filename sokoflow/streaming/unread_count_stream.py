@@ -90,3 +90,19 @@ def start(spark: SparkSession, messages_dir: str, requests_dir: str, state_root:
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     return latest_per_key(read_batches(spark, state_root, "unread_counts", OUTPUT_SCHEMA), ["customer_phone"])
+
+
+def _final_sql() -> str:
+    from sokoflow.operators.notifications import INBOX_READS_CTE
+
+    return f"""
+WITH {INBOX_READS_CTE},
+lf AS (SELECT customer_phone, max(ts) AS last_fetch FROM r WHERE kind = 'fetch' GROUP BY 1)
+SELECT n.customer_phone,
+       count(*) FILTER (WHERE n.read = false AND (n.created_at IS NULL OR lf.last_fetch IS NULL OR n.created_at > lf.last_fetch)) AS unread
+FROM notifications n LEFT JOIN lf USING (customer_phone) GROUP BY n.customer_phone
+"""
+
+
+# Counts after all input, stated over the whole message and request tables.
+UNREAD_COUNT_STREAM_SQL = _final_sql()

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from sokoflow.operators import catalogue, checkout, constraints, customers, geocode, media, notifications, payments, requests
+from sokoflow.sources import json_io
+from sokoflow.streaming import callback_stream, checkout_stream, request_quota_stream, unread_count_stream
 from tests.oracle import duckdb_rows, same_rows
 
 ORACLES = {
@@ -57,6 +59,7 @@ ORACLES = {
     "notifications_mark_read": (notifications.run_notifications_mark_read, notifications.NOTIFICATIONS_MARK_READ_SQL),
     "notification_feed_serve": (notifications.run_notification_feed_serve, notifications.NOTIFICATION_FEED_SERVE_SQL),
     "order_lookup": (customers.run_order_lookup, customers.ORDER_LOOKUP_SQL),
+    "json_sink": (json_io.run_json_sink, json_io.JSON_SINK_SQL),
 }
 
 
@@ -67,3 +70,41 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     job, sql = ORACLES[name]
     ok, detail = same_rows(job(spark, base).collect(), duckdb_rows(base, sql))
     assert ok, detail
+
+
+# Stream results are checked against the same SQL by the stream tests; here the SQL is checked
+# against the batch jobs the streams must equal.
+STREAM_ORACLES = {
+    "callback_stream": callback_stream.CALLBACK_STREAM_SQL,
+    "checkout_stream": checkout_stream.CHECKOUT_STREAM_SQL,
+    "request_quota_stream": request_quota_stream.REQUEST_QUOTA_STREAM_SQL,
+    "unread_count_stream": unread_count_stream.UNREAD_COUNT_STREAM_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_ORACLES))
+def test_stream_sql_matches_batch(spark, data_dir, name):
+    from pyspark.sql import functions as F
+
+    from sokoflow.operators.notifications import inbox_reads, mark_read
+    from sokoflow.operators.payments import classify_callbacks
+    from sokoflow.operators.requests import client_windows
+    from sokoflow.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.01")
+
+    def t(name):
+        return read_table(spark, base, name)
+
+    batch = {
+        "callback_stream": lambda: callback_stream.summary(classify_callbacks(t("payment_callbacks"))),
+        "checkout_stream": lambda: checkout.run_checkout_ingest(spark, base),
+        "request_quota_stream": lambda: client_windows(t("api_requests")).filter(F.col("requests") > 100).select(
+            "client", "window_start", "requests", (F.col("requests") - 100).alias("excess")
+        ),
+        "unread_count_stream": lambda: mark_read(t("notifications"), inbox_reads(t("api_requests"))).groupBy("customer_phone").agg(
+            F.count_if(F.col("read") == F.lit(False)).alias("unread")
+        ),
+    }[name]()
+    ok, detail = same_rows(batch.collect(), duckdb_rows(base, STREAM_ORACLES[name]))
+    assert ok, detail

@@ -50,20 +50,36 @@ def clean_log(requests: DataFrame) -> DataFrame:
 
 
 def counted_requests(requests: DataFrame) -> DataFrame:
-    """API requests that count against the quota: identical rows once, path under /api/."""
-    return requests.distinct().filter(is_api(F.col("path"))).withColumn("window_start", window_start(F.col("ts")))
+    """API requests that count against the quota: identical rows once, path under /api/.
+
+    Only the four columns the quota needs are deduplicated, so the shuffle carries no other column.
+    """
+    return (
+        requests.filter(is_api(F.col("path")))
+        .select("seq", "ts", "client", "path")
+        .distinct()
+        .withColumn("window_start", window_start(F.col("ts")))
+    )
 
 
 def request_quota(requests: DataFrame) -> DataFrame:
-    """Rank each client's requests within its window by (ts, seq) and flag those past the limit."""
-    c = counted_requests(requests)
+    """Rank each client's requests within its window by (ts, seq) and flag those past the limit.
+
+    A line logged twice has the same (ts, seq), so its copies sort next to each other inside the
+    (client, window) partition; they are dropped there, with no separate deduplication shuffle.
+    """
+    c = requests.filter(is_api(F.col("path"))).select("seq", "ts", "client", window_start(F.col("ts")).alias("window_start"))
     w = Window.partitionBy("client", "window_start").orderBy("ts", "seq")
+    copy = F.coalesce((F.lag("seq").over(w) == F.col("seq")) & (F.lag("ts").over(w) == F.col("ts")), F.lit(False))
+    once = c.withColumn("__copy", copy).filter(~F.col("__copy"))
     rank = F.row_number().over(w).cast("bigint")
-    return c.select("seq", "client", "window_start", rank.alias("rank")).withColumn("flagged", F.col("rank") > QUOTA_LIMIT)
+    return once.select("seq", "client", "window_start", rank.alias("rank")).withColumn("flagged", F.col("rank") > QUOTA_LIMIT)
 
 
 def client_windows(requests: DataFrame) -> DataFrame:
-    return counted_requests(requests).groupBy("client", "window_start").agg(F.count(F.lit(1)).alias("requests"))
+    """Requests per (client, window), each logged line counted once (distinct seq, combined map-side)."""
+    c = requests.filter(is_api(F.col("path"))).select("seq", "client", window_start(F.col("ts")).alias("window_start"))
+    return c.groupBy("client", "window_start").agg(F.count_distinct("seq").alias("requests"))
 
 
 def top_clients(requests: DataFrame, limit: int = 20) -> DataFrame:

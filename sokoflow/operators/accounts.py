@@ -16,7 +16,9 @@ def insert_if_absent(accounts: DataFrame, candidates: DataFrame) -> tuple[DataFr
     The stored row wins; among candidates the first by (created_at, email) per email is added.
     Returns (next accounts table, one outcome row per candidate: email, outcome inserted or exists).
     """
-    firsts = candidates.groupBy("email").agg(F.min_by(F.struct("password_hash", "created_at"), F.col("created_at")).alias("__c"))
+    # Null times sort first; the ordering key itself is never null, so no candidate is skipped.
+    first_key = F.struct(F.col("created_at").isNotNull(), F.col("created_at"), F.col("password_hash"))
+    firsts = candidates.groupBy("email").agg(F.min_by(F.struct("password_hash", "created_at"), first_key).alias("__c"))
     fresh = firsts.join(accounts.select("email"), "email", "left_anti").select("email", "__c.password_hash", "__c.created_at")
     base = max_or_zero(accounts, "id")
     new_rows = number_rows(fresh, [F.col("created_at").asc_nulls_first(), F.col("email")], name="__rank", start=base + 1).select(

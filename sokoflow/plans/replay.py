@@ -301,6 +301,33 @@ def daily_order_summary(final: DataFrame) -> DataFrame:
     )
 
 
+def checkout_funnel_daily(r: Replay, final: DataFrame) -> DataFrame:
+    """Per UTC day of checkout: submissions, acceptances, rejections by reason, and how accepted orders ended.
+
+    Accepted plus rejected equals checkouts, and the final-status counts add up to the accepted ones.
+    """
+    from sokoflow.operators.checkout import REJECT_REASONS
+
+    status = final.filter("is_new").select("order_id", "payment_status")
+    d = r.decisions.join(status.withColumnRenamed("order_id", "external_reference"), "external_reference", "left")
+    accepted = F.col("outcome") == "accepted"
+    aggs = [
+        F.count(F.lit(1)).alias("checkouts"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+    ]
+    aggs += [F.count_if(F.col("reason") == reason).alias(f"rejected_{reason}") for reason in REJECT_REASONS]
+    aggs += [
+        F.count_if(accepted & (F.col("payment_status") == "success")).alias("paid"),
+        F.count_if(accepted & (F.col("payment_status") == "failed")).alias("failed"),
+        F.count_if(accepted & ~F.coalesce(F.col("payment_status").isin("success", "failed"), F.lit(False))).alias("unsettled"),
+    ]
+    out = d.groupBy(F.to_date("ts").alias("day")).agg(*aggs)
+    return out.withColumn("acceptance_rate", F.col("accepted") / F.col("checkouts")).withColumn(
+        "paid_rate", F.when(F.col("accepted") > 0, F.col("paid") / F.col("accepted"))
+    )
+
+
 def stale_pending_orders(final: DataFrame, as_of, max_age_hours: float = 24.0) -> DataFrame:
     """Orders still pending (or without status) at least ``max_age_hours`` after creation at ``as_of``."""
     now = F.lit(as_of).cast("timestamp")
@@ -358,6 +385,11 @@ def run_daily_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_order_summary(final_orders(replay_tables(spark, base_dir)))
 
 
+def run_checkout_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = replay_tables(spark, base_dir)
+    return checkout_funnel_daily(r, final_orders(r))
+
+
 def run_stale_pending_orders(spark: SparkSession, base_dir: str, as_of=None, max_age_hours: float = 24.0) -> DataFrame:
     """Pending orders older than ``max_age_hours`` at ``as_of`` (default: the newest event of the feeds)."""
     feeds = ShopFeeds.read(spark, base_dir)

@@ -202,3 +202,31 @@ def test_connected_components_match_union_find(spark):
     for r in comp.collect():
         got[r.component].add(r.node)
     assert sorted(sorted(g) for g in got.values()) == want
+
+
+def test_checkout_funnel_adds_up(spark, data_dir):
+    import os
+
+    from sokoflow.plans.replay import checkout_funnel_daily, final_orders, replay_tables
+
+    r = replay_tables(spark, os.path.join(data_dir, "sf0.01"))
+    rows = checkout_funnel_daily(r, final_orders(r)).collect()
+    assert sum(x.checkouts for x in rows) == r.decisions.count()
+    for x in rows:
+        assert x.accepted + x.rejected == x.checkouts
+        assert x.paid + x.failed + x.unsettled == x.accepted
+        assert x.rejected == sum(x[f"rejected_{k}"] for k in ["invalid_phone", "missing_field", "too_long", "bad_amount", "bad_items", "duplicate_reference"])
+
+
+def test_insert_if_absent_keeps_stored_rows(spark):
+    from sokoflow.operators.accounts import insert_if_absent
+
+    stored = spark.createDataFrame([(1, "a@x", "h1", T0)], "id bigint, email string, password_hash string, created_at timestamp")
+    cand = spark.createDataFrame(
+        [("a@x", "new", T0 + timedelta(days=1)), ("b@x", "hb2", T0 + timedelta(days=2)), ("b@x", "hb1", T0 + timedelta(days=1)), ("c@x", "hc", None)],
+        "email string, password_hash string, created_at timestamp",
+    )
+    nxt, out = insert_if_absent(stored, cand)
+    got = {r.email: (r.id, r.password_hash) for r in nxt.collect()}
+    assert got == {"a@x": (1, "h1"), "b@x": (3, "hb1"), "c@x": (2, "hc")}
+    assert sorted((r.email, r.outcome) for r in out.collect()) == [("a@x", "exists"), ("b@x", "inserted"), ("b@x", "inserted"), ("c@x", "inserted")]

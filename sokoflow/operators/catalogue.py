@@ -326,7 +326,7 @@ def run_catalogue_snapshot_history(spark: SparkSession, base_dir: str, as_of=Non
     products = read_table(spark, base_dir, "products")
     changes = read_table(spark, base_dir, "product_changes")
     if as_of is None:
-        as_of = changes.agg((F.min("ts").cast("double") / 2 + F.max("ts").cast("double") / 2).cast("timestamp")).first()[0]
+        as_of = changes.agg(F.timestamp_micros(F.floor((F.unix_micros(F.min("ts")) + F.unix_micros(F.max("ts"))) / 2).cast("bigint"))).first()[0]
     out = out_dir or new_output_dir(spark, "catalogue_snapshot_history")
     path = write_snapshot(catalogue_as_of(products, changes, as_of), out, "products")
     return spark.read.parquet(path).select("id", "title", "price", "quantity", "availability", "image_urls", "created_at")
@@ -487,3 +487,90 @@ SELECT o.id,
   o.created_at
 FROM products o LEFT JOIN last l ON l.id = o.id
 """
+
+
+def _commands_sql(ts_filter: str = "") -> str:
+    """DuckDB statement of the command feed: parsed values, reasons, new ids, births and first deaths."""
+    where = f"WHERE {ts_filter}" if ts_filter else ""
+    lead_price = _money(f"regexp_extract({_trim('price')}, '{_LEADING}', 0)")
+    whole_price = f"CASE WHEN regexp_matches({_trim('price')}, '{_WHOLE}') THEN {_money(_trim('price'))} END"
+    lead_qty = (
+        f"CASE WHEN regexp_extract({_trim('quantity')}, '^[+-]?[0-9]+', 0) <> '' AND NOT regexp_matches({_trim('quantity')}, '^[+-]?0[xX]') "
+        f"THEN try_cast(regexp_extract({_trim('quantity')}, '^[+-]?[0-9]+', 0) AS INTEGER) END"
+    )
+    whole_qty = f"CASE WHEN regexp_matches({_trim('quantity')}, '^[+-]?[0-9]+$') THEN try_cast({_trim('quantity')} AS INTEGER) END"
+    return f"""
+cmd AS (SELECT DISTINCT * FROM product_changes {where}),
+parsed AS (
+  SELECT *, CASE WHEN op = 'insert' THEN {lead_price} ELSE {whole_price} END AS pv,
+            CASE WHEN op = 'insert' THEN {lead_qty} ELSE {whole_qty} END AS qv
+  FROM cmd
+),
+classified AS (
+  SELECT *, CASE WHEN op = 'delete' THEN NULL
+    WHEN op NOT IN ('insert', 'replace') THEN 'unknown_op'
+    WHEN title IS NULL THEN 'missing_title'
+    WHEN length(title) > 255 THEN 'title_too_long'
+    WHEN length(type) > 100 THEN 'type_too_long'
+    WHEN pv IS NULL AND (op = 'insert' OR price IS NOT NULL) THEN 'bad_price'
+    WHEN qv IS NULL AND (op = 'insert' OR quantity IS NOT NULL) THEN 'bad_quantity' END AS reason
+  FROM parsed
+),
+inserted AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM products) + row_number() OVER (ORDER BY ts, seq) AS new_id, *
+  FROM classified WHERE op = 'insert' AND reason IS NULL
+),
+births AS (
+  SELECT id, true AS stored, NULL::TIMESTAMPTZ AS bts, NULL::BIGINT AS bseq FROM products
+  UNION ALL SELECT new_id, false, ts, seq FROM inserted
+),
+targeted AS (SELECT * FROM classified WHERE op IN ('replace', 'delete') AND reason IS NULL AND id IS NOT NULL),
+deaths AS (
+  SELECT t.id, arg_min(t.ts, (epoch_us(t.ts), t.seq)) AS dts, arg_min(t.seq, (epoch_us(t.ts), t.seq)) AS dseq
+  FROM targeted t JOIN births b ON b.id = t.id
+  WHERE t.op = 'delete' AND (b.stored OR t.ts > b.bts OR (t.ts = b.bts AND t.seq > b.bseq))
+  GROUP BY t.id
+),
+events AS (
+  SELECT t.*, d.dts, d.dseq, b.id IS NOT NULL AND (b.stored OR t.ts > b.bts OR (t.ts = b.bts AND t.seq > b.bseq))
+         AND (d.dts IS NULL OR t.ts < d.dts OR (t.ts = d.dts AND t.seq < d.dseq)) AS alive
+  FROM targeted t LEFT JOIN births b ON b.id = t.id LEFT JOIN deaths d ON d.id = t.id
+)
+"""
+
+
+CATALOGUE_INGEST_SQL = "WITH " + _commands_sql() + """
+SELECT seq, op, CASE WHEN applied THEN id END AS id, CASE WHEN applied THEN 'applied' ELSE 'noop' END AS outcome, NULL AS reason
+FROM (SELECT *, CASE WHEN op = 'delete' THEN coalesce(ts = dts AND seq = dseq, false) ELSE coalesce(alive, false) END AS applied FROM events)
+UNION ALL SELECT seq, 'insert', new_id, 'applied', NULL FROM inserted
+UNION ALL SELECT seq, op, NULL, 'rejected', reason FROM classified WHERE reason IS NOT NULL
+UNION ALL SELECT seq, op, NULL, 'noop', NULL FROM classified WHERE op IN ('replace', 'delete') AND reason IS NULL AND id IS NULL
+"""
+
+
+def _snapshot_sql(ts_filter: str = "") -> str:
+    return "WITH " + _commands_sql(ts_filter) + """,
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) AS n FROM events WHERE op = 'replace' AND alive)
+  WHERE n = 1
+),
+survivors AS (
+  SELECT id, title, description, type, price, quantity, availability, image_urls, created_at FROM products
+  UNION ALL SELECT new_id, title, description, type, pv, qv, availability, coalesce(image_urls, []::VARCHAR[]), ts FROM inserted
+)
+SELECT s.id,
+  CASE WHEN l.id IS NULL THEN s.title ELSE l.title END AS title,
+  CASE WHEN l.id IS NULL THEN s.price ELSE l.pv END AS price,
+  CASE WHEN l.id IS NULL THEN s.quantity ELSE l.qv END AS quantity,
+  CASE WHEN l.id IS NULL THEN s.availability ELSE l.availability END AS availability,
+  CASE WHEN l.id IS NULL THEN s.image_urls ELSE l.image_urls END AS image_urls,
+  s.created_at
+FROM survivors s LEFT JOIN last l ON l.id = s.id
+WHERE s.id NOT IN (SELECT id FROM deaths)
+"""
+
+
+# The catalogue at the default time of the history job: the middle of the command feed's span.
+CATALOGUE_SNAPSHOT_HISTORY_SQL = _snapshot_sql(
+    "ts <= (SELECT make_timestamp(((epoch_us(min(ts)) + epoch_us(max(ts))) // 2)::BIGINT) FROM product_changes)"
+)

@@ -53,6 +53,8 @@ ORACLES = {
     "product_lookup": (catalogue.run_product_lookup, catalogue.PRODUCT_LOOKUP_SQL),
     "product_insert": (catalogue.run_product_insert, catalogue.PRODUCT_INSERT_SQL),
     "product_replace": (catalogue.run_product_replace, catalogue.PRODUCT_REPLACE_SQL),
+    "catalogue_ingest": (catalogue.run_catalogue_ingest, catalogue.CATALOGUE_INGEST_SQL),
+    "catalogue_snapshot_history": (catalogue.run_catalogue_snapshot_history, catalogue.CATALOGUE_SNAPSHOT_HISTORY_SQL),
     "inbox_fetch_extract": (notifications.run_inbox_fetch_extract, notifications.INBOX_FETCH_EXTRACT_SQL),
     "unread_count": (notifications.run_unread_count, notifications.UNREAD_COUNT_SQL),
     "notifications_latest": (notifications.run_notifications_latest, notifications.NOTIFICATIONS_LATEST_SQL),

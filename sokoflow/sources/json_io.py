@@ -93,3 +93,17 @@ JSON_SINK_SQL = (
     )
     + " AS INTEGER) AS null_fields FROM shop_orders"
 )
+
+JSON_SOURCE_SQL = """
+WITH v AS (SELECT seq, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM payment_callbacks),
+p AS (SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS parsed FROM v)
+SELECT seq, parsed,
+  CASE WHEN parsed THEN list_sort(list_distinct(json_keys(j))) END AS fields,
+  CASE WHEN parsed AND json_type(j, '$.ExternalReference') = 'VARCHAR' THEN json_extract_string(j, '$.ExternalReference') END AS external_reference,
+  CASE WHEN parsed AND json_type(j, '$.Status') = 'VARCHAR' THEN json_extract_string(j, '$.Status') END AS status,
+  CASE WHEN parsed THEN CASE json_type(j, '$.ResultCode') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+       WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN NULL THEN NULL ELSE 'number' END END AS result_code_type,
+  CASE WHEN parsed AND json_type(j, '$.MpesaReceiptNumber') = 'VARCHAR' THEN json_extract_string(j, '$.MpesaReceiptNumber') END AS receipt,
+  CASE WHEN NOT parsed THEN 'not_json' END AS reject_reason
+FROM p
+"""

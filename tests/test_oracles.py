@@ -62,6 +62,7 @@ ORACLES = {
     "notification_feed_serve": (notifications.run_notification_feed_serve, notifications.NOTIFICATION_FEED_SERVE_SQL),
     "order_lookup": (customers.run_order_lookup, customers.ORDER_LOOKUP_SQL),
     "json_sink": (json_io.run_json_sink, json_io.JSON_SINK_SQL),
+    "json_source": (json_io.run_json_source, json_io.JSON_SOURCE_SQL),
 }
 
 

@@ -2,8 +2,9 @@
 
 A delivery logged twice keeps its ``seq``; ``dropDuplicatesWithinWatermark`` drops the repeat while
 holding only a watermark's worth of seqs. The watermark lag must cover the feed's largest lateness so
-that no row is dropped as late. The per-reference summary is a streaming aggregation in complete mode,
-checkpointed, and each batch writes the summary it produced.
+that no row is dropped as late. The per-reference summary is a streaming aggregation in update mode,
+checkpointed; each batch writes only the references it changed, and readers take each reference's
+latest row.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def start(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, state_root, "callback_summary", batch_id)
 
-    return run_available(agg.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    return run_available(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def current_summary(spark: SparkSession, state_root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokoflow.functions.numbers import leading_price, leading_quantity, whole_price, whole_quantity
-from sokoflow.functions.paths import percent_decode, segment_after, without_query
+from sokoflow.functions.paths import segment_after, without_query
 from sokoflow.functions.text import normalise_title
 from sokoflow.plans.numbering import max_or_zero, number_rows
 from sokoflow.plans.snapshots import write_snapshot

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sokoflow.functions.paths import route, without_query
+from sokoflow.functions.paths import route
 from sokoflow.plans.materialize import materialize
 from sokoflow.plans.numbering import number_rows, running_max_before
 from sokoflow.plans.snapshots import write_snapshot

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sokoflow.plans.snapshots import _fs
+from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.session import new_output_dir
 from sokoflow.sources.schemas import LENGTH_LIMITS, TABLES
 from sokoflow.sources.tables import read_table, table_path
@@ -21,7 +21,7 @@ UNIQUE = {"shop_orders": ["order_id"], "admin_users": ["email"]}
 
 
 def _has_table(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _versions(spark: SparkSession, table_root: str) -> list[tuple[int, bool]]:
-    fs, root = _fs(spark, table_root)
+    fs, root = hadoop_fs(spark, table_root)
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sokoflow.operators.checkout import checkout_outcomes, decide_checkouts, new_orders
 from sokoflow.sources.schemas import CHECKOUTS
-from sokoflow.plans.snapshots import _fs
+from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.streaming.common import batch_path, file_stream, latest_per_key, read_batches, run_available, write_batch
 
 OUTCOME_SCHEMA = "seq bigint, external_reference string, outcome string, reason string, canonical_phone string"
@@ -38,7 +38,7 @@ def _stored_ids(spark: SparkSession, state_root: str, buckets: list[int]) -> Dat
 def build_index(stored_orders: DataFrame, state_root: str, buckets: int) -> None:
     """Index the stored order ids once, bucketed like the checkout log."""
     spark = stored_orders.sparkSession
-    fs, _ = _fs(spark, state_root)
+    fs, _ = hadoop_fs(spark, state_root)
     if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_root}/index/stored_ids/_SUCCESS")):
         stored_orders.select("order_id", _bucket(F.col("order_id"), buckets).alias("bucket")).write.mode("overwrite").partitionBy(
             "bucket"

@@ -22,7 +22,7 @@ from sokoflow.functions import jsonx as J
 from sokoflow.operators.payments import classify_replies
 from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, messages, replay_result
 from sokoflow.plans.materialize import materialize
-from sokoflow.plans.snapshots import _fs
+from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.sources.schemas import TABLES
 from sokoflow.streaming.common import batch_path, file_stream, latest_per_key, read_batches, run_available, write_batch
 
@@ -110,7 +110,7 @@ class _Store:
 def build_indexes(stored: DataFrame, root: str, buckets: int) -> None:
     """Index the stored orders once: by order id, and their references by reference."""
     spark = stored.sparkSession
-    fs, _ = _fs(spark, root)
+    fs, _ = hadoop_fs(spark, root)
     jvm = spark.sparkContext._jvm
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/index/stored_by_order/_SUCCESS")):
         stored.withColumn("bucket", bucket_of(F.col("order_id"), buckets)).write.mode("overwrite").partitionBy("bucket").parquet(

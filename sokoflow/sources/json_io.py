@@ -17,6 +17,23 @@ def read_body_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "body")
 
 
+WEBHOOK_ENVELOPE = "seq bigint, ts timestamp, body string"
+
+
+def read_webhook_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A webhook capture log: text lines, each a JSON envelope with ``seq``, ``ts`` and the raw ``body``.
+
+    Returns (deliveries with seq, ts and body text; lines whose envelope is unreadable). The body
+    stays raw text so that the type-strict checks see it exactly as received.
+    """
+    lines = spark.read.text(path)
+    env = F.from_json(F.col("value"), WEBHOOK_ENVELOPE)
+    parsed = lines.select(F.col("value").alias("line"), env.alias("e"))
+    good = parsed.filter(F.col("e.seq").isNotNull()).select("e.seq", "e.ts", "e.body")
+    bad = parsed.filter(F.col("e.seq").isNull()).select("line")
+    return good, bad
+
+
 def parse_bodies(bodies: DataFrame) -> DataFrame:
     """Typed fields of webhook bodies; text that is not one JSON object is marked ``not_json``."""
     v = J.parse(F.col("body"))
@@ -36,8 +53,18 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     )
 
 
+def json_source(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
+    """Read a webhook capture log as text lines and parse every body; write unparsable bodies and
+    unreadable lines to reject folders; return the typed fields."""
+    deliveries, bad_lines = read_webhook_log(spark, log_path)
+    parsed = materialize(parse_bodies(deliveries.select("seq", "body")))
+    write_snapshot(parsed.filter(~F.col("parsed")).select("seq", "body", "reject_reason"), out_dir, "rejects")
+    write_snapshot(bad_lines, out_dir, "unreadable_lines")
+    return parsed.drop("body")
+
+
 def run_json_source(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse every logged webhook body; write the unparsable ones to a reject folder."""
+    """Parse every logged webhook body of the callback table; write the unparsable ones to a reject folder."""
     out = out_dir or new_output_dir(spark, "json_source")
     parsed = materialize(parse_bodies(read_table(spark, base_dir, "payment_callbacks").select("seq", "body")))
     write_snapshot(parsed.filter(~F.col("parsed")).select("seq", "body", "reject_reason"), out, "rejects")

@@ -112,3 +112,19 @@ def test_title_and_address_normalising(spark):
     assert one_col(spark, ["  Ｆｒｅｓｈ  Eggs ", "fresh eggs"], normalise_title) == ["fresh eggs", "fresh eggs"]
     addr = one_col(spark, ["12  Main Rd. Directions: turn LEFT ", "12 main rd"], lambda c: clean_address(c)[0])
     assert addr == ["12 main rd", "12 main rd"]
+
+
+def test_webhook_log_lines(spark, tmp_path):
+    from sokoflow.sources.json_io import parse_bodies, read_webhook_log
+
+    # Made-up capture log: two deliveries, one with a truncated body, and one unreadable line.
+    lines = [
+        '{"seq": 1, "ts": "2025-03-01T00:00:00Z", "body": "{\\"ExternalReference\\":\\"ORD-1\\",\\"Status\\":\\"SUCCESS\\",\\"ResultCode\\":0}"}',
+        '{"seq": 2, "ts": "2025-03-01T00:00:01Z", "body": "{\\"ExternalReference\\":\\"ORD-2\\",\\"Sta"}',
+        "not an envelope",
+    ]
+    (tmp_path / "log.txt").write_text("\n".join(lines) + "\n")
+    good, bad = read_webhook_log(spark, str(tmp_path))
+    parsed = {r.seq: (r.parsed, r.external_reference, r.result_code_type, r.reject_reason) for r in parse_bodies(good).collect()}
+    assert parsed == {1: (True, "ORD-1", "number", None), 2: (False, None, None, "not_json")}
+    assert [r.line for r in bad.collect()] == ["not an envelope"]

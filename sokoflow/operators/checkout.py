@@ -9,7 +9,7 @@ per reference, an aggregate that combines map-side, so a reference submitted man
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sokoflow.functions.jsonx import json_type, minify
@@ -39,9 +39,8 @@ def _key() -> Column:
     return F.struct(F.col("ts"), F.col("seq"))
 
 
-def validate_checkouts(checkouts: DataFrame) -> DataFrame:
-    """Checkouts with ``canonical_phone``, ``amount_value`` and the first failing rule as ``reason``."""
-    c = checkouts.distinct()
+def _with_reason(c: DataFrame) -> DataFrame:
+    """Checkout rows with ``canonical_phone``, ``amount_value`` and the first failing rule as ``reason``."""
     canon = canonical_phone(F.col("phone_number"))
     amount = whole_price(F.col("amount"))
     items_ok = F.try_parse_json(F.col("items")).isNotNull()
@@ -66,23 +65,40 @@ def validate_checkouts(checkouts: DataFrame) -> DataFrame:
     return c.select("*", canon.alias("canonical_phone"), amount.alias("amount_value"), reason.alias("reason"))
 
 
+def validate_checkouts(checkouts: DataFrame) -> DataFrame:
+    """Distinct checkouts with ``canonical_phone``, ``amount_value`` and the first failing rule as ``reason``."""
+    return _with_reason(checkouts.distinct())
+
+
 def decide_checkouts(checkouts: DataFrame, orders: DataFrame) -> DataFrame:
-    """One decision per checkout: ``outcome`` accepted or rejected with ``reason``, plus parsed fields."""
-    v = validate_checkouts(checkouts)
-    firsts = (
-        v.filter(F.col("reason").isNull())
-        .groupBy("external_reference")
-        .agg(F.min(_key()).alias("__first"))
-        .join(orders.select(F.col("order_id").alias("external_reference")), "external_reference", "left_anti")
-    )
-    decided = v.join(firsts, "external_reference", "left")
-    accepted = F.col("reason").isNull() & F.coalesce(_key() == F.col("__first"), F.lit(False))
+    """One decision per checkout: ``outcome`` accepted or rejected with ``reason``, plus parsed fields.
+
+    Rows with a reference are shuffled once, by reference: the narrow table of stored order ids is
+    joined first, and one window over the same partitioning drops identical copies (they sort next to
+    each other) and finds the first valid submission, so the full rows (baskets included) cross the
+    network once. Rows without a reference are always refused and take a separate,
+    small path.
+    """
+    cols = checkouts.columns
+    whole_row = F.struct(*[F.col(c) for c in cols])
+    by_ref = Window.partitionBy("external_reference")
+    ordered = by_ref.orderBy("ts", "seq", *cols)
+    stored = orders.select(F.col("order_id").alias("external_reference")).distinct().withColumn("__stored", F.lit(True))
+    refs = checkouts.filter(F.col("external_reference").isNotNull()).join(stored, "external_reference", "left")
+    refs = refs.withColumn("__copy", F.coalesce(F.lag(whole_row).over(ordered).eqNullSafe(whole_row), F.lit(False)))
+    refs = _with_reason(refs.filter(~F.col("__copy")).drop("__copy"))
+    first_valid = F.min(F.when(F.col("reason").isNull(), F.struct(F.col("ts"), F.col("seq")))).over(by_ref)
+    is_first = F.coalesce(F.struct(F.col("ts"), F.col("seq")) == first_valid, F.lit(False)) & F.col("reason").isNull()
+    accepted = is_first & ~F.coalesce(F.col("__stored"), F.lit(False))
     reason = F.when(accepted, F.lit(None).cast("string")).otherwise(F.coalesce(F.col("reason"), F.lit("duplicate_reference")))
-    return decided.select(
-        *v.columns[:-1],
-        F.when(accepted, "accepted").otherwise("rejected").alias("outcome"),
-        reason.alias("reason"),
+    decided = refs.select(
+        *cols, "canonical_phone", "amount_value",
+        F.when(accepted, "accepted").otherwise("rejected").alias("outcome"), reason.alias("reason"),
+    )
+    no_ref = _with_reason(checkouts.filter(F.col("external_reference").isNull()).distinct()).select(
+        *cols, "canonical_phone", "amount_value", F.lit("rejected").alias("outcome"), F.coalesce(F.col("reason"), F.lit("missing_field")).alias("reason")
     )
+    return decided.unionByName(no_ref)
 
 
 def checkout_outcomes(decisions: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def order_lookup(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Order ids requested by ``GET /api/orders/{id}`` with request counts and the order, or a miss."""
     seg = segment_after(without_query(F.col("path")), "/api/orders/")
     asked = (
-        requests.filter(F.col("method") == "GET").distinct()
+        requests.filter(F.col("method") == "GET").select("seq", "ts", "client", "path").distinct()
         .select(percent_decode(seg).alias("order_id"))
         .filter(F.col("order_id").isNotNull())
         .groupBy("order_id").agg(F.count(F.lit(1)).alias("request_count"))

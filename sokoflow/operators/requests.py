@@ -185,7 +185,9 @@ def client_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     per piece.
     """
     gap_us = gap_seconds * 1_000_000
-    rows = requests.distinct().select(
+    # Identical log lines agree on every column, so deduplicating the four columns used here is enough
+    # and keeps the shuffle narrow.
+    rows = requests.select("client", "ts", "seq", "path").distinct().select(
         "client", "ts", "seq", is_api(F.col("path")).alias("api"), route(F.col("path")).alias("route"),
         F.floor(F.unix_micros("ts") / (60 * _MINUTE_US)).alias("chunk"),
     )

@@ -65,11 +65,6 @@ def _with_reason(c: DataFrame) -> DataFrame:
     return c.select("*", canon.alias("canonical_phone"), amount.alias("amount_value"), reason.alias("reason"))
 
 
-def validate_checkouts(checkouts: DataFrame) -> DataFrame:
-    """Distinct checkouts with ``canonical_phone``, ``amount_value`` and the first failing rule as ``reason``."""
-    return _with_reason(checkouts.distinct())
-
-
 def decide_checkouts(checkouts: DataFrame, orders: DataFrame) -> DataFrame:
     """One decision per checkout: ``outcome`` accepted or rejected with ``reason``, plus parsed fields.
 

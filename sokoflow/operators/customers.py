@@ -13,8 +13,8 @@ from sokoflow.functions.paths import percent_decode, segment_after, without_quer
 from sokoflow.functions.phones import canonical_phone
 from sokoflow.functions.text import clean_address
 from sokoflow.operators.checkout import accepted_checkouts
+from sokoflow.plans.components import connected_components
 from sokoflow.sources.tables import read_table
-from sokoflow.plans.materialize import materialize
 
 
 def delivery_address_clean(orders: DataFrame) -> DataFrame:
@@ -35,31 +35,6 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of an undirected graph given as string (src, dst) edges.
-
-    Min-label propagation with pointer jumping: each round a node takes the smallest label among
-    itself and its neighbours, then the label of that label. Rounds stop when no label changes;
-    every round is written to the shared folder so lineage stays short. Returns (node, component).
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = materialize(both)
-    labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        step = labels.join(neighbour, "node").select("node", F.least("label", "nl").alias("label"))
-        jumped = materialize(step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ))
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def customer_clusters(orders: DataFrame) -> DataFrame:
     """Orders linked by equal canonical phone or equal non-empty cleaned address, transitively."""
     address, _ = clean_address(F.col("delivery_address"))

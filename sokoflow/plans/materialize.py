@@ -6,8 +6,9 @@ statistics that adaptive execution uses to plan the following joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.session import new_output_dir
 
 
@@ -15,3 +16,33 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(df.sparkSession, f"stages/{name}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Stages:
+    """The stage tables of one run, so that those no longer read can be deleted before the run ends.
+
+    Only folders this object wrote are ever deleted. A stage that a returned DataFrame still reads
+    has to stay: name it in ``keep`` when dropping the rest.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._root, self._paths = spark, new_output_dir(spark, f"stages/{job}"), {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{len(self._paths):04d}"
+        df.write.mode("errorifexists").parquet(path)
+        out = self._spark.read.parquet(path)
+        self._paths[id(out)] = (path, out)
+        return out
+
+    def drop(self, *stages: DataFrame) -> None:
+        for stage in stages:
+            path, _ = self._paths[id(stage)]
+            if path is not None:
+                fs, p = hadoop_fs(self._spark, path)
+                fs.delete(p, True)
+                self._paths[id(stage)] = (None, stage)
+
+    def drop_all(self, keep: tuple[DataFrame, ...] = ()) -> None:
+        kept = {id(k) for k in keep}
+        self.drop(*(stage for _, stage in list(self._paths.values()) if id(stage) not in kept))

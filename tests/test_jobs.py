@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from sokoflow.operators.catalogue import apply_commands
-from sokoflow.operators.customers import connected_components
+from sokoflow.plans.components import connected_components
 from sokoflow.operators.notifications import feed_serve, mark_read
 from sokoflow.operators.requests import client_heavy_hitters_approx, client_sessions, late_rows, request_quota
 from sokoflow.plans.numbering import number_rows

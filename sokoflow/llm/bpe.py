@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -226,10 +227,15 @@ def round_trip_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return _encoded(docs, tokenizer_json, "n_tokens long, ids_sha256 string, decoded_sha256 string", digest)
 
 
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def read_tokenizer(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
 
 
-def run_round_trip(spark: SparkSession, base_dir: str, tokenizer_file: str) -> DataFrame:
-    return round_trip_digests(read_documents(spark, base_dir), read_tokenizer(tokenizer_file))
+def run_round_trip(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    return round_trip_digests(read_documents(spark, base_dir), read_tokenizer(tokenizer_file or default_tokenizer()))

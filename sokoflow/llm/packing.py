@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sokoflow.llm.bpe import groups_by_size, pair_index_encoder, read_tokenizer
+from sokoflow.llm.bpe import default_tokenizer, groups_by_size, pair_index_encoder, read_tokenizer
 from sokoflow.llm.documents import read_documents, utf8
 from sokoflow.plans.materialize import materialize
 
@@ -181,5 +181,5 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> Data
     return numbered.mapInArrow(place, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
-def run_pack(spark: SparkSession, base_dir: str, tokenizer_file: str) -> DataFrame:
-    return pack(read_documents(spark, base_dir), read_tokenizer(tokenizer_file))
+def run_pack(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    return pack(read_documents(spark, base_dir), read_tokenizer(tokenizer_file or default_tokenizer()))

@@ -25,15 +25,22 @@ BOILERPLATE = (
 )
 
 
-def bad_line(line: Column) -> Column:
-    """Whether a line breaks a rule. Lines without a word break none."""
-    n_words = F.regexp_count(line, F.lit(r"[^ \t-\r]+"))
-    signs = F.regexp_count(line, F.lit(SYMBOLS))
-    shouts = F.regexp_count(line, F.lit("[!?]"))
-    menu_entry = (n_words < 4) & ~line.rlike(r"""[.!?:;,…"'”»)\]]\s*$""")
-    capitals = (n_words >= 5) & (F.upper(line) == line) & (F.lower(line) != line)
-    stutter = line.rlike(r"(?:^|\s)(\S++)(?:\s+\1){4}(?:\s|$)")
-    return (n_words > 0) & (stutter | (signs * 4 > n_words) | (shouts * 2 > n_words) | menu_entry | capitals | line.rlike(BOILERPLATE))
+def good_lines(lines: Column) -> Column:
+    """The lines of an array that break no rule. Lines without a word break none."""
+    measured = F.transform(lines, lambda x: F.struct(
+        x.alias("line"), F.regexp_count(x, F.lit(r"[^ \t-\r]+")).alias("words"),
+        F.regexp_count(x, F.lit(SYMBOLS)).alias("signs"), F.regexp_count(x, F.lit("[!?]")).alias("shouts"),
+    ))
+
+    def good(m: Column) -> Column:
+        line = m["line"]
+        menu_entry = (m["words"] < 4) & ~line.rlike(r"""[.!?:;,…"'”»)\]]\s*$""")
+        capitals = (m["words"] >= 5) & ~line.rlike("[a-z]") & (F.upper(line) == line) & (F.lower(line) != line)
+        stutter = line.rlike(r"(?:^|\s)(\S++)(?:\s+\1){4}(?:\s|$)")
+        noisy = (m["signs"] * 4 > m["words"]) | (m["shouts"] * 2 > m["words"])
+        return (m["words"] == 0) | ~(noisy | menu_entry | capitals | stutter | line.rlike(BOILERPLATE))
+
+    return F.transform(F.filter(measured, good), lambda m: m["line"])
 
 
 def _shifted(values: Column, by: int) -> tuple[Column, Column]:
@@ -71,7 +78,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     df = _with_repeated_words(df)
     df = df.withColumn("__full", F.filter("__lines", lambda x: x.rlike(r"[^ \t-\r]")))
     df = df.withColumn("__distinct", F.array_distinct("__full"))
-    df = df.withColumn("__good", F.filter("__distinct", lambda x: ~bad_line(x)))
+    df = df.withColumn("__good", good_lines(F.col("__distinct")))
     size = lambda lines: F.length(F.array_join(lines, ""))
     n_words = F.size("__words").cast("long")
     df = df.select(

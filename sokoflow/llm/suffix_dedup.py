@@ -437,17 +437,17 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Where a cut splits a character, its remaining bytes go too. Null texts stay null; no row is dropped.
     """
-    at = docs.columns.index("text")
+    names, at = docs.columns, docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
                 _without(t, covered_bytes(spans, length)).decode("utf-8", "ignore") if valid else None
-                for t, valid, spans in zip(utf8(batch, "text"), batch.column(at).is_valid().to_pylist(), batch.column(len(docs.columns)).to_pylist())
+                for t, valid, spans in zip(utf8(batch, "text"), batch.column(at).is_valid().to_pylist(), batch.column(len(names)).to_pylist())
             ]
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, batch.schema.field(at).type)
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return _with_spans(docs, length).mapInArrow(run, docs.schema)
 

@@ -136,42 +136,50 @@ class TextEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary, encode_pieces: Callable[[list[bytes]], list[np.ndarray]]):
-        self._encode_pieces, self._known = encode_pieces, {}
+        self._encode_pieces = encode_pieces
         self._special = {t: np.array([i], "<u4").tobytes() for t, i in vocabulary.special.items()}
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
+        self._after_space: dict[str, bytes] = {}  # units by what follows their space
+        self._other: dict[str, bytes] = {}
 
-    def _learn(self, units: set[str]) -> None:
-        cut = {u: [p.encode() for p in PIECES.findall(u)] for u in units}
-        pieces = sorted({p for ps in cut.values() for p in ps})
+    def _encode_units(self, units: list[str]) -> Iterator[bytes]:
+        cut = [[p.encode() for p in PIECES.findall(u)] for u in units]
+        pieces = sorted({p for ps in cut for p in ps})
         ids = dict(zip(pieces, (x.tobytes() for x in self._encode_pieces(pieces))))
-        self._known.update((u, b"".join([ids[p] for p in ps])) for u, ps in cut.items())
+        return (b"".join([ids[p] for p in ps]) for ps in cut)
 
-    def _units(self, text: str) -> list[str]:
+    def _loose_units(self, text: str) -> list[str]:
+        """The units, spaces included, of a text with special tokens or with white space after a space."""
         if self._cut and any(t in text for t in self._special):
-            return [u for part in self._cut.split(text) if part for u in ([part] if part in self._special else self._plain_units(part))]
-        return self._plain_units(text)
-
-    @staticmethod
-    def _plain_units(text: str) -> list[str]:
-        if _LOOSE_SPACE.search(text):
-            cuts = [0, *(m.start() for m in _UNIT.finditer(text) if m.start()), len(text)]
-            return [text[a:b] for a, b in zip(cuts, cuts[1:])]
-        first, *rest = text.split(" ")
-        return [first, *[" " + u for u in rest]] if first else [" " + u for u in rest]
+            return [u for part in self._cut.split(text) if part for u in ([part] if part in self._special else self._loose_units(part))]
+        cuts = [0, *(m.start() for m in _UNIT.finditer(text) if m.start()), len(text)]
+        return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self._known) > CACHED_UNITS:
-            self._known = {}
-        self._known |= self._special
-        new: set[str] = set()
-        for text in texts:
-            new.update(self._units(text))
-        self._learn(new - self._known.keys())
-        del new
-        known = self._known.__getitem__
-        for text in texts:
-            yield b"".join(map(known, self._units(text))) if text else b""
+        if len(self._after_space) + len(self._other) > CACHED_UNITS:
+            self._after_space, self._other = {}, {}
+        self._other |= self._special
+        loose = [bool(_LOOSE_SPACE.search(t)) or any(s in t for s in self._special) for t in texts]
+        after_space: set[str] = set()
+        other: set[str] = set()
+        for text, is_loose in zip(texts, loose):
+            if is_loose:
+                other.update(self._loose_units(text))
+            else:
+                first, _, rest = text.partition(" ")
+                other.add(first)
+                after_space.update(rest.split(" "))
+        new = list(after_space - self._after_space.keys())
+        self._after_space.update(zip(new, self._encode_units([" " + u for u in new])))
+        new = list(other - self._other.keys())
+        self._other.update(zip(new, self._encode_units(new)))
+        for text, is_loose in zip(texts, loose):
+            if is_loose:
+                yield b"".join(map(self._other.__getitem__, self._loose_units(text)))
+            else:
+                first, space, rest = text.partition(" ")
+                yield self._other[first] + b"".join(map(self._after_space.__getitem__, rest.split(" "))) if space else self._other[first]
 
 
 @lru_cache(maxsize=1)

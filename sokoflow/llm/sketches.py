@@ -68,33 +68,27 @@ def as_text(sketch: Column) -> Column:
     return F.base64(F.unhex(F.array_join(F.transform(sketch, lambda v: F.lpad(F.hex(v), 8, "0")), "")))
 
 
-def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
+def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next_text``: the text of the next document in descending doc_id; the first one's after the last.
 
-    Documents are put in order inside buckets of neighbouring ids, so that no task sees them all. The
-    last one of a bucket gets the first text of the next bucket that has any. Equal ids are ordered by
-    a hash of their text, null ids come last. Also gives the window that the buckets are sorted by.
+    Documents are put in order inside buckets of neighbouring ids, so that no task sees them all. Each
+    bucket also gets the first document of the next bucket as a guest, which the last of its own is followed
+    by. Equal ids are ordered by a hash of their text, null ids come last.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")).first()
     low, high = int(size.low or 0), int(size.high or 0)
-    width = max(1, -(-(high - low + 1) * BUCKET_DOCUMENTS // max(size.n, 1)))
-    bucket = F.coalesce(F.floor((F.col("doc_id") - low) / width).cast("long"), F.lit(-1))
-    docs = docs.withColumn("bucket", bucket).withColumn("tie", F.xxhash64("text"))
-    order = [F.desc_nulls_last("doc_id"), F.desc("tie")]
-    window = Window.partitionBy("bucket").orderBy(*order)
+    width = max(1, (high - low + 1) * BUCKET_DOCUMENTS // max(size.n, 1))
+    docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(low - 1))).withColumn("tie", F.xxhash64("text"))
+    docs = docs.withColumn("bucket", F.floor((F.col("place") - low) / width).cast("long"))
     # Only ids and hashes are compared to find each bucket's first document; its text is looked up after.
-    first = docs.groupBy("bucket").agg(F.max(F.struct(F.coalesce("doc_id", F.lit(low - 1)).alias("id"), "tie")).alias("head"))
-    follows = first.select("bucket", "head.*", F.lead("head").over(Window.orderBy(F.desc("bucket"))).alias("next"), F.first("head").over(Window.orderBy(F.desc("bucket"))).alias("top"))
-    follows = follows.select("bucket", F.coalesce("next", "top").alias("next"))
-    heads = docs.select(F.coalesce("doc_id", F.lit(low - 1)).alias("id"), "tie", F.col("text").alias("head_text")).join(
-        F.broadcast(follows.select("bucket", "next.*")) if size.n < 100_000 * BUCKET_DOCUMENTS else follows.select("bucket", "next.*"), ["id", "tie"]
-    ).dropDuplicates(["bucket"]).select("bucket", "head_text")
-    ordered = docs.withColumn("next_text", F.lead("text").over(window))
-    # A null-safe flag keeps the join small: only the last row of each bucket lacks a next text.
-    last = F.when(F.col("next_text").isNull(), F.col("bucket"))
-    joined = ordered.withColumn("__last", last).join(heads.withColumnRenamed("bucket", "__last"), "__last", "left")
-    return joined.withColumn("next_text", F.coalesce("next_text", "head_text")).drop("__last", "head_text"), window
+    first = docs.groupBy("bucket").agg(F.max(F.struct("place", "tie")).alias("head"))
+    downwards = Window.orderBy(F.desc("bucket"))
+    heads = first.select("bucket", F.coalesce(F.lead("head").over(downwards), F.first("head").over(downwards)).alias("next"))
+    guests = docs.drop("bucket").join(heads.select("bucket", "next.*"), ["place", "tie"]).dropDuplicates(["bucket"]).withColumn("guest", F.lit(True))
+    within = Window.partitionBy("bucket").orderBy("guest", F.desc("place"), F.desc("tie"))
+    rows = docs.withColumn("guest", F.lit(False)).unionByName(guests)
+    return rows.withColumn("next_text", F.lead("text").over(within)).filter(~F.col("guest")).select("doc_id", "text", "next_text")
 
 
 def fingerprints_of_edits(docs: DataFrame) -> DataFrame:
@@ -104,7 +98,7 @@ def fingerprints_of_edits(docs: DataFrame) -> DataFrame:
     Rows (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next), one
     for each row of ``docs``; null texts count as empty.
     """
-    df, _ = with_next_text(docs)
+    df = with_next_text(docs)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     df = df.select("doc_id", "text", "next_text", edited.alias("edited"))

@@ -1,6 +1,6 @@
 """Type-strict reading of JSON text through Spark's VARIANT type.
 
-Bodies arrive as raw text from remote services. ``try_parse_json`` turns bad text into null, and
+Bodies arrive as raw text from remote services. ``parse`` turns bad text into null, and
 ``schema_of_variant`` exposes the JSON type of a member, so checks such as "the number 0, not the
 string 0" stay exact.
 """
@@ -11,9 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "end of text"
+
+
 def parse(text: Column) -> Column:
-    """VARIANT of the text, or null when it is not JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value, so the text is read as the first of two array elements: the
+    second is only found in its place when nothing but white space follows the value.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    complete = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def member(v: Column, name: str) -> Column:
@@ -88,4 +97,4 @@ def as_json_text(v: Column) -> Column:
 
 def minify(text: Column) -> Column:
     """Remove insignificant white space outside string literals; keys keep their order, numbers their spelling."""
-    return F.regexp_replace(text, r'("(?:[^"\\]|\\.)*")|[ \t\n\r]+', "$1")
+    return F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]+', "$1")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokoflow.plans.numbering import max_or_zero, number_rows
+from sokoflow.sources.tables import read_tables
 
 ACCOUNT_COLUMNS = ["id", "email", "password_hash", "created_at"]
 
@@ -37,3 +38,15 @@ def staff_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return staff.join(ids, "actor_id", "left").select(
         "seq", "ts", "client", "method", "path", "actor_id", "email", F.coalesce("known_account", F.lit(False)).alias("known_account")
     )
+
+
+def login_accounts(logins: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Login attempts with the account whose email is exactly the one typed, case included, if there is any."""
+    ids = accounts.select("email", F.col("id").alias("account_id"))
+    return logins.dropDuplicates(["seq"]).join(ids, "email", "left").select(
+        "seq", "ts", "client", "email", "account_id", F.col("account_id").isNotNull().alias("known_account")
+    )
+
+
+def run_login_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return login_accounts(*read_tables(spark, base_dir, "admin_logins", "admin_users"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sokoflow.functions.jsonx import parse as parse_json
 from sokoflow.functions.numbers import leading_price, leading_quantity, whole_price, whole_quantity
 from sokoflow.functions.paths import segment_after, without_query
 from sokoflow.functions.text import normalise_title
@@ -256,7 +257,7 @@ def product_lookup(requests: DataFrame, products: DataFrame) -> DataFrame:
 
 def basket_lines(orders: DataFrame, items_col: str = "items") -> DataFrame:
     """Basket lines of JSON baskets: array elements that are objects with integer id and quantity."""
-    v = F.try_parse_json(F.col(items_col))
+    v = parse_json(F.col(items_col))
     exploded = orders.withColumn("__v", v).filter(F.schema_of_variant("__v").startswith("ARRAY")).select(
         "*", F.posexplode(F.try_variant_get("__v", "$", "array<variant>")).alias("line_no", "__line")
     )

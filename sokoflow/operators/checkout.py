@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sokoflow.functions.jsonx import json_type, minify
+from sokoflow.functions.jsonx import parse as parse_json
 from sokoflow.functions.numbers import whole_price
 from sokoflow.functions.phones import canonical_phone
 from sokoflow.functions.templates import fill
@@ -43,7 +44,7 @@ def _with_reason(c: DataFrame) -> DataFrame:
     """Checkout rows with ``canonical_phone``, ``amount_value`` and the first failing rule as ``reason``."""
     canon = canonical_phone(F.col("phone_number"))
     amount = whole_price(F.col("amount"))
-    items_ok = F.try_parse_json(F.col("items")).isNotNull()
+    items_ok = parse_json(F.col("items")).isNotNull()
     missing = (
         F.col("external_reference").isNull()
         | F.col("customer_name").isNull()
@@ -173,7 +174,7 @@ def payment_request_documents(requests: DataFrame) -> DataFrame:
 
 def items_json(checkouts: DataFrame) -> DataFrame:
     """Per checkout: whether the basket is one JSON value, its top-level kind and its compact text."""
-    v = F.try_parse_json(F.col("items"))
+    v = parse_json(F.col("items"))
     valid = F.col("items").isNotNull() & v.isNotNull()
     return checkouts.select("seq", "items").distinct().select(
         "seq",
@@ -217,7 +218,7 @@ def _numeric(v: Column) -> Column:
 
 def basket_amount_mismatch(accepted: DataFrame) -> DataFrame:
     """Accepted checkouts whose charged amount differs from the sum of their basket lines."""
-    v = F.try_parse_json(F.col("items"))
+    v = parse_json(F.col("items"))
     lines = accepted.select("seq", v.alias("__v")).filter(F.schema_of_variant("__v").startswith("ARRAY")).select(
         "seq", F.explode(F.try_variant_get("__v", "$", "array<variant>")).alias("__line")
     )

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sokoflow.functions.jsonx import parse as parse_json
 from sokoflow.functions.numbers import whole_price
 from sokoflow.functions.phones import canonical_phone
 from sokoflow.sources.tables import read_table
@@ -19,7 +20,7 @@ from sokoflow.plans.materialize import materialize
 HOLDOUT_MODULUS = 5  # labelled products with id divisible by this are held out
 OUTCOME_HOLDOUT_DAYS = 15
 FORECAST_DAYS = 7
-FORECAST_HISTORY_DAYS = 28
+FORECAST_HALF_LIFE_DAYS = 14.0
 
 
 # ---------------------------------------------------------------- product categories
@@ -122,7 +123,7 @@ def outcome_features(accepted: DataFrame, orders: DataFrame) -> DataFrame:
     ).filter(F.col("customer").isNotNull() & F.col("ts").isNotNull())
     known = chk.filter(F.col("customer").isNotNull())
     prior = _prior_counts(known, hist, "prior_orders").join(_prior_counts(known, hist.filter("paid"), "prior_paid"), "order_id")
-    v = F.try_parse_json(F.col("items"))
+    v = parse_json(F.col("items"))
     typed = F.col("phone_number")
     f = chk.join(prior, "order_id", "left").select(
         "order_id", "ts",
@@ -207,24 +208,19 @@ def daily_series(accepted: DataFrame) -> DataFrame:
     return days.join(counts, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def daily_order_forecast(accepted: DataFrame, horizon: int = FORECAST_DAYS, history: int = FORECAST_HISTORY_DAYS) -> DataFrame:
-    """Forecast the last ``horizon`` days of the series from the days before them.
+def daily_order_forecast(accepted: DataFrame, horizon: int = FORECAST_DAYS, half_life: float = FORECAST_HALF_LIFE_DAYS) -> DataFrame:
+    """Forecast the last ``horizon`` days of the series from all the days before them.
 
-    The series has no clear weekly pattern, so the forecast is its level: the mean of the last
-    ``history`` training days, leaving out the series' first day, which a feed usually covers only in
-    part. The series is one row per day, so its windows are small.
+    The series has no clear weekly pattern, so the forecast is its level: the mean of the training days,
+    each day weighing half as much as one ``half_life`` days later. The series' first day, which a feed
+    usually covers only in part, counts only when it is the only one. The series is one row per day, so its windows are small.
     """
-    s = daily_series(accepted)
-    order = Window.orderBy(F.col("day").desc())
-    s = s.withColumn("back", F.row_number().over(order))
-    first_day = s.agg(F.min("day")).first()[0]
+    s = daily_series(accepted).withColumn("back", F.row_number().over(Window.orderBy(F.col("day").desc())))
     train = s.filter(F.col("back") > horizon)
-    level_rows = train.filter((F.col("back") <= horizon + history) & (F.col("day") != F.lit(first_day)))
-    level = level_rows.agg(F.avg("n")).first()[0]
-    if level is None:
-        level = train.agg(F.avg("n")).first()[0]
-    held = s.filter(F.col("back") <= horizon)
-    return held.select("day", F.lit(max(float(level or 0.0), 0.0)).alias("forecast"), F.col("n").alias("actual"))
+    oldest = F.max("back").over(Window.partitionBy())
+    weight = F.when((F.col("oldest") == F.col("back")) & (F.col("back") > horizon + 1), 0.0).otherwise(F.pow(F.lit(0.5), F.col("back") / half_life))
+    level = train.withColumn("oldest", oldest).withColumn("w", weight).agg(F.sum(F.col("w") * F.col("n")) / F.sum("w")).first()[0]
+    return s.filter(F.col("back") <= horizon).select("day", F.lit(float(level or 0.0)).alias("forecast"), F.col("n").alias("actual"))
 
 
 def forecast_error(accepted: DataFrame, forecast: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:

@@ -8,9 +8,7 @@ sketches, Misra-Gries counters) where an estimate is asked for.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ QUOTA_WINDOW_MINUTES = 15
 SESSION_GAP_SECONDS = 30 * 60
 PERCENTILE_POINTS = 101  # cut points of the per-signal quantile sketch in abuse scoring
 HEAVY_HITTER_SHARE = 0.01
-HEAVY_HITTER_ERROR = 0.005
 _MINUTE_US = 60 * 1_000_000
 
 
@@ -109,16 +106,10 @@ def route_traffic_daily(requests: DataFrame) -> DataFrame:
     )
 
 
-def distinct_clients_approx(requests: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct clients per (day, route) by HyperLogLog; groups estimated under ``exact_below`` are counted exactly."""
-    log = clean_log(requests).select("day", "route", "client")
-    est = log.groupBy("day", "route").agg(
-        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("client", rsd).alias("estimate")
-    )
-    small = est.filter(F.col("estimate") < exact_below).select("day", "route")
-    exact = log.join(small, ["day", "route"]).groupBy("day", "route").agg(F.count_distinct("client").alias("exact"))
-    return est.join(exact, ["day", "route"], "left").select(
-        "day", "route", "requests", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_clients")
+def distinct_clients_approx(requests: DataFrame) -> DataFrame:
+    """Distinct clients per (day, route) by a theta sketch, which is exact for up to 4,096 clients."""
+    return clean_log(requests).groupBy("day", "route").agg(
+        F.count(F.lit(1)).alias("requests"), F.theta_sketch_estimate(F.theta_sketch_agg("client")).alias("distinct_clients")
     )
 
 
@@ -131,49 +122,15 @@ def request_duration_quantiles_approx(requests: DataFrame, accuracy: int = 10000
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries counters per day: at most ``capacity`` clients kept per day, each
-    undercounted by at most (partition rows of that day) / (capacity + 1)."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        cuts: dict = {}
-        for b in batches:
-            for day, grp in b.groupby("day"):
-                cur = counters.setdefault(day, {})
-                for client, n in grp["client"].value_counts().items():
-                    cur[client] = cur.get(client, 0) + int(n)
-                if len(cur) > capacity:
-                    cut = sorted(cur.values(), reverse=True)[capacity]
-                    counters[day] = {k: v - cut for k, v in cur.items() if v > cut}
-                    cuts[day] = cuts.get(day, 0) + cut
-        rows = [(d, c, n) for d, cur in counters.items() for c, n in cur.items()]
-        # A row without a client carries the largest undercount any counter of that day can have.
-        rows += [(d, None, n) for d, n in cuts.items()]
-        yield pd.DataFrame(rows, columns=["day", "client", "count"])
-
-    return summarise
-
-
-def client_heavy_hitters_approx(requests: DataFrame, share: float = HEAVY_HITTER_SHARE, error: float = HEAVY_HITTER_ERROR) -> DataFrame:
-    """Each day's clients with at least ``share`` of its API requests, from bounded per-partition counters.
-
-    Summaries merge by adding counters, so a client's undercount is at most the day's summed cuts,
-    which stay below ``error`` of the day's requests. A client is reported when its estimate plus
-    that bound reaches ``share``: every true heavy hitter passes, and no client under
-    ``share - error`` can.
+def client_heavy_hitters_approx(requests: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Each day's clients with at least ``share`` of its API requests.
+
+    Counts are partial sums in every task that can spill, so memory stays bounded and no count is estimated.
     """
-    capacity = int(1 / error) + 1
-    c = counted_requests(requests).select(F.to_date("ts").alias("day"), "client")
-    summaries = c.mapInPandas(_misra_gries(capacity), "day date, client string, count bigint")
-    merged = summaries.filter(F.col("client").isNotNull()).groupBy("day", "client").agg(F.sum("count").alias("estimated_requests"))
-    bound = summaries.filter(F.col("client").isNull()).groupBy("day").agg(F.sum("count").alias("undercount"))
-    totals = c.groupBy("day").agg(F.count(F.lit(1)).alias("day_requests"))
-    return (
-        merged.join(totals, "day")
-        .join(bound, "day", "left")
-        .filter(F.col("estimated_requests") + F.coalesce(F.col("undercount"), F.lit(0)) >= share * F.col("day_requests"))
-        .select("day", "client", F.col("estimated_requests").cast("bigint"), "day_requests")
+    counts = counted_requests(requests).groupBy(F.to_date("ts").alias("day"), "client").agg(F.count(F.lit(1)).alias("estimated_requests"))
+    totals = counts.groupBy("day").agg(F.sum("estimated_requests").alias("day_requests"))
+    return counts.join(totals, "day").filter(F.col("estimated_requests") >= share * F.col("day_requests")).select(
+        "day", "client", "estimated_requests", "day_requests"
     )
 
 

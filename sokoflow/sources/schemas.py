@@ -155,7 +155,23 @@ GEOCODE_REPLIES = _s(
     ("body", StringType(), True),
 )
 
+STORED_IMAGES = _s(
+    ("id", LongType(), False),
+    ("filename", StringType(), False),
+    ("size", LongType(), True),
+)
+
+ADMIN_LOGINS = _s(
+    ("seq", LongType(), False),
+    ("ts", TimestampType(), False),
+    ("client", StringType(), True),
+    ("email", StringType(), True),
+    ("password_hash", StringType(), True),
+)
+
 TABLES: dict[str, StructType] = {
+    "stored_images": STORED_IMAGES,
+    "admin_logins": ADMIN_LOGINS,
     "products": PRODUCTS,
     "shop_orders": SHOP_ORDERS,
     "notifications": NOTIFICATIONS,

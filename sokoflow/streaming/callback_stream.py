@@ -1,8 +1,7 @@
 """Webhook deliveries classified as they arrive, with each order's latest callback outcome kept current.
 
-A delivery logged twice keeps its ``seq``; ``dropDuplicatesWithinWatermark`` drops the repeat while
-holding only a watermark's worth of seqs. The watermark lag must cover the feed's largest lateness so
-that no row is dropped as late. The per-reference summary is a streaming aggregation in update mode,
+A delivery logged twice keeps its ``seq``, and the repeat is dropped however late either arrives. For that
+the state holds every seq, a few bytes each; a watermark would bound it but lose late deliveries. The per-reference summary is a streaming aggregation in update mode,
 checkpointed; each batch writes only the references it changed, and readers take each reference's
 latest row.
 """
@@ -32,9 +31,9 @@ def summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str, watermark: str = "2 days", max_files_per_trigger: int | None = None):
+def start(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None):
     stream = file_stream(spark, source_dir, "payment_callbacks", max_files_per_trigger)
-    deduped = stream.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["seq"])
+    deduped = stream.dropDuplicates(["seq"])
     agg = summary(callback_columns(deduped))
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -1,95 +1,46 @@
 """Live unread count per phone from a stream of new messages and inbox fetches.
 
-State per phone (``applyInPandasWithState``): the last fetch time, the count of unread messages
-without a time, and the times of unread messages newer than the last fetch. A fetch drops every time
-at or before it, whatever order the rows arrive in. To bound the state of phones that never fetch,
-times older than the phone's newest seen time minus ``fold_after`` are folded into a counter with
-their maximum; a later fetch at or after that maximum clears the counter.
+The only state is the last fetch of each phone that ever fetches, kept by a built-in aggregate; phones
+that never fetch have none. New unread messages are appended to a log. A count joins the two when it is
+read, so it is right for any batching and any order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sokoflow.operators.notifications import inbox_read_rows
-from sokoflow.streaming.common import file_stream, latest_per_key, read_batches, run_available, write_batch
-
-OUTPUT_SCHEMA = "customer_phone string, unread bigint"
-STATE_SCHEMA = "last_fetch long, undated long, folded long, folded_max long, newest long, has_message boolean, recent array<long>"
-
-
-def _update(fold_after_us: int):
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            last_fetch, undated, folded, folded_max, newest, has_message, recent = state.get
-            recent = list(recent or [])
-        else:
-            last_fetch, undated, folded, folded_max, newest, has_message, recent = None, 0, 0, None, None, False, []
-        for pdf in pdfs:
-            msgs = pdf[pdf["kind"] == "message"]
-            if len(msgs):
-                has_message = True
-            unread = msgs[msgs["unread"].eq(True)]
-            undated += int(unread["t"].isna().sum())
-            recent.extend(int(t) for t in unread["t"].dropna())
-            fetches = pdf[pdf["kind"] == "fetch"]["t"].dropna()
-            if len(fetches):
-                last_fetch = max(int(fetches.max()), last_fetch) if last_fetch is not None else int(fetches.max())
-            seen = pdf["t"].dropna()
-            if len(seen):
-                newest = max(int(seen.max()), newest) if newest is not None else int(seen.max())
-        if last_fetch is not None:
-            recent = [t for t in recent if t > last_fetch]
-            if folded_max is not None and folded_max <= last_fetch:
-                folded, folded_max = 0, None
-        if newest is not None:
-            horizon = newest - fold_after_us
-            old = [t for t in recent if t < horizon]
-            if old:
-                folded += len(old)
-                folded_max = max(old + ([folded_max] if folded_max is not None else []))
-                recent = [t for t in recent if t >= horizon]
-        state.update((last_fetch, undated, folded, folded_max, newest, has_message, recent))
-        if has_message:
-            yield pd.DataFrame({"customer_phone": [key[0]], "unread": [undated + folded + len(recent)]})
-
-    return update
-
-
-def events(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Messages and fetches as one event stream of (customer_phone, kind, t micros, unread flag).
-
-    Fetch rows are not deduplicated: a repeated fetch does not change any count."""
-    m = messages.select(
-        "customer_phone", F.lit("message").alias("kind"), F.unix_micros("created_at").alias("t"),
-        (F.col("read") == F.lit(False)).alias("unread"),
-    )
-    f = inbox_read_rows(requests).filter(F.col("kind") == "fetch").select(
-        "customer_phone", F.lit("fetch").alias("kind"), F.unix_micros("ts").alias("t"), F.lit(None).cast("boolean").alias("unread")
-    )
-    return m.unionByName(f)
+from sokoflow.streaming.common import file_stream, read_batches, run_available, write_batch
 
+MESSAGE_SCHEMA = "customer_phone string, created_at timestamp, unread boolean"
+FETCH_SCHEMA = "customer_phone string, last_fetch timestamp"
 
-def start(spark: SparkSession, messages_dir: str, requests_dir: str, state_root: str, checkpoint: str, fold_after_hours: float = 24 * 90, max_files_per_trigger: int | None = None):
-    msgs = file_stream(spark, messages_dir, "notifications", max_files_per_trigger)
-    reqs = file_stream(spark, requests_dir, "api_requests", max_files_per_trigger)
-    counted = events(msgs, reqs).groupBy("customer_phone").applyInPandasWithState(
-        _update(int(fold_after_hours * 3600 * 1_000_000)), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+def start(spark: SparkSession, messages_dir: str, requests_dir: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Take in all messages and fetches that have arrived; a restart goes on from the checkpoint."""
+    messages = file_stream(spark, messages_dir, "notifications", max_files_per_trigger).select(
+        "customer_phone", "created_at", (F.col("read") == F.lit(False)).alias("unread")
     )
+    fetches = inbox_read_rows(file_stream(spark, requests_dir, "api_requests", max_files_per_trigger)).filter(F.col("kind") == "fetch")
+    last = fetches.groupBy("customer_phone").agg(F.max("ts").alias("last_fetch"))
+
+    def append_messages(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, state_root, "messages", batch_id)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state_root, "unread_counts", batch_id)
+    def append_fetches(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, state_root, "last_fetches", batch_id)
 
-    return run_available(counted.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    run_available(messages.writeStream.foreachBatch(append_messages), f"{checkpoint}/messages")
+    return run_available(last.writeStream.outputMode("update").foreachBatch(append_fetches), f"{checkpoint}/fetches")
 
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, state_root, "unread_counts", OUTPUT_SCHEMA), ["customer_phone"])
+    """Per phone with a message: its unread messages without a time or after its last fetch."""
+    messages = read_batches(spark, state_root, "messages", MESSAGE_SCHEMA)
+    last = read_batches(spark, state_root, "last_fetches", FETCH_SCHEMA).groupBy("customer_phone").agg(F.max("last_fetch").alias("last_fetch"))
+    unseen = F.col("created_at").isNull() | F.col("last_fetch").isNull() | (F.col("created_at") > F.col("last_fetch"))
+    return messages.join(last, "customer_phone", "left").groupBy("customer_phone").agg(F.count_if(F.col("unread") & unseen).alias("unread"))
 
 
 def _final_sql() -> str:

@@ -143,8 +143,9 @@ class TextEncoder:
         self._other: dict[str, bytes] = {}
 
     def _encode_units(self, units: list[str]) -> Iterator[bytes]:
-        cut = [[p.encode() for p in PIECES.findall(u)] for u in units]
-        pieces = sorted({p for ps in cut for p in ps})
+        # Letters only, after a space or not, are one piece.
+        cut = [[u.encode()] if u[1:].isalpha() and (u[0] == " " or u[0].isalpha()) else [p.encode() for p in PIECES.findall(u)] for u in units]
+        pieces = list({p for ps in cut for p in ps})
         ids = dict(zip(pieces, (x.tobytes() for x in self._encode_pieces(pieces))))
         return (b"".join([ids[p] for p in ps]) for ps in cut)
 
@@ -188,7 +189,7 @@ def pair_index_encoder(tokenizer_json: str) -> tuple[Vocabulary, TextEncoder]:
     return vocabulary, TextEncoder(vocabulary, PairIndex(vocabulary).encode)
 
 
-def groups_by_size(texts: Iterator[bytes], most: int = 1 << 23) -> Iterator[list[str]]:
+def groups_by_size(texts: Iterator[bytes], most: int = 1 << 24) -> Iterator[list[str]]:
     """Consecutive texts, together about ``most`` bytes, so that a batch of long texts takes no more memory."""
     group, size = [], 0
     for text in texts:

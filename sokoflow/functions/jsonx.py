@@ -20,9 +20,10 @@ def parse(text: Column) -> Column:
     The parser stops after the first value, so the text is read as the first of two array elements: the
     second is only found in its place when nothing but white space follows the value.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    complete = F.try_variant_get(pair, "$[1]", "string") == _END
-    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
+    # Through an array, so that the text is parsed once and callers' expressions stay small.
+    whole = F.filter(pair, lambda v: F.try_variant_get(v, "$[1]", "string") == _END)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
 def member(v: Column, name: str) -> Column:

@@ -107,7 +107,8 @@ def train(docs: DataFrame) -> LanguageModel:
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.join(sizes, "lang").filter(draw < F.lit(SAMPLE_PER_LANGUAGE) / F.col("n")).select("lang", "text").distinct()
+    # One row for each language, so it can go to every task; the texts then stay where they are until the sample is drawn.
+    sample = known.join(F.broadcast(sizes), "lang").filter(draw < F.lit(SAMPLE_PER_LANGUAGE) / F.col("n")).select("lang", "text").distinct()
 
     def centroids(key: tuple, rows: pa.Table) -> pa.Table:
         texts = [x for b in rows.to_batches() for x in utf8(b, "text")]

@@ -1,8 +1,9 @@
 """The nightly batch: ingest every feed, replay orders, append and mark notifications, publish snapshots.
 
 Every output is written as a new version folder under ``publish_root``; nothing that is read is
-overwritten. The run summary is written last and lists the version of each output, so a run that
-fails part-way leaves the previous summary, and with it the previous snapshots, current.
+overwritten. The run summary is written last and lists the version of each output. It is the only
+mark of a finished run: a run that fails part-way leaves the previous summary, and with it the
+previous tables, current. The next night starts from the tables of the last summary.
 """
 
 from __future__ import annotations
@@ -15,28 +16,41 @@ from sokoflow.operators.checkout import checkout_outcomes, payment_request_docum
 from sokoflow.operators.notifications import append_messages, inbox_reads, mark_read
 from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, messages, next_orders_snapshot
 from sokoflow.plans.snapshots import current_version_path, write_snapshot
-from sokoflow.session import new_output_dir
+from sokoflow.plans.materialize import materialize, temporary_stages
+from sokoflow.session import configure, new_output_dir
+from sokoflow.sources.schemas import TABLES
 from sokoflow.sources.tables import read_table
-from sokoflow.plans.materialize import materialize
+
+CONTINUED_TABLES = ("products", "shop_orders", "notifications")  # each night starts from those of the night before
 
 DEFAULT_CALLBACK_URL = "https://shop.example/api/payments/callback"
 
 
-def run_daily_batch(spark: SparkSession, base_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL) -> DataFrame:
-    """Run the whole nightly batch over the tables in ``base_dir``; return (output, rows) per output."""
-    products = read_table(spark, base_dir, "products")
-    changes = read_table(spark, base_dir, "product_changes")
-    next_products, product_outcomes = apply_commands(products, changes)
+def run_daily_batch(
+    spark: SparkSession, base_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL, stored: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Run the whole nightly batch over the feeds in ``base_dir``; return (output, rows) per output.
+
+    ``stored`` holds the tables the feeds change (see ``published_tables``); without it they are read
+    from ``base_dir``. A rerun with the same feeds and stored tables writes the same outputs.
+    """
+    stored = stored or {name: read_table(spark, base_dir, name) for name in CONTINUED_TABLES}
+    with temporary_stages(spark):
+        return _run(spark, base_dir, publish_root, callback_url, stored)
+
+
+def _run(spark: SparkSession, base_dir: str, publish_root: str, callback_url: str, stored: dict[str, DataFrame]) -> DataFrame:
+    next_products, product_outcomes = apply_commands(stored["products"], read_table(spark, base_dir, "product_changes"))
     product_outcomes = materialize(product_outcomes)
 
-    feeds = ShopFeeds.read(spark, base_dir)
+    feeds = ShopFeeds.read(spark, base_dir, stored["shop_orders"])
     r = build_replay(feeds)
     r.events = materialize(r.events)
     final = materialize(final_orders(r))
     accepted = r.decisions.filter(F.col("outcome") == "accepted")
 
     reads = inbox_reads(read_table(spark, base_dir, "api_requests"))
-    appended, _ = append_messages(read_table(spark, base_dir, "notifications"), messages(r))
+    appended, _ = append_messages(stored["notifications"], messages(r))
     next_notifications = mark_read(appended, reads)
 
     outputs = {
@@ -62,5 +76,19 @@ def current_outputs(spark: SparkSession, publish_root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def published_tables(spark: SparkSession, publish_root: str) -> dict[str, DataFrame] | None:
+    """The stored tables as the last complete run left them, for the next night (None before the first)."""
+    outputs = current_outputs(spark, publish_root)
+    if outputs is None:
+        return None
+    paths = {r.output: r.path for r in outputs.collect()}  # one row per output
+    return {name: configure(spark).read.schema(TABLES[name]).parquet(paths[name]) for name in CONTINUED_TABLES}
+
+
+def run_next_night(spark: SparkSession, feeds_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL) -> DataFrame:
+    """Apply a night's new feeds to the last published tables (the first night: to those in ``feeds_dir``)."""
+    return run_daily_batch(spark, feeds_dir, publish_root, callback_url, published_tables(spark, publish_root))
+
+
 def run_daily_batch_run(spark: SparkSession, base_dir: str, publish_root: str | None = None) -> DataFrame:
     return run_daily_batch(spark, base_dir, publish_root or new_output_dir(spark, "daily_batch"))

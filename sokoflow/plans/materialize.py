@@ -6,18 +6,44 @@ statistics that adaptive execution uses to plan the following joins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.session import new_output_dir
 
 
+_written: ContextVar[list[str] | None] = ContextVar("stage_tables_to_delete", default=None)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(df.sparkSession, f"stages/{name}")
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete the stage tables that ``materialize`` writes inside this block when the block ends, also by an error.
+
+    For runs that write all their results: a DataFrame that still reads a stage fails after the block.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in written:
+            fs, p = hadoop_fs(spark, path)
+            fs.delete(p, True)
+
+
 class Stages:
     """The stage tables of one run, so that those no longer read can be deleted before the run ends.
 

@@ -6,9 +6,9 @@ the orders it touched from those logs (see ``plans.replay``): a late event re-de
 instead of being dropped. The touched set is closed over shared payment references, because a poll
 resolves to the lowest-id order carrying its reference. Logs are partitioned by a hash bucket of the
 order they name (polls by reference), and stored orders and references are indexed the same way, so a
-batch reads only the buckets of the keys it touches, not the whole history. Order states and the current messages are
-written per batch for the touched orders; messages whose (source, seq) was never emitted before are
-appended to the emitted log, so each one is emitted once.
+batch reads only the buckets of the keys it touches, not the whole history. Order states and messages
+are written per batch for the touched orders. The messages to show are those of each order's latest
+batch: each appears once, and a late event withdraws or changes the ones it disproves.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sokoflow.functions import jsonx as J
 from sokoflow.operators.payments import classify_replies
 from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, messages, replay_result
-from sokoflow.plans.materialize import materialize
+from sokoflow.plans.materialize import materialize, temporary_stages
 from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.sources.schemas import TABLES
 from sokoflow.streaming.common import batch_path, file_stream, latest_per_key, read_batches, run_available, write_batch
@@ -161,6 +161,10 @@ def touched_orders(batch: DataFrame, store: _Store) -> tuple[DataFrame, DataFram
 
 def process_batch(root: str, buckets: int):
     def process(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            replay_touched(batch, batch_id)
+
+    def replay_touched(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         for feed, table in FEEDS.items():
@@ -188,23 +192,12 @@ def process_batch(root: str, buckets: int):
         )
         r = build_replay(feeds)
         write_batch(replay_result(final_orders(r)).join(changed, "order_id", "left_semi"), root, "order_states", batch_id)
-        current = messages(r).join(changed, "order_id", "left_semi").persist()
-        write_batch(current, root, "messages", batch_id)
-        emitted_before = _emitted(spark, root, batch_id - 1)
-        fresh = current if emitted_before is None else current.join(emitted_before.select("source", "seq"), ["source", "seq"], "left_anti")
-        write_batch(fresh, root, "emitted_messages", batch_id)
-        current.unpersist()
+        write_batch(messages(r).join(changed, "order_id", "left_semi"), root, "messages", batch_id)
         batch.unpersist()
 
     return process
 
 
-def _emitted(spark: SparkSession, root: str, upto: int) -> DataFrame | None:
-    if upto < 0:
-        return None
-    return read_batches(spark, root, "emitted_messages", MESSAGE_SCHEMA, upto=upto)
-
-
 def start(
     spark: SparkSession, feed_dirs: dict[str, str], stored_orders: DataFrame, root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS,
@@ -234,7 +227,3 @@ def current_messages(spark: SparkSession, root: str) -> DataFrame:
     last_batch = read_batches(spark, root, "order_states", STATE_SCHEMA).groupBy("order_id").agg(F.max("batch").alias("batch"))
     all_msgs = read_batches(spark, root, "messages", MESSAGE_SCHEMA)
     return all_msgs.join(last_batch, ["order_id", "batch"]).drop("batch")
-
-
-def emitted_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, root, "emitted_messages", MESSAGE_SCHEMA).drop("batch")

@@ -75,7 +75,9 @@ class ShopFeeds:
     def read(cls, spark: SparkSession, base_dir: str, orders: DataFrame | None = None) -> "ShopFeeds":
         """The feeds in ``base_dir``, with the stored orders from there too unless ``orders`` gives them."""
         names = ["checkouts", "gateway_replies", "payment_polls", "payment_callbacks", "order_confirmations"]
-        return cls(orders or read_table(spark, base_dir, "shop_orders"), *[read_table(spark, base_dir, n) for n in names])
+        if orders is None:
+            orders = read_table(spark, base_dir, "shop_orders")
+        return cls(orders, *[read_table(spark, base_dir, n) for n in names])
 
 
 @dataclass

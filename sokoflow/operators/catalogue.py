@@ -92,10 +92,10 @@ def classify_commands(changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- single-kind jobs
 
 
-def accepted_inserts(products: DataFrame, commands: DataFrame) -> DataFrame:
-    """Accepted insert commands as new product rows (plus ``seq``), ids after the highest stored id."""
+def accepted_inserts(products: DataFrame, commands: DataFrame, last_id: int = 0) -> DataFrame:
+    """Accepted insert commands as new product rows (plus ``seq``), ids after the highest stored id and ``last_id``."""
     ok = commands.filter((F.col("op") == "insert") & F.col("reason").isNull())
-    base = max_or_zero(products, "id")
+    base = max(max_or_zero(products, "id"), last_id)
     numbered = number_rows(ok, [F.col("ts"), F.col("seq")], name="__rank", start=base + 1)
     return numbered.select(
         F.col("__rank").alias("id"),
@@ -164,10 +164,13 @@ def product_delete(products: DataFrame, changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the full command feed
 
 
-def apply_commands(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a command feed in (ts, seq) order; return (next catalogue, one outcome per command)."""
+def apply_commands(products: DataFrame, changes: DataFrame, last_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Apply a command feed in (ts, seq) order; return (next catalogue, one outcome per command).
+
+    ``last_id`` is the highest id given so far, in case the product that had it is deleted.
+    """
     cmds = classify_commands(changes)
-    inserted = accepted_inserts(products, cmds)
+    inserted = accepted_inserts(products, cmds, last_id)
 
     births = products.select("id", F.lit(True).alias("stored"), F.lit(None).cast("struct<ts:timestamp,seq:bigint>").alias("born")).unionByName(
         inserted.select("id", F.lit(False).alias("stored"), _key().alias("born"))

@@ -45,13 +45,19 @@ def is_synthetic(reference: Column) -> Column:
 # ---------------------------------------------------------------- callbacks
 
 
-def classify_callbacks(callbacks: DataFrame) -> DataFrame:
+PARSED_BODY = "__v"
+
+
+def classify_callbacks(callbacks: DataFrame, *more: Column) -> DataFrame:
     """One row per distinct callback seq with ``class`` invalid, success or failure."""
-    return callback_columns(callbacks.distinct())
+    return callback_columns(callbacks.distinct(), *more)
+
 
+def callback_columns(callbacks: DataFrame, *more: Column) -> DataFrame:
+    """Classify each callback row as it stands (no deduplication, so it also runs on streams).
 
-def callback_columns(callbacks: DataFrame) -> DataFrame:
-    """Classify each callback row as it stands (no deduplication, so it also runs on streams)."""
+    ``more`` are further columns to return; they can read the parsed body from column ``PARSED_BODY``.
+    """
     v = J.parse(F.col("body"))
     c = callbacks.withColumn("__v", v)
     valid = J.is_object(F.col("__v")) & J.truthy(F.col("__v"), "ExternalReference") & J.truthy(F.col("__v"), "Status")
@@ -65,6 +71,7 @@ def callback_columns(callbacks: DataFrame) -> DataFrame:
         J.string_member(F.col("__v"), "Status").alias("status"),
         J.as_json_text(J.member(F.col("__v"), "ResultCode")).alias("result_code_text"),
         J.string_member(F.col("__v"), "MpesaReceiptNumber").alias("receipt"),
+        *more,
     )
 
 

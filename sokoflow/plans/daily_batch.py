@@ -4,17 +4,26 @@ Every output is written as a new version folder under ``publish_root``; nothing
 overwritten. The run summary is written last and lists the version of each output. It is the only
 mark of a finished run: a run that fails part-way leaves the previous summary, and with it the
 previous tables, current. The next night starts from the tables of the last summary.
+
+Splitting the feeds over several nights does not change the final orders. Events that name an order
+not yet known wait, and are replayed on later nights at their own time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokoflow.operators.catalogue import apply_commands
 from sokoflow.operators.checkout import checkout_outcomes, payment_request_documents, payment_requests
 from sokoflow.operators.notifications import append_messages, inbox_reads, mark_read
-from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, messages, next_orders_snapshot
+from sokoflow.operators.payments import classify_callbacks
+from sokoflow.plans.replay import Replay, ShopFeeds, build_replay, final_orders, messages, next_orders_snapshot
+from sokoflow.plans.numbering import max_or_zero
 from sokoflow.plans.snapshots import current_version_path, write_snapshot
 from sokoflow.plans.materialize import materialize, temporary_stages
 from sokoflow.session import configure, new_output_dir
@@ -22,73 +31,152 @@ from sokoflow.sources.schemas import TABLES
 from sokoflow.sources.tables import read_table
 
 CONTINUED_TABLES = ("products", "shop_orders", "notifications")  # each night starts from those of the night before
+# Feeds whose events can name an order that is not known yet, with the kind of event the replay makes of them.
+WAITING_FEEDS = {"gateway_replies": "reply", "payment_polls": "poll", "payment_callbacks": "callback", "order_confirmations": "confirmation"}
+REPORTED_OUTPUTS = ("products", "shop_orders", "notifications", "product_rejects", "checkout_rejects", "payment_requests")
 
 DEFAULT_CALLBACK_URL = "https://shop.example/api/payments/callback"
+SUMMARY_SCHEMA = "output string, rows bigint, path string, last_product_id bigint, night string, continued string"
+DEFAULT_CUT = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
+ReadFeed = Callable[[str], DataFrame]
 
-def run_daily_batch(
-    spark: SparkSession, base_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL, stored: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    """Run the whole nightly batch over the feeds in ``base_dir``; return (output, rows) per output.
 
-    ``stored`` holds the tables the feeds change (see ``published_tables``); without it they are read
-    from ``base_dir``. A rerun with the same feeds and stored tables writes the same outputs.
+@dataclass
+class Opening:
+    """What a night starts from: stored tables, waiting events, the last product id given, and the summary they come from."""
+
+    tables: dict[str, DataFrame]
+    waiting: dict[str, DataFrame] = field(default_factory=dict)
+    last_product_id: int = 0
+    summary: str | None = None
+
+
+def run_daily_batch(spark: SparkSession, base_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL) -> DataFrame:
+    """Run the whole nightly batch over the tables and feeds in ``base_dir``; return (output, rows) per output.
+
+    A rerun over the same tables and feeds writes the same outputs.
     """
-    stored = stored or {name: read_table(spark, base_dir, name) for name in CONTINUED_TABLES}
+    return run_night(spark, lambda name: read_table(spark, base_dir, name), publish_root, None, callback_url)
+
+
+def run_night(
+    spark: SparkSession, read: ReadFeed, publish_root: str, opening: Opening | None, callback_url: str = DEFAULT_CALLBACK_URL, night: str | None = None
+) -> DataFrame:
+    """Apply the feeds that ``read`` gives by name to ``opening`` (None: to the stored tables it gives too)."""
     with temporary_stages(spark):
-        return _run(spark, base_dir, publish_root, callback_url, stored)
+        return _run(spark, read, publish_root, opening or Opening({name: read(name) for name in CONTINUED_TABLES}), callback_url, night)
 
 
-def _run(spark: SparkSession, base_dir: str, publish_root: str, callback_url: str, stored: dict[str, DataFrame]) -> DataFrame:
-    next_products, product_outcomes = apply_commands(stored["products"], read_table(spark, base_dir, "product_changes"))
+def _run(spark: SparkSession, read: ReadFeed, publish_root: str, opening: Opening, callback_url: str, night: str | None) -> DataFrame:
+    stored = opening.tables
+    next_products, product_outcomes = apply_commands(stored["products"], read("product_changes"), opening.last_product_id)
     product_outcomes = materialize(product_outcomes)
-
-    feeds = ShopFeeds.read(spark, base_dir, stored["shop_orders"])
-    r = build_replay(feeds)
+    last_product_id = max(opening.last_product_id, max_or_zero(stored["products"], "id"), max_or_zero(product_outcomes, "id"))
+
+    feeds = {name: read(name) for name in WAITING_FEEDS}
+    both = {name: feed.unionByName(opening.waiting[name]) if name in opening.waiting else feed for name, feed in feeds.items()}
+    shop = ShopFeeds(
+        stored["shop_orders"], read("checkouts"), both["gateway_replies"], feeds["payment_polls"], both["payment_callbacks"],
+        both["order_confirmations"], opening.waiting.get("payment_polls"),
+    )
+    r = build_replay(shop)
     r.events = materialize(r.events)
     final = materialize(final_orders(r))
     accepted = r.decisions.filter(F.col("outcome") == "accepted")
 
-    reads = inbox_reads(read_table(spark, base_dir, "api_requests"))
     appended, _ = append_messages(stored["notifications"], messages(r))
-    next_notifications = mark_read(appended, reads)
-
     outputs = {
         "products": next_products,
-        "shop_orders": next_orders_snapshot(final, feeds.orders, r.new_orders),
-        "notifications": next_notifications,
+        "shop_orders": next_orders_snapshot(final, shop.orders, r.new_orders),
+        "notifications": mark_read(appended, inbox_reads(read("api_requests"))),
         "product_rejects": product_outcomes.filter(F.col("outcome") == "rejected"),
         "checkout_rejects": checkout_outcomes(r.decisions.filter(F.col("outcome") == "rejected")),
         "payment_requests": payment_request_documents(payment_requests(accepted, callback_url)),
-    }
+    } | {_waiting_name(name): rows for name, rows in _still_waiting(both, r).items()}
     summary = []
     for name, df in outputs.items():
         path = write_snapshot(df, publish_root, name)
-        summary.append((name, spark.read.parquet(path).count(), path))
-    result = spark.createDataFrame(summary, "output string, rows bigint, path string")
+        summary.append((name, spark.read.parquet(path).count(), path, last_product_id, night, opening.summary))
+    result = spark.createDataFrame(summary, SUMMARY_SCHEMA)
     write_snapshot(result.coalesce(1), publish_root, "run_summary")
-    return result.select("output", "rows")
+    return result.filter(F.col("output").isin(*REPORTED_OUTPUTS)).select("output", "rows")
+
+
+def _waiting_name(feed: str) -> str:
+    return f"waiting_{feed}"
+
+
+def _still_waiting(feeds: dict[str, DataFrame], r: Replay) -> dict[str, DataFrame]:
+    """The rows of each feed that the replay could tie to no order; unreadable webhooks never will be."""
+    used = r.events.select("source", "seq")
+    waiting = {name: feed.join(used.filter(F.col("source") == WAITING_FEEDS[name]), "seq", "left_anti").distinct() for name, feed in feeds.items()}
+    valid = classify_callbacks(waiting["payment_callbacks"]).filter(F.col("class") != "invalid").select("seq")
+    return waiting | {"payment_callbacks": waiting["payment_callbacks"].join(valid, "seq", "left_semi")}
 
 
-def current_outputs(spark: SparkSession, publish_root: str) -> DataFrame | None:
-    """The outputs of the last complete run (None before the first)."""
+def _opening(spark: SparkSession, summary_path: str) -> Opening:
+    rows = {r.output: r for r in spark.read.parquet(summary_path).collect()}  # one row per output
+
+    def table(name: str, output: str) -> DataFrame:
+        return configure(spark).read.schema(TABLES[name]).parquet(rows[output].path)
+
+    return Opening(
+        {name: table(name, name) for name in CONTINUED_TABLES},
+        {name: table(name, _waiting_name(name)) for name in WAITING_FEEDS},
+        rows["products"].last_product_id, summary_path,
+    )
+
+
+def last_published(spark: SparkSession, publish_root: str, repeated_night: str | None = None) -> Opening | None:
+    """What the last complete run left for the next night (None before the first).
+
+    If that run was ``repeated_night`` itself, it is what that night started from, so repeating it changes nothing.
+    """
     path = current_version_path(spark, publish_root, "run_summary")
-    return spark.read.parquet(path) if path else None
+    if path is None:
+        return None
+    last = spark.read.parquet(path).first()
+    if repeated_night is not None and last.night == repeated_night:
+        path = last.continued
+    return _opening(spark, path) if path else None
 
 
 def published_tables(spark: SparkSession, publish_root: str) -> dict[str, DataFrame] | None:
-    """The stored tables as the last complete run left them, for the next night (None before the first)."""
-    outputs = current_outputs(spark, publish_root)
-    if outputs is None:
-        return None
-    paths = {r.output: r.path for r in outputs.collect()}  # one row per output
-    return {name: configure(spark).read.schema(TABLES[name]).parquet(paths[name]) for name in CONTINUED_TABLES}
+    """The stored tables as the last complete run left them (None before the first)."""
+    opening = last_published(spark, publish_root)
+    return opening.tables if opening else None
 
 
-def run_next_night(spark: SparkSession, feeds_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL) -> DataFrame:
-    """Apply a night's new feeds to the last published tables (the first night: to those in ``feeds_dir``)."""
-    return run_daily_batch(spark, feeds_dir, publish_root, callback_url, published_tables(spark, publish_root))
+def run_next_night(spark: SparkSession, feeds_dir: str, publish_root: str, callback_url: str = DEFAULT_CALLBACK_URL, night: str | None = None) -> DataFrame:
+    """Apply a night's new feeds to the last published tables (the first night: to those in ``feeds_dir``).
+
+    ``night`` names the night, such as its date. Running the last named night again replaces its results.
+    """
+    return run_night(spark, lambda name: read_table(spark, feeds_dir, name), publish_root, last_published(spark, publish_root, night), callback_url, night)
 
 
 def run_daily_batch_run(spark: SparkSession, base_dir: str, publish_root: str | None = None) -> DataFrame:
     return run_daily_batch(spark, base_dir, publish_root or new_output_dir(spark, "daily_batch"))
+
+
+def run_nightly_batch_chain(spark: SparkSession, base_dir: str, cut: datetime = DEFAULT_CUT, publish_root: str | None = None) -> DataFrame:
+    """Run two nights, the feeds split at ``cut``; return the orders after the second with their states after the first."""
+    root = publish_root or new_output_dir(spark, "nightly_chain")
+
+    def part(keep: Callable) -> ReadFeed:
+        def read(name: str) -> DataFrame:
+            table = read_table(spark, base_dir, name)
+            return table if name in CONTINUED_TABLES else table.filter(keep(F.col("ts"), F.lit(cut)))
+
+        return read
+
+    run_night(spark, part(lambda ts, t: ts < t), root, last_published(spark, root, "first"), night="first")
+    first = published_tables(spark, root)["shop_orders"]
+    run_night(spark, part(lambda ts, t: ts >= t), root, last_published(spark, root, "second"), night="second")
+    second = published_tables(spark, root)["shop_orders"]
+    before = first.select("order_id", F.col("payment_status").alias("night1_payment_status"), F.col("order_status").alias("night1_order_status"))
+    return second.join(before, "order_id", "left").select(
+        "id", "order_id", "payment_reference", "payment_status", "order_status", "mpesa_receipt", "receipt_number", "estimated_delivery",
+        "night1_payment_status", "night1_order_status",
+    )

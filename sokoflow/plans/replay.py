@@ -62,7 +62,11 @@ def event_key() -> Column:
 
 @dataclass
 class ShopFeeds:
-    """The stored orders and the five order-event feeds."""
+    """The stored orders and the five order-event feeds.
+
+    ``waiting_polls`` are polls of earlier runs that met no order with their reference. They can only
+    concern orders accepted since: at their time no stored order had that reference.
+    """
 
     orders: DataFrame
     checkouts: DataFrame
@@ -70,6 +74,7 @@ class ShopFeeds:
     polls: DataFrame
     callbacks: DataFrame
     confirmations: DataFrame
+    waiting_polls: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, base_dir: str, orders: DataFrame | None = None) -> "ShopFeeds":
@@ -106,24 +111,28 @@ def build_replay(feeds: ShopFeeds) -> Replay:
     fresh = new_orders(accepted, feeds.orders)
     # Every feed is classified once (JSON parsed once) and written as a stage, since several steps read it.
     universe = materialize(_universe(feeds.orders, fresh), "order_universe")
-    known = universe.select("order_id", "id")
+    known = universe.select("order_id", "id", "is_new")
 
     replies = materialize(classify_replies(feeds.replies).drop("body"), "replies").withColumn("rank", _rank("reply"))
     known_replies = replies.join(known, "order_id")
     # Reference intervals: the stored reference holds from the start, each reference-writing reply from its key.
     writes = universe.filter(F.col("payment_reference").isNotNull()).select(
-        "order_id", "id", F.col("payment_reference").alias("reference"), F.lit(None).cast("struct<ts:timestamp,rank:int,seq:bigint>").alias("start")
+        "order_id", "id", "is_new", F.col("payment_reference").alias("reference"), F.lit(None).cast("struct<ts:timestamp,rank:int,seq:bigint>").alias("start")
     ).unionByName(
-        known_replies.filter(F.col("reference").isNotNull()).select("order_id", "id", "reference", event_key().alias("start"))
+        known_replies.filter(F.col("reference").isNotNull()).select("order_id", "id", "is_new", "reference", event_key().alias("start"))
     )
     w = Window.partitionBy("order_id").orderBy(F.col("start").asc_nulls_first())
     intervals = writes.withColumn("end", F.lead("start").over(w))
 
-    polls = materialize(classify_polls(feeds.polls).drop("body"), "polls").withColumn("rank", _rank("poll"))
+    classified = classify_polls(feeds.polls).withColumn("waited", F.lit(False))
+    if feeds.waiting_polls is not None:
+        classified = classified.unionByName(classify_polls(feeds.waiting_polls).withColumn("waited", F.lit(True)))
+    polls = materialize(classified.drop("body"), "polls").withColumn("rank", _rank("poll"))
     pkey = event_key()
     resolved = (
         polls.alias("p")
         .join(intervals.alias("i"), F.col("p.reference") == F.col("i.reference"))
+        .filter(~F.col("p.waited") | F.col("i.is_new"))
         .filter((F.col("i.start").isNull() | (F.col("i.start") < pkey)) & (F.col("i.end").isNull() | (pkey < F.col("i.end"))))
         .groupBy(F.col("p.seq").alias("seq"))
         .agg(F.min_by(F.col("i.order_id"), F.col("i.id")).alias("order_id"))

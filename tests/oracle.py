@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "products", "product_changes", "shop_orders", "checkouts", "gateway_replies", "payment_polls", "payment_callbacks",
-    "order_confirmations", "notifications", "api_requests", "image_uploads", "geocode_replies",
+    "order_confirmations", "notifications", "api_requests", "image_uploads", "geocode_replies", "admin_users", "admin_logins", "stored_images",
 ]
 
 

@@ -4,12 +4,16 @@ import os
 
 import pytest
 
-from sokoflow.operators import catalogue, checkout, constraints, customers, geocode, media, notifications, payments, requests
+from sokoflow.operators import accounts, baskets, catalogue, checkout, constraints, customers, geocode, ledger, media, notifications, payments, requests
 from sokoflow.sources import json_io
 from sokoflow.streaming import callback_stream, checkout_stream, request_quota_stream, unread_count_stream
 from tests.oracle import duckdb_rows, same_rows
 
 ORACLES = {
+    "staff_login_check": (accounts.run_staff_login_check, accounts.STAFF_LOGIN_CHECK_SQL),
+    "staff_access_audit": (accounts.run_staff_access_audit, accounts.STAFF_ACCESS_AUDIT_SQL),
+    "payment_ledger_reconcile": (ledger.run_payment_ledger_reconcile, ledger.PAYMENT_LEDGER_RECONCILE_SQL),
+    "bought_together": (baskets.run_bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "products_available": (catalogue.run_products_available, catalogue.PRODUCTS_AVAILABLE_SQL),
     "products_newest_first": (catalogue.run_products_newest_first, catalogue.PRODUCTS_NEWEST_FIRST_SQL),
     "product_delete": (catalogue.run_product_delete, catalogue.PRODUCT_DELETE_SQL),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,102 +32,121 @@ MANY_SEGMENTS = 4_096  # distinct segments of one anchor that are sorted togethe
 # ---------------------------------------------------------------- suffix arrays
 
 
-def _induce(codes: np.ndarray, is_s: np.ndarray, heads: np.ndarray, tails: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+@dataclass
+class _Buckets:
+    """Where the suffixes with each first letter go, and which letters can be taken together."""
+
+    heads: np.ndarray
+    tails: np.ndarray
+    run: np.ndarray  # for each position, the number of equal letters right before it
+    up: list[tuple[int, int]]  # groups of letters (first, last) for the pass from the front
+    down: list[tuple[int, int]]  # the same for the pass from the back
+
+
+def _buckets(codes: np.ndarray, change: np.ndarray) -> _Buckets:
+    """Letters form a group if none of their suffixes is placed by another suffix of the group."""
+    counts = np.bincount(codes)
+    letters = len(counts)
+    heads = np.cumsum(counts) - counts
+    begins = np.append(0, change + 1)
+    run = np.arange(len(codes)) - np.repeat(begins, np.diff(np.append(begins, len(codes))))
+    this, following = codes[change].astype(np.int64), codes[change + 1].astype(np.int64)
+    falls = this > following
+    below, above = np.full(letters, -1), np.full(letters, letters)
+    np.maximum.at(below, this[falls], following[falls])
+    np.minimum.at(above, this[~falls], following[~falls])
+    up, first = [], 0
+    for letter, source in enumerate(below.tolist()):
+        if source >= first:
+            up.append((first, letter - 1))
+            first = letter
+    up.append((first, letters - 1))
+    down, last = [], letters - 1
+    for letter, source in zip(range(letters - 1, -1, -1), reversed(above.tolist())):
+        if source <= last:
+            down.append((letter + 1, last))
+            last = letter
+    down.append((0, last))
+    return _Buckets(heads, heads + counts - 1, run, up, down)
+
+
+def _induce(codes: np.ndarray, is_s: np.ndarray, b: _Buckets, seeds: np.ndarray) -> np.ndarray:
     """The suffix array that sorted leftmost-smaller suffixes (``seeds``) induce.
 
-    Buckets are taken in order and a whole bucket's suffixes at once: those that precede an L suffix go
-    to the fronts of their buckets, in the order met. Equal letters in a row need another turn in the
-    same bucket. A second pass from the back places the S suffixes in the same way.
+    From the front, each suffix puts the one before it, if that is an L suffix, at the front of its bucket.
+    A second pass, from the back, places the S suffixes in the same way.
     """
-    n, letters = len(codes), len(heads)
-    array = np.full(n, -1, dtype=np.int64)
-    seed_cuts = np.searchsorted(codes[seeds], np.arange(letters + 1))
+    array = np.full(len(codes), -1, dtype=np.int64)
 
     def place(found: np.ndarray, fill: np.ndarray, step: int) -> None:
-        own = codes[found]
-        order = np.argsort(own, kind="stable")
-        counts = np.bincount(own, minlength=letters)
-        begins = np.cumsum(counts) - counts
-        rank = np.arange(len(found)) - np.repeat(begins, counts)
-        array[np.repeat(fill, counts) + step * rank] = found[order]
-        fill += step * counts
-
-    front = heads.copy()
-    if n and not is_s[n - 1]:
-        place(np.array([n - 1]), front, 1)  # the empty suffix after the end is the smallest of all
-    for c in range(letters):
-        done = heads[c]
-        while done < front[c]:
-            turn, done = array[done : front[c]], front[c]
-            back = turn[turn > 0] - 1
-            place(back[~is_s[back]], front, 1)
-        back = seeds[seed_cuts[c] : seed_cuts[c + 1]]
-        back = back[back > 0] - 1
-        place(back[~is_s[back]], front, 1)
-    end = tails.copy()
-    for c in range(letters - 1, -1, -1):
-        done = tails[c]
-        while done > end[c]:
-            turn, done = array[end[c] + 1 : done + 1][::-1], end[c]
-            back = turn[turn > 0] - 1
-            place(back[is_s[back]], end, -1)
-        back = array[heads[c] : front[c]][::-1]
-        back = back[back > 0] - 1
-        place(back[is_s[back]], end, -1)
+        if len(found):
+            own = codes[found]
+            order = np.argsort(own, kind="stable")
+            own = own[order]
+            begins = np.append(0, np.flatnonzero(own[1:] != own[:-1]) + 1)
+            counts = np.diff(np.append(begins, len(own)))
+            array[fill[own] + step * (np.arange(len(own)) - np.repeat(begins, counts))] = found[order]
+            fill[own[begins]] += step * counts
+
+    def sweep(groups: list[tuple[int, int]], borders: np.ndarray, fill: np.ndarray, step: int, smaller: bool) -> None:
+        for first, last in groups:
+            bucket = array[b.heads[first] : b.tails[last] + 1][::step]  # a view, so it shows what is placed below
+            here = bucket[bucket >= 0]
+            ends = here[is_s[here] == smaller]
+            before = b.run[ends]
+            if before.any():
+                # In a run of equal letters each suffix places the one before it in its own bucket, turn by turn.
+                turn = np.arange(before.sum() + len(ends)) - np.repeat(np.cumsum(before + 1) - before - 1, before + 1)
+                fill[first : last + 1] = borders[first : last + 1]
+                place((np.repeat(ends, before + 1) - turn)[np.argsort(turn, kind="stable")], fill, step)
+                here = bucket[bucket >= 0]
+            here = here[here > 0]
+            back = here - 1
+            place(back[codes[back] < codes[here] if smaller else codes[back] > codes[here]], fill, step)
+
+    place(seeds[::-1], b.tails.copy(), -1)
+    front = b.heads.copy()
+    place(np.array([len(codes) - 1]), front, 1)  # the empty suffix after the end is the smallest of all
+    sweep(b.up, b.heads, front, 1, smaller=False)
+    array[(array >= 0) & is_s[array]] = -1
+    sweep(b.down, b.tails, b.tails.copy(), -1, smaller=True)
     return array
 
 
-def _ranks_by_doubling(names: np.ndarray) -> np.ndarray:
-    """The rank of every suffix of a string of names: names of names of doubled length, until all differ."""
-    rank, step, n = names, 1, len(names)
-    while n and rank.max() + 1 < n:
-        nxt = np.zeros(n, dtype=np.int64)
-        nxt[: max(n - step, 0)] = rank[step:] + 1
-        order = np.argsort(rank * (n + 1) + nxt)
-        keys = rank[order] * (n + 1) + nxt[order]
-        rank = np.empty(n, dtype=np.int64)
-        rank[order] = np.cumsum(np.append(0, keys[1:] != keys[:-1]))
-        step *= 2
-    return rank
-
-
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The start of every suffix of ``text`` (bytes, or small numbers), in lexicographic order."""
-    codes = np.asarray(text).astype(np.uint16)
+    """The start of every suffix of ``text`` (bytes, or numbers from 0), in lexicographic order.
+
+    Leftmost-smaller substrings get names in their order. If some are equal, the string of names is sorted
+    in the same way, which orders the suffixes that begin with them; those induce the order of all others.
+    """
+    codes = np.asarray(text)
     n = len(codes)
     if n < 2:
         return np.arange(n)
+    codes = codes.astype(np.uint16 if codes.max() < 1 << 16 else np.int64)  # short numbers are sorted faster
     # An S suffix is smaller than the one after it; equal letters take the type of what follows them.
     change = np.flatnonzero(codes[:-1] != codes[1:])
     is_s = np.zeros(n, dtype=bool)
     if len(change):
         rising = codes[change] < codes[change + 1]
         is_s[: change[-1] + 1] = np.repeat(rising, np.diff(np.append(-1, change)))
-    counts = np.bincount(codes)
-    heads = np.cumsum(counts) - counts
-    tails = heads + counts - 1
+    buckets = _buckets(codes, change)
     lms = np.flatnonzero(is_s[1:] & ~is_s[:-1]) + 1
     if len(lms) < 2:
-        return _induce(codes, is_s, heads, tails, lms)
+        return _induce(codes, is_s, buckets, lms)
     # Seeds in the order of their first letters alone sort all leftmost-smaller substrings.
-    rough = _induce(codes, is_s, heads, tails, lms[np.argsort(codes[lms], kind="stable")])
+    rough = _induce(codes, is_s, buckets, lms[np.argsort(codes[lms], kind="stable")])
     begins = np.zeros(n, dtype=bool)
     begins[lms] = True
     ordered = rough[begins[rough]]
     sizes = np.zeros(n, dtype=np.int64)
     sizes[lms] = np.append(np.diff(lms) + 1, n - lms[-1])
-    names = np.zeros(n, dtype=np.int64)
-    names[ordered] = np.cumsum(np.append(0, ~_equal_neighbours(codes, ordered, sizes[ordered], lms[-1])))
-    final = np.empty_like(lms)
-    final[_ranks_by_doubling(_dense(names[lms]))] = lms
-    return _induce(codes, is_s, heads, tails, final)
-
-
-def _dense(names: np.ndarray) -> np.ndarray:
-    """The same order of names, numbered from 0 without gaps."""
-    used = np.zeros(names.max() + 1, dtype=np.int64)
-    used[names] = 1
-    return (np.cumsum(used) - 1)[names]
+    differs = ~_equal_neighbours(codes, ordered, sizes[ordered], lms[-1])
+    if not differs.all():
+        names = np.zeros(n, dtype=np.int64)
+        names[ordered] = np.cumsum(np.append(0, differs))
+        ordered = lms[suffix_array(names[lms])]
+    return _induce(codes, is_s, buckets, ordered)
 
 
 def _equal_neighbours(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, last: int) -> np.ndarray:

@@ -187,3 +187,11 @@ def test_classifiers_and_language_model_on_held_out_documents(spark, data_dir):
     assert rates[1] > 0.7 and rates[0] < 0.01
     scored = lm_scoring.run_lm_scores(spark, base).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert scored[0] > scored[1]
+
+
+@pytest.mark.parametrize("letters", [1, 2, 4])
+def test_suffixes_are_sorted(letters):
+    rng = np.random.default_rng(letters)
+    texts = [rng.integers(0, letters, n).tolist() for n in range(60)] + [rng.integers(0, letters, n).tolist() * 12 for n in range(1, 9)]
+    for text in texts:
+        assert suffix_dedup.suffix_array(np.array(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])

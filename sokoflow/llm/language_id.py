@@ -105,7 +105,8 @@ def train(docs: DataFrame) -> LanguageModel:
     for r in counts.collect():  # one row for each feature
         seen[r.feature] = r.texts
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Copies share one draw, so each language's share is that of its distinct texts.
+    sizes = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # One row for each language, so it can go to every task; the texts then stay where they are until the sample is drawn.
     sample = known.join(F.broadcast(sizes), "lang").filter(draw < F.lit(SAMPLE_PER_LANGUAGE) / F.col("n")).select("lang", "text").distinct()

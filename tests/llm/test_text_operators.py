@@ -189,6 +189,15 @@ def test_classifiers_and_language_model_on_held_out_documents(spark, data_dir):
     assert scored[0] > scored[1]
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(12)
+    few = make_docs(spark, [sentence(rng) for _ in range(4)], "aa").select("text", "lang")
+    copies = spark.range(60_000).select(F.lit(sentence(rng)).alias("text"), F.lit("aa").alias("lang"))
+    other = make_docs(spark, [sentence(rng, letters="stuvwxyz") for _ in range(4)], "bb").select("text", "lang")
+    model = language_id.train(few.unionByName(copies).unionByName(other))
+    assert model.languages == ["aa"] * 4 + ["bb"] * 4
+
+
 @pytest.mark.parametrize("letters", [1, 2, 4])
 def test_suffixes_are_sorted(letters):
     rng = np.random.default_rng(letters)

@@ -198,6 +198,14 @@ def test_copies_do_not_crowd_out_a_language(spark):
     assert model.languages == ["aa"] * 4 + ["bb"] * 4
 
 
+def test_spelling_keeps_apart_as_many_contexts_as_there_are(spark):
+    rng = random.Random(13)
+    stems = ["".join(rng.choice("abcdefghijklmnop") for _ in range(14)).encode() for _ in range(40_000)]
+    known = spark.createDataFrame([(first + stem,) for stem in stems for first in (b"x", b"y")], "word binary")
+    new = lm_scoring._speller(known, 80_000).log10_of([b"z" + stem for stem in stems[:2_000]])
+    assert new.mean() > -22  # the first letters have to be guessed, the last eight follow from those before
+
+
 @pytest.mark.parametrize("letters", [1, 2, 4])
 def test_suffixes_are_sorted(letters):
     rng = np.random.default_rng(letters)

@@ -50,14 +50,23 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("host", "path", "best.rule", "best.verdict")
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` names, without query where it is relative; null for an empty link."""
+    path = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
+    path = F.when(path == "", path_of(url)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    step = lambda kept, part: F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))).when(part == ".", kept).otherwise(F.array_append(kept, part))
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")  # a last dot or two name a folder
+    plain = F.array_join(F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array().cast("array<string>"), step), "/")
+    relative = F.when(target != "", F.concat(F.lit("http://"), host_of(url), F.when(path != "", F.concat(F.lit("/"), plain)).otherwise("")))
+    return F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(relative)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (host, path, to_host, to_path) from pages to the addresses they stand for."""
     url = F.col("url")
     named = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
-    absolute = lambda x: (
-        F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).when(x.startswith("/"), F.concat(F.lit("http://"), host_of(url), x)).otherwise(x)
-    )
-    targets = F.filter(F.transform(F.coalesce(named, F.array()), absolute), lambda x: x.contains("://"))
+    targets = F.filter(F.transform(F.coalesce(named, F.array()), lambda x: resolved(x, url)), lambda x: x.contains("://"))
     plain = F.concat(F.lit("http://"), F.regexp_replace(host_of(url), r"^(?:www|m|amp)\.", ""), path_of(url))
     ends = pages.select(host_of(url).alias("host"), path_of(url).alias("path"), F.explode(F.array_append(targets, plain)).alias("to"))
     ends = ends.select("host", "path", host_of(F.col("to")).alias("to_host"), path_of(F.col("to")).alias("to_path"))

@@ -177,6 +177,13 @@ def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     assert {r.verdict for r in url_filter.judge_pages(pages, rules).filter("page_id in (2, 3)").collect()} == {"allow"}
 
 
+def test_blocks_reach_relative_aliases(spark):
+    links = ["page.html", "../a", "/x/./y/../z", "?id=1", "..", "b?next=http://other.test/", "mailto:a@b.test"]
+    pages = spark.createDataFrame([(i, f"http://h{i}.test/d/e/f", f'<link rel="canonical" href="{x}">') for i, x in enumerate(links)], "page_id long, url string, html string")
+    found = {(r.host, r.to_host + r.to_path) for r in url_filter.alias_links(pages).collect()}
+    assert found == {(f"h{i}.test", f"h{i}.test{path}") for i, path in ((0, "/d/e/page.html"), (1, "/d/a"), (2, "/x/z"), (4, "/d/"), (5, "/d/e/b"))}
+
+
 def test_classifiers_and_language_model_on_held_out_documents(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))

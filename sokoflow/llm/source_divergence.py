@@ -29,6 +29,7 @@ LEAST_DOCUMENTS = 10  # documents of the language that must have a term
 SHARE_UNIT = 1_000_000_000
 REPORTED_TERMS = 10
 TREE_ROWS = 1 << 18  # distinct rows that are inserted together
+TASK_TERMS = 1 << 14
 
 # Terms are runs of letters A-Z, of either case, and of all characters beyond ASCII; case is folded for A-Z only.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -185,7 +186,10 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     telling = telling.withColumn("rank", ranked("item")).filter(F.col("rank") <= REPORTED_TERMS)
 
     rows = shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("number", "p", "missing"))).alias("row"))
-    rows = rows.groupBy("lang", "row").agg(F.count(F.lit(1)).alias("times")).repartitionByRange("lang", "row").sortWithinPartitions("lang", "row")
+    rows = rows.groupBy("lang", "row").agg(F.count(F.lit(1)).alias("times"))
+    # Borders are drawn by short keys, since the driver samples them: how rows begin, then a hash that can cut any common beginning.
+    parts = (sources.groupBy("lang").agg(F.max("kept").alias("kept")).agg(F.sum("kept")).first()[0] or 0) // TASK_TERMS + 1
+    rows = rows.repartitionByRange(parts, "lang", F.slice("row", 1, 3), F.xxhash64("row")).sortWithinPartitions("lang", "row")
     shared = rows.mapInArrow(_correct_by_tree, "lang string, a int, b int, value long")
     single = shares.groupBy("lang", "number", "missing", "p").agg(F.count(F.lit(1)).alias("times"))
     other = sources.select("lang", F.col("number").alias("b"), F.col("missing").alias("other"))

@@ -2,9 +2,9 @@
 
 A rule names a host and a path prefix and fits the host, its subdomains and every path below; the
 longest fitting rule decides. A page that no rule fits may still be an alias of one: pages are linked
-to the addresses that their canonical links and redirects name, and to their address without a
-``www.``, ``m.`` or ``amp.`` host prefix. Every connected group of addresses is taken as one page. If
-a rule allows any of them the group is allowed; else, if a rule blocks any of them, it is blocked.
+to the addresses that their canonical links and redirects name. An address is all of a URL but its scheme
+and fragment, so pages that differ in their query are apart. Every connected group of addresses is taken as
+one page. If a rule allows any of them the group is allowed; else, if a rule blocks any of them, it is blocked.
 Everything is a DataFrame operation.
 """
 
@@ -39,6 +39,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def address_of(url: Column) -> Column:
+    """Host, path and query, which tell pages apart; empty without ``://``."""
+    return F.concat(host_of(url), F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^#]*)", 1))
+
+
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, path, rule, verdict) for the distinct addresses that some rule of (rule_host, rule_path, verdict) fits."""
     labels = F.split("host", r"\.")
@@ -51,26 +56,25 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def resolved(target: Column, url: Column) -> Column:
-    """The address that a link on the page ``url`` names, without query where it is relative; null for an empty link."""
+    """The URL that a link on the page ``url`` names; null for an empty link."""
     path = F.regexp_extract(target, r"^[^?#]*", 0)
     folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
     path = F.when(path == "", path_of(url)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     step = lambda kept, part: F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))).when(part == ".", kept).otherwise(F.array_append(kept, part))
     parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")  # a last dot or two name a folder
     plain = F.array_join(F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array().cast("array<string>"), step), "/")
-    relative = F.when(target != "", F.concat(F.lit("http://"), host_of(url), F.when(path != "", F.concat(F.lit("/"), plain)).otherwise("")))
+    query = F.regexp_extract(F.when(target.startswith("#"), url).otherwise(target), r"^[^?#]*(\?[^#]*)", 1)
+    relative = F.when(target != "", F.concat(F.lit("http://"), host_of(url), F.when(path != "", F.concat(F.lit("/"), plain)).otherwise(""), query))
     return F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(relative)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (host, path, to_host, to_path) from pages to the addresses they stand for."""
+    """Links (src, dst) from the addresses of pages to the addresses they stand for."""
     url = F.col("url")
     named = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
     targets = F.filter(F.transform(F.coalesce(named, F.array()), lambda x: resolved(x, url)), lambda x: x.contains("://"))
-    plain = F.concat(F.lit("http://"), F.regexp_replace(host_of(url), r"^(?:www|m|amp)\.", ""), path_of(url))
-    ends = pages.select(host_of(url).alias("host"), path_of(url).alias("path"), F.explode(F.array_append(targets, plain)).alias("to"))
-    ends = ends.select("host", "path", host_of(F.col("to")).alias("to_host"), path_of(F.col("to")).alias("to_path"))
-    return ends.filter("host != '' and to_host != '' and (host != to_host or path != to_path)").distinct()
+    ends = pages.select(address_of(url).alias("src"), F.explode(targets).alias("to")).select("src", address_of(F.col("to")).alias("dst"))
+    return ends.filter("src != '' and dst != '' and src != dst").distinct()
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -79,17 +83,14 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     ``rule`` is null where none fits; the verdict is then that of the page's aliases, and ``allow``
     when they have none. URLs that are null or have no ``://`` have an empty host and path and are allowed.
     """
-    links = materialize(alias_links(pages), "alias_links")
-    located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    targets = links.select(F.col("to_host").alias("host"), F.col("to_path").alias("path"))
-    ruled = materialize(match_rules(located.select("host", "path").unionByName(targets), rules), "ruled_addresses")
-    node = lambda host, path: F.concat(host, path)  # a path begins with a slash or is empty, so this is unambiguous
-    groups = connected_components(links.select(node("host", "path").alias("src"), node("to_host", "to_path").alias("dst")))
-    groups = materialize(groups, "alias_groups")
-    known = groups.join(ruled.select(node("host", "path").alias("node"), "verdict"), "node")
-    decided = known.groupBy("component").agg(F.min("verdict").alias("inherited"))  # "allow" sorts before "block"
-    inherited = groups.join(decided, "component").select("node", "inherited")
-    judged = located.join(ruled, ["host", "path"], "left").withColumn("node", node("host", "path")).join(inherited, "node", "left")
+    groups = materialize(connected_components(materialize(alias_links(pages), "alias_links")), "alias_groups")
+    url = F.concat(F.lit("://"), "node")
+    members = groups.select("node", "component", host_of(url).alias("host"), path_of(url).alias("path"))
+    located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), address_of(F.col("url")).alias("node"))
+    ruled = materialize(match_rules(located.select("host", "path").unionByName(members.select("host", "path")), rules), "ruled_addresses")
+    known = members.join(ruled, ["host", "path"]).groupBy("component").agg(F.min("verdict").alias("inherited"))  # "allow" sorts before "block"
+    inherited = groups.join(known, "component").select("node", "inherited")
+    judged = located.join(ruled, ["host", "path"], "left").join(inherited, "node", "left")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", "inherited", F.lit("allow")).alias("verdict"))
 
 

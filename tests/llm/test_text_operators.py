@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -88,8 +90,8 @@ def test_bpe_equals_the_tokenizer(tokenizer_json):
     vocabulary, encoder = bpe.pair_index_encoder(tokenizer_json)
     rng = random.Random(2)
     texts = ["", "  a  b", "x <|endoftext|>  y", "aaaaaaaaa", "it's\n\n  we'll ", *("".join(rng.choice(" \n\tab1é's!<") for _ in range(rng.randrange(60))) for _ in range(400))]
-    for text, ids in zip(texts, encoder.encode(texts)):
-        ids = np.frombuffer(ids, "<u4")
+    runs = encoder.encode(pa.array(texts, pa.large_string()))
+    for text, ids in zip(texts, np.split(runs.ids, runs.ends[:-1])):
         assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids
         assert vocabulary.decode(ids) == text
 
@@ -167,21 +169,49 @@ def test_line_quality(spark):
 def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     html = '<link rel="canonical" href="https://bad.test/x">'  # made-up pages
     pages = spark.createDataFrame([
-        (1, "http://bad.test/x", ""), (2, "http://mirror.test/y?q=1", html), (3, "http://m.mirror.test/y", None), (4, "http://fine.test/x", html),
-        (5, "no address", None), (6, None, None), (7, "HTTP://sub.BAD.test/x#a", ""),
+        (1, "http://bad.test/x", ""), (2, "http://mirror.test/y?q=1", html), (3, "http://mirror.test/y", None), (4, "http://fine.test/x", html),
+        (5, "no address", None), (6, None, None), (7, "HTTP://sub.BAD.test/x#a", ""), (8, "http://mirror.test/y?q=1#b", None),
     ], "page_id long, url string, html string")
     rules = spark.createDataFrame([("bad.test", "/", "block"), ("sub.bad.test", "/x", "allow")], "rule_host string, rule_path string, verdict string")
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_pages(pages, rules).collect()}
-    assert got == {1: ("bad.test/", "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "block"), 5: (None, "allow"), 6: (None, "allow"), 7: ("sub.bad.test/x", "allow")}
+    blocked, allowed = (None, "block"), (None, "allow")
+    assert got == {1: ("bad.test/", "block"), 2: blocked, 3: allowed, 4: blocked, 5: allowed, 6: allowed, 7: ("sub.bad.test/x", "allow"), 8: blocked}
     rules = rules.unionByName(spark.createDataFrame([("fine.test", "/", "allow")], rules.schema))
-    assert {r.verdict for r in url_filter.judge_pages(pages, rules).filter("page_id in (2, 3)").collect()} == {"allow"}
+    assert {r.verdict for r in url_filter.judge_pages(pages, rules).filter("page_id in (2, 4)").collect()} == {"allow"}
 
 
 def test_blocks_reach_relative_aliases(spark):
-    links = ["page.html", "../a", "/x/./y/../z", "?id=1", "..", "b?next=http://other.test/", "mailto:a@b.test"]
-    pages = spark.createDataFrame([(i, f"http://h{i}.test/d/e/f", f'<link rel="canonical" href="{x}">') for i, x in enumerate(links)], "page_id long, url string, html string")
-    found = {(r.host, r.to_host + r.to_path) for r in url_filter.alias_links(pages).collect()}
-    assert found == {(f"h{i}.test", f"h{i}.test{path}") for i, path in ((0, "/d/e/page.html"), (1, "/d/a"), (2, "/x/z"), (4, "/d/"), (5, "/d/e/b"))}
+    links = ["page.html", "../a", "/x/./y/../z", "?id=1", "..", "b?next=http://other.test/", "mailto:a@b.test", "#top", "//c.test?x#y"]
+    pages = spark.createDataFrame([(i, f"http://h{i}.test/d/e/f?old", f'<link rel="canonical" href="{x}">') for i, x in enumerate(links)], "page_id long, url string, html string")
+    found = {(r.src, r.dst) for r in url_filter.alias_links(pages).collect()}
+    want = {0: "h0.test/d/e/page.html", 1: "h1.test/d/a", 2: "h2.test/x/z", 3: "h3.test/d/e/f?id=1", 4: "h4.test/d/", 5: "h5.test/d/e/b?next=http://other.test/", 8: "c.test?x"}
+    assert found == {(f"h{i}.test/d/e/f?old", to) for i, to in want.items()}
+
+
+def test_verdicts_equal_a_walk_over_random_links(spark):
+    rng = random.Random(9)
+    sites = [f"{p}{h}.test{path}{q}" for p in ("", "m.") for h in "abc" for path in ("/x", "/y/z") for q in ("", "?id=1", "?id=2")]
+    rules = [("a.test", "/x", "block"), ("m.a.test", "/x", "allow"), ("b.test", "/y/", "block")]
+    rows = [(i, "https://" + rng.choice(sites), f'<link rel=canonical href="http://{rng.choice(sites)}">' if rng.random() < 0.4 else "") for i in range(40)]
+
+    def rule_of(address):
+        host, path = re.match(r"([^/]*)([^?]*)", address).groups()
+        fits = [(len(h + p), v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[1] if fits else None
+
+    group = {s: {s} for s in sites}
+    for _, url, html in rows:
+        if html:
+            joined = group[url[8:]] | group[html[33:-2]]
+            for s in joined:
+                group[s] = joined
+    want = {}
+    for i, url, _ in rows:
+        found = {rule_of(s) for s in group[url[8:]]} - {None}
+        want[i] = rule_of(url[8:]) or ("block" if found == {"block"} else "allow")
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = url_filter.judge_pages(table, spark.createDataFrame(rules, "rule_host string, rule_path string, verdict string"))
+    assert {r.page_id: r.verdict for r in got.collect()} == want and set(want.values()) == {"allow", "block"}
 
 
 def test_classifiers_and_language_model_on_held_out_documents(spark, data_dir):

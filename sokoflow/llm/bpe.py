@@ -13,22 +13,25 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from sokoflow.llm.documents import read_documents, utf8
+from sokoflow.llm.documents import read_documents
 
 # How byte-level BPE cuts text before merging: contractions, letters, digits, other signs, white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _UNIT = regex.compile(r" (?=\S)")
-_LOOSE_SPACE = regex.compile(r" (?:\s|\Z)")
-CACHED_UNITS = 400_000
+# For Arrow's expressions: any white space after a space, and words of common letters.
+_LOOSE_SPACE = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
+_WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+$"
+CACHED_UNITS = 1_000_000
 GONE = -2
-Encode = Callable[[list[str]], list[bytes]]
 
 
 def _byte_letters() -> dict[str, int]:
@@ -60,6 +63,33 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+@dataclass(frozen=True)
+class Runs:
+    """The ids of several strings, one after another, and where those of each string end."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def none(cls) -> Runs:
+        return cls(np.zeros(0, "<u4"), np.zeros(0, np.int64))
+
+    def take(self, numbers: np.ndarray) -> Runs:
+        """The ids of the strings with these numbers, in this order."""
+        sizes = np.diff(self.ends, prepend=0)[numbers]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.ends[numbers] - ends, sizes)
+        places += np.arange(len(places))
+        return Runs(self.ids[places], ends)
+
+    def joined(self, counts: np.ndarray) -> Runs:
+        """Consecutive strings as one: the first ``counts[0]``, the next ``counts[1]``, and so on."""
+        return Runs(self.ids, np.append(0, self.ends)[np.cumsum(counts)])
+
+    def __add__(self, other: Runs) -> Runs:
+        return Runs(np.concatenate((self.ids, other.ids)), np.concatenate((self.ends, other.ends + len(self.ids))))
+
+
 class PairIndex:
     """Merges many pieces at once through lists of the positions of every ranked pair."""
 
@@ -87,14 +117,15 @@ class PairIndex:
             else:
                 lists[rank].append(at[a:b])
 
-    def encode(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def encode(self, pieces: pa.LargeBinaryArray) -> Runs:
         """The ids of each piece; pieces must not be empty."""
-        if not pieces:
-            return []
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        ends = np.cumsum(sizes)
+        if not len(pieces):
+            return Runs.none()
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
+        data, ends = np.frombuffer(pieces.buffers()[2], np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
+        sizes = np.diff(ends, prepend=0)
         n = int(ends[-1])
-        ids = np.append(self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], -1)
+        ids = np.append(self._byte_ids[data], -1)
         after, before = np.arange(1, n + 2), np.arange(-1, n)
         after[ends - 1] = n  # position n stands for the border of a piece
         before[ends - sizes] = n
@@ -124,8 +155,7 @@ class PairIndex:
             behind = back[(back < n) & (ids[back] != merged)]
             self._add(lists, np.concatenate((ids[behind], ids[ahead])), np.concatenate((ids[after[behind]], ids[after[ahead]])), np.concatenate((behind, ahead)))
         kept = ids[:n] >= 0
-        totals = np.cumsum(kept)[ends - 1]
-        return np.split(ids[:n][kept].astype("<u4"), totals[:-1])
+        return Runs(ids[:n][kept].astype("<u4"), np.cumsum(kept)[ends - 1])
 
 
 class TextEncoder:
@@ -135,19 +165,43 @@ class TextEncoder:
     such spaces can be encoded apart. Special tokens written out in a text are units of their own.
     """
 
-    def __init__(self, vocabulary: Vocabulary, encode_pieces: Callable[[list[bytes]], list[np.ndarray]]):
+    def __init__(self, vocabulary: Vocabulary, encode_pieces: Callable[[pa.LargeBinaryArray], Runs]):
         self._encode_pieces = encode_pieces
-        self._special = {t: np.array([i], "<u4").tobytes() for t, i in vocabulary.special.items()}
-        self._cut = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
-        self._after_space: dict[str, bytes] = {}  # units by what follows their space
-        self._other: dict[str, bytes] = {}
-
-    def _encode_units(self, units: list[str]) -> Iterator[bytes]:
-        # Letters only, after a space or not, are one piece.
-        cut = [[u.encode()] if u[1:].isalpha() and (u[0] == " " or u[0].isalpha()) else [p.encode() for p in PIECES.findall(u)] for u in units]
-        pieces = list({p for ps in cut for p in ps})
-        ids = dict(zip(pieces, (x.tobytes() for x in self._encode_pieces(pieces))))
-        return (b"".join([ids[p] for p in ps]) for ps in cut)
+        self._special = vocabulary.special
+        names = [regex.escape(t) for t in self._special]
+        self._cut = regex.compile("(" + "|".join(names) + ")") if names else None
+        self._known, self._runs = pa.array([], pa.large_string()), Runs.none()  # units met before
+
+    def _encode_new(self, units: pa.LargeStringArray) -> Runs:
+        """Units that are words, after a space or not, are one piece; the others are cut by ``PIECES``."""
+        word = pc.match_substring_regex(units, _WORD).to_numpy(zero_copy_only=False)
+        cut = [[u] if u in self._special else PIECES.findall(u) for u in units.filter(pa.array(~word)).to_pylist()]
+        counts = np.ones(len(units), np.int64)
+        counts[~word] = [len(c) for c in cut]
+        pieces = pa.concat_arrays([units.filter(pa.array(word)), pa.array([p for c in cut for p in c], pa.large_string())]).dictionary_encode()
+        # Words come first among the pieces; this puts them back between the others.
+        order, begins = np.empty(int(counts.sum()), np.int64), np.cumsum(counts) - counts
+        is_word = np.zeros(len(order), bool)
+        is_word[begins[word]] = True
+        codes = pieces.indices.to_numpy()
+        order[is_word], order[~is_word] = codes[: word.sum()], codes[word.sum() :]
+        special = pc.index_in(pieces.dictionary, value_set=pa.array(self._special, pa.large_string())).fill_null(-1).to_numpy()
+        merged = self._encode_pieces(pieces.dictionary.filter(pa.array(special < 0)).cast(pa.large_binary()))
+        ids = merged + Runs(np.array(list(self._special.values()), "<u4"), np.arange(1, len(self._special) + 1))
+        number = np.where(special < 0, np.cumsum(special < 0) - 1, len(merged.ends) + special)
+        return ids.take(number[order]).joined(counts)
+
+    def _encode_units(self, units: pa.LargeStringArray) -> Runs:
+        """The ids of distinct units."""
+        found = pc.index_in(units, value_set=self._known)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        fresh = units.filter(pa.array(new))
+        known, runs = pa.concat_arrays([self._known, fresh]), self._runs + self._encode_new(fresh)
+        number = found.fill_null(0).to_numpy().astype(np.int64)
+        number[new] = len(self._known) + np.arange(len(fresh))
+        own = runs.take(number)
+        self._known, self._runs = (known, runs) if len(known) <= CACHED_UNITS else (units, own)
+        return own
 
     def _loose_units(self, text: str) -> list[str]:
         """The units, spaces included, of a text with special tokens or with white space after a space."""
@@ -156,31 +210,37 @@ class TextEncoder:
         cuts = [0, *(m.start() for m in _UNIT.finditer(text) if m.start()), len(text)]
         return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self._after_space) + len(self._other) > CACHED_UNITS:
-            self._after_space, self._other = {}, {}
-        self._other |= self._special
-        loose = [bool(_LOOSE_SPACE.search(t)) or any(s in t for s in self._special) for t in texts]
-        after_space: set[str] = set()
-        other: set[str] = set()
-        for text, is_loose in zip(texts, loose):
-            if is_loose:
-                other.update(self._loose_units(text))
-            else:
-                first, _, rest = text.partition(" ")
-                other.add(first)
-                after_space.update(rest.split(" "))
-        new = list(after_space - self._after_space.keys())
-        self._after_space.update(zip(new, self._encode_units([" " + u for u in new])))
-        new = list(other - self._other.keys())
-        self._other.update(zip(new, self._encode_units(new)))
-        for text, is_loose in zip(texts, loose):
-            if is_loose:
-                yield b"".join(map(self._other.__getitem__, self._loose_units(text)))
-            else:
-                first, space, rest = text.partition(" ")
-                yield self._other[first] + b"".join(map(self._after_space.__getitem__, rest.split(" "))) if space else self._other[first]
+    def _encode_loose(self, texts: list[str]) -> Runs:
+        units = [self._loose_units(t) for t in texts]
+        coded = pa.array([u for us in units for u in us], pa.large_string()).dictionary_encode()
+        return self._encode_units(coded.dictionary).take(coded.indices.to_numpy()).joined(np.array([len(us) for us in units], np.int64))
+
+    def _encode_tight(self, texts: pa.LargeStringArray) -> Runs:
+        """Texts in which a character other than white space follows every space."""
+        split = pc.split_pattern(texts, " ")
+        coded = pc.list_flatten(split).dictionary_encode()
+        codes, counts = coded.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
+        opening = np.zeros(len(codes), bool)
+        opening[np.cumsum(counts) - counts] = True
+        first, later = (np.unique(codes[at]) for at in (opening, ~opening))
+        after_space = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), coded.dictionary.take(pa.array(later)), pa.scalar(" ", pa.large_string()))
+        runs = self._encode_units(pa.concat_arrays([coded.dictionary.take(pa.array(first)), after_space]))
+        number = np.zeros((2, len(coded.dictionary)), np.int64)
+        number[0, first], number[1, later] = np.arange(len(first)), len(first) + np.arange(len(later))
+        return runs.take(np.where(opening, number[0, codes], number[1, codes])).joined(counts)
+
+    def encode(self, texts: pa.LargeStringArray) -> Runs:
+        """The ids of each text; there are no nulls among them."""
+        loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
+        for token in self._special:
+            loose = pc.or_(loose, pc.match_substring(texts, token))
+        found = self._encode_tight(texts.filter(pc.invert(loose)))
+        if not loose.true_count:
+            return found
+        loose_first = np.argsort(~loose.to_numpy(zero_copy_only=False), kind="stable")
+        place = np.empty(len(texts), np.int64)
+        place[loose_first] = np.arange(len(texts))
+        return (self._encode_loose(texts.filter(loose).to_pylist()) + found).take(place)
 
 
 @lru_cache(maxsize=1)
@@ -189,17 +249,18 @@ def pair_index_encoder(tokenizer_json: str) -> tuple[Vocabulary, TextEncoder]:
     return vocabulary, TextEncoder(vocabulary, PairIndex(vocabulary).encode)
 
 
-def groups_by_size(texts: Iterator[bytes], most: int = 1 << 24) -> Iterator[list[str]]:
-    """Consecutive texts, together about ``most`` bytes, so that a batch of long texts takes no more memory."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.decode("utf-8", "replace"))
-        size += len(text)
-        if size >= most:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def groups_by_size(texts: pa.Array, most: int = 1 << 24) -> Iterator[pa.LargeStringArray]:
+    """Consecutive texts, together about ``most`` bytes, so that a batch of long texts takes no more memory; null becomes empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    cuts = np.flatnonzero(np.diff(ends // most)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+        if b > a:
+            group = texts.slice(a, b - a)
+            try:
+                yield group.cast(pa.large_string())
+            except pa.ArrowInvalid:  # bytes that are not UTF-8
+                yield pa.array([t.decode("utf-8", "replace") for t in group.to_pylist()], pa.large_string())
 
 
 def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -218,8 +279,9 @@ def _encoded(docs: DataFrame, tokenizer_json: str, schema: str, row: Callable[[b
         vocabulary, encoder = pair_index_encoder(shared.value)
         for batch in batches:
             at = 0
-            for texts in groups_by_size(utf8(batch, "text")):
-                found = [row(ids, vocabulary.decode(np.frombuffer(ids, "<u4"))) for ids in encoder.encode(texts)]
+            for texts in groups_by_size(batch.column(1)):
+                runs = encoder.encode(texts)
+                found = [row(ids.tobytes(), vocabulary.decode(ids)) for ids in np.split(runs.ids, runs.ends[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *(pa.array(c) for c in zip(*found))], names=names)
                 at += len(texts)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sokoflow.llm.bpe import default_tokenizer, groups_by_size, pair_index_encoder, read_tokenizer
-from sokoflow.llm.documents import read_documents, utf8
+from sokoflow.llm.documents import read_documents
 from sokoflow.plans.materialize import materialize
 
 CAPACITY = 1024
@@ -140,10 +140,10 @@ def pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> Da
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             at = 0
-            for texts in groups_by_size(utf8(batch, "text")):
-                owner, rows = [], []
-                for i, ids in enumerate(encoder.encode(texts), at):
-                    ids += end
+            for texts in groups_by_size(batch.column(1)):
+                owner, rows, runs = [], [], encoder.encode(texts)
+                for i, ids in enumerate(np.split(runs.ids, runs.ends[:-1]), at):
+                    ids = ids.tobytes() + end
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

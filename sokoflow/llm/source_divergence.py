@@ -15,6 +15,7 @@ one task, while no common beginning is too large for a task: its rows can be cut
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +121,7 @@ def tree_corrections(rows: list[np.ndarray], times: np.ndarray) -> dict[tuple[in
     return {(int(i) // sources, int(i) % sources): int(sums[i]) for i in np.flatnonzero(sums)}
 
 
-def _correct_by_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _correct_by_tree(most_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Term rows (lang, row, times) come in, in order; corrections (lang, a, b, value) go out, a tree for each language."""
 
     def grow(lang: str, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -143,7 +144,7 @@ def _correct_by_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             if end == start:
                 continue
-            if parts and (langs[start].as_py() != lang or size >= TREE_ROWS):
+            if parts and (langs[start].as_py() != lang or size >= most_rows):
                 yield grow(lang, parts)
                 parts, size = [], 0
             lang = langs[start].as_py()
@@ -190,7 +191,7 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     # Borders are drawn by short keys, since the driver samples them: how rows begin, then a hash that can cut any common beginning.
     parts = (sources.groupBy("lang").agg(F.max("kept").alias("kept")).agg(F.sum("kept")).first()[0] or 0) // TASK_TERMS + 1
     rows = rows.repartitionByRange(parts, "lang", F.slice("row", 1, 3), F.xxhash64("row")).sortWithinPartitions("lang", "row")
-    shared = rows.mapInArrow(_correct_by_tree, "lang string, a int, b int, value long")
+    shared = rows.mapInArrow(partial(_correct_by_tree, TREE_ROWS), "lang string, a int, b int, value long")
     single = shares.groupBy("lang", "number", "missing", "p").agg(F.count(F.lit(1)).alias("times"))
     other = sources.select("lang", F.col("number").alias("b"), F.col("missing").alias("other"))
     alone = single.join(other, "lang").filter("number != b").select(

@@ -249,3 +249,21 @@ def test_suffixes_are_sorted(letters):
     texts = [rng.integers(0, letters, n).tolist() for n in range(60)] + [rng.integers(0, letters, n).tolist() * 12 for n in range(1, 9)]
     for text in texts:
         assert suffix_dedup.suffix_array(np.array(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+@pytest.mark.parametrize("block_bytes", [50, 1 << 24])
+def test_token_counts_and_base_scores(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(15)
+    vocabulary = ["the", "The", "ÉTÉ", "été", "a b", *("".join(rng.choice("abcdef") for _ in range(4)) for _ in range(60))]
+    texts = [None, "", " \n ", *("\t".join(rng.choice(vocabulary) for _ in range(rng.randrange(40))) for _ in range(120))]
+    rows = [(i, t, rng.choice([None, *(f"l{n}" for n in range(12))])) for i, t in enumerate(texts)]  # more languages than own models
+    tokens = {i: [w.translate(str.maketrans({c: c + 32 for c in range(65, 91)})) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for i, t, _ in rows}
+    counts = Counter(w for i in tokens if i % 3 for w in tokens[i])
+    total = sum(counts.values())
+    found = {r.doc_id: r for r in lm_scoring.score(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 3 != 0).collect()}
+    assert len(found) == len(rows)
+    for i, words in tokens.items():
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(w in counts for w in words), total)
+        assert found[i].base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words))
+        assert found[i].score < 0

@@ -1,10 +1,9 @@
 """Checkouts accepted continuously as request files arrive.
 
 Each micro-batch appends its rows to a checkout log, then re-decides every checkout whose
-``external_reference`` the batch touched, from the whole log of that reference. The log and an index of
-stored order ids are partitioned by a hash bucket of the reference, so a batch reads only the buckets
-of the references it touches. A late checkout with
-a smaller ``(ts, seq)`` therefore takes over its reference from the one accepted before, exactly as
+``external_reference`` the batch touched, from the whole log of that reference. The log and the
+stored order ids are keyed by reference, so a batch reads only the rows of the references it touches,
+however long the history is (see ``streaming.key_log``). A late checkout with a smaller ``(ts, seq)`` therefore takes over its reference from the one accepted before, exactly as
 the batch job would decide over the whole feed. Decisions are written per batch and the current one
 per checkout is that of the highest batch.
 """
@@ -16,62 +15,46 @@ from pyspark.sql import functions as F
 
 from sokoflow.operators.checkout import checkout_outcomes, decide_checkouts, new_orders
 from sokoflow.sources.schemas import CHECKOUTS
-from sokoflow.plans.snapshots import hadoop_fs
-from sokoflow.streaming.common import batch_path, file_stream, latest_per_key, read_batches, run_available, write_batch
+from sokoflow.streaming.common import file_stream, latest_per_key, read_batches, run_available, write_batch
+from sokoflow.streaming.key_log import KeyLog
 
 OUTCOME_SCHEMA = "seq bigint, external_reference string, outcome string, reason string, canonical_phone string"
-_LOG_SCHEMA = CHECKOUTS.simpleString()[len("struct<") : -1].replace(":", " ")
+_LOG_SCHEMA = CHECKOUTS.simpleString()[len("struct<") : -1].replace(":", " ") + ", key string"
 
 
-DEFAULT_BUCKETS = 64
+def _log(spark: SparkSession, state_root: str) -> KeyLog:
+    return KeyLog(spark, f"{state_root}/checkout_log", _LOG_SCHEMA)
 
 
-def _bucket(key, buckets: int):
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def _stored_ids(spark: SparkSession, state_root: str) -> KeyLog:
+    return KeyLog(spark, f"{state_root}/stored_ids", "key string")
 
 
-def _stored_ids(spark: SparkSession, state_root: str, buckets: list[int]) -> DataFrame:
-    ids = spark.read.schema("order_id string, bucket int").parquet(f"{state_root}/index/stored_ids")
-    return ids.filter(F.col("bucket").isin(buckets)).drop("bucket")
-
-
-def build_index(stored_orders: DataFrame, state_root: str, buckets: int) -> None:
-    """Index the stored order ids once, bucketed like the checkout log."""
-    spark = stored_orders.sparkSession
-    fs, _ = hadoop_fs(spark, state_root)
-    if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_root}/index/stored_ids/_SUCCESS")):
-        stored_orders.select("order_id", _bucket(F.col("order_id"), buckets).alias("bucket")).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(f"{state_root}/index/stored_ids")
-
-
-def process_batch(state_root: str, buckets: int):
+def process_batch(state_root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("bucket", _bucket(F.col("external_reference"), buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-            batch_path(state_root, "checkout_log", batch_id)
-        )
-        touched = [r[0] for r in batch.select(_bucket(F.col("external_reference"), buckets)).distinct().collect()]
-        log = read_batches(spark, state_root, "checkout_log", _LOG_SCHEMA + ", bucket int", upto=batch_id)
-        log = log.filter(F.col("bucket").isin(touched)).drop("batch", "bucket")
-        touched_refs = batch.select("external_reference").filter(F.col("external_reference").isNotNull()).distinct()
-        subset = log.join(touched_refs, "external_reference", "left_semi").unionByName(
-            log.filter(F.col("external_reference").isNull()).join(batch.select("seq"), "seq", "left_semi")
-        )
-        stored = _stored_ids(spark, state_root, touched)
+        log = _log(spark, state_root)
+        keyed = batch.withColumn("key", F.col("external_reference")).persist()
+        log.append(keyed, batch_id)
+        touched = keyed.select("key").filter(F.col("key").isNotNull()).distinct()
+        # A checkout without a reference is decided by itself.
+        subset = log.lookup(touched, batch_id).unionByName(keyed.filter(F.col("key").isNull())).drop("key")
+        stored = _stored_ids(spark, state_root).lookup(touched, batch_id).select(F.col("key").alias("order_id"))
         write_batch(checkout_outcomes(decide_checkouts(subset, stored)), state_root, "checkout_decisions", batch_id)
+        log.merge(batch_id)
+        keyed.unpersist()
 
     return process
 
 
 def start(
     spark: SparkSession, source_dir: str, stored_orders: DataFrame, state_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None,
 ):
     """Process every checkout file available now (resuming from ``checkpoint``), then stop."""
-    build_index(stored_orders, state_root, buckets)
+    _stored_ids(spark, state_root).load(stored_orders.select(F.col("order_id").alias("key")))
     stream = file_stream(spark, source_dir, "checkouts", max_files_per_trigger)
-    return run_available(stream.writeStream.foreachBatch(process_batch(state_root, buckets)), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(process_batch(state_root)), checkpoint)
 
 
 def current_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
@@ -83,7 +66,7 @@ def current_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
 def current_orders(spark: SparkSession, state_root: str, stored_orders: DataFrame) -> DataFrame:
     """Stored orders plus the currently accepted checkouts as pending orders."""
     accepted = current_outcomes(spark, state_root).filter(F.col("outcome") == "accepted").select("seq")
-    log = read_batches(spark, state_root, "checkout_log", _LOG_SCHEMA + ", bucket int").drop("batch", "bucket").dropDuplicates(["seq"])
+    log = _log(spark, state_root).appended().drop("key").dropDuplicates(["seq"])
     rows = decide_checkouts(log.join(accepted, "seq", "left_semi"), stored_orders).filter(F.col("outcome") == "accepted")
     return stored_orders.unionByName(new_orders(rows, stored_orders))
 

@@ -4,9 +4,9 @@ The six feeds are read as file streams and unioned into one envelope stream, so
 sees all the events that arrived together. A batch appends its rows to per-feed logs and then replays
 the orders it touched from those logs (see ``plans.replay``): a late event re-derives its order
 instead of being dropped. The touched set is closed over shared payment references, because a poll
-resolves to the lowest-id order carrying its reference. Logs are partitioned by a hash bucket of the
-order they name (polls by reference), and stored orders and references are indexed the same way, so a
-batch reads only the buckets of the keys it touches, not the whole history. Order states and messages
+resolves to the lowest-id order carrying its reference. Logs are keyed by the order they name (polls by
+reference), and stored orders and references are kept the same way, so a batch reads the rows of the keys
+it touches, however long the history is (see ``streaming.key_log``). Order states and messages
 are written per batch for the touched orders. The messages to show are those of each order's latest
 batch: each appears once, and a late event withdraws or changes the ones it disproves.
 """
@@ -22,9 +22,9 @@ from sokoflow.functions import jsonx as J
 from sokoflow.operators.payments import classify_replies
 from sokoflow.plans.replay import ShopFeeds, build_replay, final_orders, messages, replay_result
 from sokoflow.plans.materialize import materialize, temporary_stages
-from sokoflow.plans.snapshots import hadoop_fs
 from sokoflow.sources.schemas import TABLES
-from sokoflow.streaming.common import batch_path, file_stream, latest_per_key, read_batches, run_available, write_batch
+from sokoflow.streaming.common import file_stream, latest_per_key, read_batches, run_available, write_batch
+from sokoflow.streaming.key_log import KeyLog
 
 FEEDS = {
     "checkouts": "checkouts",
@@ -54,7 +54,7 @@ def _schema_ddl(table: str) -> str:
 
 
 def log_key(table: str) -> Column:
-    """The key a feed's log is bucketed by: the order it names (polls: the payment reference)."""
+    """The key of a row in a feed's log: the order it names (polls: the payment reference)."""
     if table == "checkouts":
         return F.col("external_reference")
     if table == "payment_callbacks":
@@ -63,63 +63,51 @@ def log_key(table: str) -> Column:
         return F.col("reference")
     return F.col("order_id")
 
-DEFAULT_BUCKETS = 64
 
+def _as_keys(df: DataFrame) -> DataFrame:
+    return df.select(F.col(df.columns[0]).alias("key"))
 
-def _callback_reference(df: DataFrame) -> DataFrame:
-    return df.select(log_key("payment_callbacks").alias("order_id"))
 
+class _Store:
+    """The stream's logs as of one batch: feeds and stored orders by order, and carried references by reference."""
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    def __init__(self, spark: SparkSession, root: str, upto: int):
+        self._spark, self._root, self._upto = spark, root, upto
 
+    def log(self, table: str) -> KeyLog:
+        return KeyLog(self._spark, f"{self._root}/log_{table}", _schema_ddl(table) + ", key string")
 
-def _buckets(df: DataFrame, column: str, buckets: int) -> list[int]:
-    """The distinct buckets of a column's values (a list no longer than the bucket count)."""
-    return [r[0] for r in df.select(bucket_of(F.col(column), buckets).alias("b")).distinct().collect()]
+    def references(self) -> KeyLog:
+        """Every reference an order has carried, stored with it or written by a reply."""
+        return KeyLog(self._spark, f"{self._root}/log_refs", "order_id string, key string")
 
+    def rows(self, table: str, keys: DataFrame) -> DataFrame:
+        return self.log(table).lookup(_as_keys(keys), self._upto).drop("key")
 
-class _Store:
-    """The stream's folders: feed logs bucketed by order key (polls by reference), an index of
-    stored orders bucketed by order id, and reference entries bucketed by reference."""
-
-    def __init__(self, spark: SparkSession, root: str, upto: int, buckets: int):
-        self.spark, self.root, self.upto, self.buckets = spark, root, upto, buckets
-
-    def log(self, table: str, buckets: list[int]) -> DataFrame:
-        df = read_batches(self.spark, self.root, f"log_{table}", _schema_ddl(table) + ", order_key string, bucket int", upto=self.upto)
-        return df.filter(F.col("bucket").isin(buckets)).drop("batch", "bucket")
-
-    def stored(self, buckets: list[int]) -> DataFrame:
-        df = self.spark.read.schema(_schema_ddl("shop_orders") + ", bucket int").parquet(f"{self.root}/index/stored_by_order")
-        return df.filter(F.col("bucket").isin(buckets)).drop("bucket")
-
-    def carriers(self, buckets: list[int]) -> DataFrame:
-        """(reference, order_id) of every reference an order has carried, for references in ``buckets``."""
-        stored = self.spark.read.schema("reference string, order_id string, rbucket int").parquet(f"{self.root}/index/stored_refs")
-        written = read_batches(self.spark, self.root, "log_refs", "reference string, order_id string, rbucket int", upto=self.upto)
-        return stored.unionByName(written.drop("batch")).filter(F.col("rbucket").isin(buckets)).select("reference", "order_id")
-
-    def references_of(self, ids: DataFrame, buckets: list[int]) -> DataFrame:
-        """References the orders ``ids`` (all in ``buckets``) have carried: stored ones and those replies wrote."""
-        stored = self.stored(buckets).join(ids, "order_id", "left_semi").select(F.col("payment_reference").alias("reference"))
-        written = classify_replies(self.log("gateway_replies", buckets).drop("order_key")).join(ids, "order_id", "left_semi").select("reference")
+    def carriers(self, references: DataFrame) -> DataFrame:
+        return self.references().lookup(_as_keys(references), self._upto).select("order_id")
+
+    def references_of(self, ids: DataFrame) -> DataFrame:
+        """References the orders ``ids`` have carried: stored ones and those replies wrote."""
+        stored = self.rows("shop_orders", ids).select(F.col("payment_reference").alias("reference"))
+        written = classify_replies(self.rows("gateway_replies", ids)).select("reference")
         return stored.unionByName(written).filter(F.col("reference").isNotNull()).distinct()
 
+    def load(self, stored: DataFrame) -> None:
+        """Index the stored orders once: by order id, and their references by reference."""
+        self.log("shop_orders").load(stored.withColumn("key", F.col("order_id")))
+        self.references().load(stored.filter(F.col("payment_reference").isNotNull()).select("order_id", F.col("payment_reference").alias("key")))
 
-def build_indexes(stored: DataFrame, root: str, buckets: int) -> None:
-    """Index the stored orders once: by order id, and their references by reference."""
-    spark = stored.sparkSession
-    fs, _ = hadoop_fs(spark, root)
-    jvm = spark.sparkContext._jvm
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/index/stored_by_order/_SUCCESS")):
-        stored.withColumn("bucket", bucket_of(F.col("order_id"), buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{root}/index/stored_by_order"
-        )
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/index/stored_refs/_SUCCESS")):
-        stored.filter(F.col("payment_reference").isNotNull()).select(
-            F.col("payment_reference").alias("reference"), "order_id", bucket_of(F.col("payment_reference"), buckets).alias("rbucket")
-        ).write.mode("overwrite").partitionBy("rbucket").parquet(f"{root}/index/stored_refs")
+    def append(self, batch: DataFrame) -> None:
+        for feed, table in FEEDS.items():
+            rows = batch.filter(F.col("feed") == feed).select(*(f.name for f in TABLES[table].fields))
+            self.log(table).append(rows.withColumn("key", log_key(table).cast("string")), self._upto)
+        written = classify_replies(batch.filter(F.col("feed") == "gateway_replies").select("seq", "ts", "order_id", "body"))
+        self.references().append(written.filter(F.col("reference").isNotNull()).select("order_id", F.col("reference").alias("key")), self._upto)
+
+    def merge(self) -> None:
+        for log in (*map(self.log, FEEDS.values()), self.references()):
+            log.merge(self._upto)
 
 
 def _named_orders(batch: DataFrame) -> DataFrame:
@@ -128,71 +116,46 @@ def _named_orders(batch: DataFrame) -> DataFrame:
         [
             batch.filter(F.col("feed") == "checkouts").select(F.col("external_reference").alias("order_id")),
             batch.filter(F.col("feed").isin("gateway_replies", "order_confirmations")).select("order_id"),
-            _callback_reference(batch.filter(F.col("feed") == "payment_callbacks")),
+            batch.filter(F.col("feed") == "payment_callbacks").select(log_key("payment_callbacks").alias("order_id")),
         ],
     ).filter(F.col("order_id").isNotNull()).distinct()
 
 
 def touched_orders(batch: DataFrame, store: _Store) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Orders a batch can change, and what replaying them needs, reading only the buckets involved.
+    """Orders a batch can change, and what replaying them needs.
 
     Returns (changed, universe, references): ``changed`` are the orders the batch names plus every
     order carrying a reference that a named order carries or a batch poll names; ``references`` are
     all references the changed orders ever carry, whose polls must be replayed; ``universe`` adds every
     other carrier of those references, needed to resolve each poll to its lowest-id order.
     """
-    n = store.buckets
     named = materialize(_named_orders(batch), "named")
-    first_refs = materialize(
-        store.references_of(named, _buckets(named, "order_id", n))
-        .unionByName(batch.filter(F.col("feed") == "payment_polls").select("reference"))
-        .filter(F.col("reference").isNotNull()).distinct(),
-        "first_refs",
-    )
-    carried = store.carriers(_buckets(first_refs, "reference", n))
-    changed = materialize(named.unionByName(carried.join(first_refs, "reference", "left_semi").select("order_id")).distinct(), "changed")
-    refs = materialize(
-        store.references_of(changed, _buckets(changed, "order_id", n)).unionByName(first_refs).distinct(), "refs"
-    )
-    carried_all = store.carriers(_buckets(refs, "reference", n))
-    universe = materialize(changed.unionByName(carried_all.join(refs, "reference", "left_semi").select("order_id")).distinct(), "universe")
+    polled = batch.filter(F.col("feed") == "payment_polls").select("reference").filter(F.col("reference").isNotNull())
+    first_refs = materialize(store.references_of(named).unionByName(polled).distinct(), "first_refs")
+    changed = materialize(named.unionByName(store.carriers(first_refs)).distinct(), "changed")
+    refs = materialize(store.references_of(changed).unionByName(first_refs).distinct(), "refs")
+    universe = materialize(changed.unionByName(store.carriers(refs)).distinct(), "universe")
     return changed, universe, refs
 
 
-def process_batch(root: str, buckets: int):
+def process_batch(root: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(batch.sparkSession):
             replay_touched(batch, batch_id)
 
     def replay_touched(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        store = _Store(batch.sparkSession, root, batch_id)
         batch = batch.persist()
-        for feed, table in FEEDS.items():
-            cols = [f.name for f in TABLES[table].fields]
-            rows = batch.filter(F.col("feed") == feed).select(*cols)
-            key = log_key(table)
-            rows = rows.withColumn("order_key", key.cast("string")).withColumn("bucket", bucket_of(key, buckets))
-            rows.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(root, f"log_{table}", batch_id))
-        written = classify_replies(batch.filter(F.col("feed") == "gateway_replies").select("seq", "ts", "order_id", "body"))
-        written.filter(F.col("reference").isNotNull()).select("reference", "order_id", bucket_of(F.col("reference"), buckets).alias("rbucket")).write.mode(
-            "overwrite"
-        ).partitionBy("rbucket").parquet(batch_path(root, "log_refs", batch_id))
-
-        store = _Store(spark, root, batch_id, buckets)
+        store.append(batch)
         changed, ids, refs = touched_orders(batch, store)
-        ub = _buckets(ids, "order_id", buckets)
-        rb = _buckets(refs, "reference", buckets)
-        feeds = ShopFeeds(
-            orders=store.stored(ub).join(ids, "order_id", "left_semi"),
-            checkouts=store.log("checkouts", ub).join(ids.withColumnRenamed("order_id", "order_key"), "order_key", "left_semi").drop("order_key"),
-            replies=store.log("gateway_replies", ub).drop("order_key").join(ids, "order_id", "left_semi"),
-            polls=store.log("payment_polls", rb).drop("order_key").join(refs, "reference", "left_semi"),
-            callbacks=store.log("payment_callbacks", ub).join(ids.withColumnRenamed("order_id", "order_key"), "order_key", "left_semi").drop("order_key"),
-            confirmations=store.log("order_confirmations", ub).drop("order_key").join(ids, "order_id", "left_semi"),
-        )
-        r = build_replay(feeds)
+        by_order = {table: store.rows(table, ids) for table in ("shop_orders", "checkouts", "gateway_replies", "payment_callbacks", "order_confirmations")}
+        r = build_replay(ShopFeeds(
+            by_order["shop_orders"], by_order["checkouts"], by_order["gateway_replies"], store.rows("payment_polls", refs),
+            by_order["payment_callbacks"], by_order["order_confirmations"],
+        ))
         write_batch(replay_result(final_orders(r)).join(changed, "order_id", "left_semi"), root, "order_states", batch_id)
         write_batch(messages(r).join(changed, "order_id", "left_semi"), root, "messages", batch_id)
+        store.merge()
         batch.unpersist()
 
     return process
@@ -200,16 +163,13 @@ def process_batch(root: str, buckets: int):
 
 def start(
     spark: SparkSession, feed_dirs: dict[str, str], stored_orders: DataFrame, root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None,
 ):
-    """Process all files available in the feed folders (keyed by table name), then stop.
-
-    ``buckets`` fixes the hash layout of the logs and indexes; keep it for the life of ``root``.
-    """
-    build_indexes(stored_orders, root, buckets)
+    """Process all files available in the feed folders (keyed by table name), then stop."""
+    _Store(spark, root, 0).load(stored_orders)
     streams = [envelope(feed, file_stream(spark, feed_dirs[table], table, max_files_per_trigger)) for feed, table in FEEDS.items()]
     unioned = reduce(DataFrame.unionByName, streams)
-    return run_available(unioned.writeStream.foreachBatch(process_batch(root, buckets)), checkpoint)
+    return run_available(unioned.writeStream.foreachBatch(process_batch(root)), checkpoint)
 
 
 def current_states(spark: SparkSession, root: str, stored_orders: DataFrame) -> DataFrame:

@@ -5,8 +5,12 @@ overwritten. The run summary is written last and lists the version of each outpu
 mark of a finished run: a run that fails part-way leaves the previous summary, and with it the
 previous tables, current. The next night starts from the tables of the last summary.
 
+Orders and messages are published by the day they were created (see ``plans.day_tables``): a night writes
+the days it changed, and the summary names where every day is.
+
 Splitting the feeds over several nights does not change the final orders. Events that name an order
-not yet known wait, and are replayed on later nights at their own time.
+not yet known wait, and are replayed on later nights at their own time. Each phone's last inbox fetch is
+carried on too, so a message that such an event creates late is read if it would have been.
 """
 
 from __future__ import annotations
@@ -17,11 +21,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sokoflow.operators.catalogue import apply_commands
 from sokoflow.operators.checkout import checkout_outcomes, payment_request_documents, payment_requests
-from sokoflow.operators.notifications import append_messages, inbox_reads, mark_read
+from sokoflow.operators.notifications import append_messages, inbox_reads, mark_read, newly_read
 from sokoflow.operators.payments import classify_callbacks
+from sokoflow.plans.day_tables import Days, read_days, write_days
 from sokoflow.plans.replay import Replay, ShopFeeds, build_replay, final_orders, messages, next_orders_snapshot
 from sokoflow.plans.numbering import max_or_zero
 from sokoflow.plans.snapshots import current_version_path, write_snapshot
@@ -36,7 +42,9 @@ WAITING_FEEDS = {"gateway_replies": "reply", "payment_polls": "poll", "payment_c
 REPORTED_OUTPUTS = ("products", "shop_orders", "notifications", "product_rejects", "checkout_rejects", "payment_requests")
 
 DEFAULT_CALLBACK_URL = "https://shop.example/api/payments/callback"
-SUMMARY_SCHEMA = "output string, rows bigint, path string, last_product_id bigint, night string, continued string"
+SUMMARY_SCHEMA = "output string, rows bigint, path string, last_product_id bigint, night string, continued string, days map<string, string>"
+FETCHES = "inbox_fetches"
+FETCHES_SCHEMA = "customer_phone string, kind string, ts timestamp"
 DEFAULT_CUT = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
 ReadFeed = Callable[[str], DataFrame]
@@ -44,10 +52,13 @@ ReadFeed = Callable[[str], DataFrame]
 
 @dataclass
 class Opening:
-    """What a night starts from: stored tables, waiting events, the last product id given, and the summary they come from."""
+    """What a night starts from: stored tables and where their days are, waiting events, each phone's last inbox fetch, the
+    last product id given, and the summary they come from."""
 
     tables: dict[str, DataFrame]
     waiting: dict[str, DataFrame] = field(default_factory=dict)
+    days: dict[str, Days] = field(default_factory=dict)
+    fetches: DataFrame | None = None
     last_product_id: int = 0
     summary: str | None = None
 
@@ -85,11 +96,19 @@ def _run(spark: SparkSession, read: ReadFeed, publish_root: str, opening: Openin
     final = materialize(final_orders(r))
     accepted = r.decisions.filter(F.col("outcome") == "accepted")
 
-    appended, _ = append_messages(stored["notifications"], messages(r))
+    fetches = inbox_reads(read("api_requests")).filter(F.col("kind") == "fetch").select("customer_phone", "kind", "ts")
+    if opening.fetches is not None:
+        fetches = fetches.unionByName(opening.fetches)
+    fetches = materialize(fetches.groupBy("customer_phone", "kind").agg(F.max("ts").alias("ts")), "fetches")
+    added = materialize(messages(r), "messages")
+    appended, _ = append_messages(stored["notifications"], added)
+    by_day = {
+        "shop_orders": (next_orders_snapshot(final, shop.orders, r.new_orders), final.filter("is_new or events_applied > 0").select("created_at")),
+        "notifications": (mark_read(appended, fetches), newly_read(stored["notifications"], fetches).select("created_at").unionByName(added.select("created_at"))),
+    }
     outputs = {
         "products": next_products,
-        "shop_orders": next_orders_snapshot(final, shop.orders, r.new_orders),
-        "notifications": mark_read(appended, inbox_reads(read("api_requests"))),
+        FETCHES: fetches,
         "product_rejects": product_outcomes.filter(F.col("outcome") == "rejected"),
         "checkout_rejects": checkout_outcomes(r.decisions.filter(F.col("outcome") == "rejected")),
         "payment_requests": payment_request_documents(payment_requests(accepted, callback_url)),
@@ -97,7 +116,10 @@ def _run(spark: SparkSession, read: ReadFeed, publish_root: str, opening: Openin
     summary = []
     for name, df in outputs.items():
         path = write_snapshot(df, publish_root, name)
-        summary.append((name, spark.read.parquet(path).count(), path, last_product_id, night, opening.summary))
+        summary.append((name, spark.read.parquet(path).count(), path, last_product_id, night, opening.summary, None))
+    for name, (df, changed) in by_day.items():
+        days = write_days(df, changed, opening.days.get(name), publish_root, name)
+        summary.append((name, read_days(spark, TABLES[name], days).count(), None, last_product_id, night, opening.summary, days))
     result = spark.createDataFrame(summary, SUMMARY_SCHEMA)
     write_snapshot(result.coalesce(1), publish_root, "run_summary")
     return result.filter(F.col("output").isin(*REPORTED_OUTPUTS)).select("output", "rows")
@@ -118,13 +140,15 @@ def _still_waiting(feeds: dict[str, DataFrame], r: Replay) -> dict[str, DataFram
 def _opening(spark: SparkSession, summary_path: str) -> Opening:
     rows = {r.output: r for r in spark.read.parquet(summary_path).collect()}  # one row per output
 
-    def table(name: str, output: str) -> DataFrame:
-        return configure(spark).read.schema(TABLES[name]).parquet(rows[output].path)
+    def table(schema: StructType | str, output: str) -> DataFrame:
+        days = rows[output].days
+        return configure(spark).read.schema(schema).parquet(rows[output].path) if days is None else read_days(configure(spark), schema, days)
 
     return Opening(
-        {name: table(name, name) for name in CONTINUED_TABLES},
-        {name: table(name, _waiting_name(name)) for name in WAITING_FEEDS},
-        rows["products"].last_product_id, summary_path,
+        {name: table(TABLES[name], name) for name in CONTINUED_TABLES},
+        {name: table(TABLES[name], _waiting_name(name)) for name in WAITING_FEEDS},
+        {name: rows[name].days for name in CONTINUED_TABLES if rows[name].days is not None},
+        table(FETCHES_SCHEMA, FETCHES), rows["products"].last_product_id, summary_path,
     )
 
 

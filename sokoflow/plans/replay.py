@@ -13,7 +13,7 @@ without an estimate).
 
 Polls name a payment reference, not an order. References change when replies arrive, so each order's
 references are kept as intervals of replay time and a poll resolves to the lowest-id order whose
-reference equals the poll's at that moment.
+reference equals the poll's at that moment (see ``plans.open_intervals``).
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from sokoflow.operators.payments import (
 )
 from sokoflow.sources.tables import read_table
 from sokoflow.plans.materialize import materialize
+from sokoflow.plans.open_intervals import lowest_open
 
 KINDS = ["checkout", "reply", "poll", "callback", "confirmation"]
 STATE_COLUMNS = ["payment_reference", "payment_status", "order_status", "mpesa_receipt", "receipt_number", "estimated_delivery"]
@@ -105,6 +106,26 @@ def _universe(orders: DataFrame, fresh: DataFrame) -> DataFrame:
     return orders.select(*cols, F.lit(False).alias("is_new")).unionByName(fresh.select(*cols, F.lit(True).alias("is_new")))
 
 
+def _resolve_polls(polls: DataFrame, intervals: DataFrame) -> DataFrame:
+    """(seq, order_id): the lowest-id order that carries the poll's reference when it comes.
+
+    Replies rank before polls, so at equal times a reply has already changed its order's reference.
+    """
+    held = intervals.select("reference", "is_new", "id", "order_id", F.col("start.ts").alias("start"), F.col("end.ts").alias("end"))
+    shared = held.groupBy("reference").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    held, asked = materialize(held.join(shared, "reference"), "reference_intervals"), polls.select("reference", "seq", "ts", "waited").distinct()
+    own = asked.join(held.filter(~F.col("shared")), "reference").filter(
+        (~F.col("waited") | F.col("is_new")) & (F.col("start").isNull() | (F.col("start") <= F.col("ts"))) & (F.col("end").isNull() | (F.col("ts") < F.col("end")))
+    )
+    # Some references are shared by very many orders. Waited polls see only new orders, so these are listed apart too.
+    several = held.filter("shared")
+    key = lambda waited: F.struct("reference", waited.alias("waited"))
+    listed = several.withColumn("key", key(F.lit(False))).unionByName(several.filter("is_new").withColumn("key", key(F.lit(True))))
+    points = asked.join(several.select("reference").distinct(), "reference", "left_semi").select(key(F.col("waited")).alias("key"), F.col("seq").alias("point"), F.col("ts").alias("at"))
+    found = lowest_open(points, listed.select("key", "id", F.col("order_id").alias("value"), "start", "end"))
+    return own.select("seq", "order_id").unionByName(found.select(F.col("point").alias("seq"), F.col("value").alias("order_id")))
+
+
 def build_replay(feeds: ShopFeeds) -> Replay:
     decisions = materialize(decide_checkouts(feeds.checkouts, feeds.orders))
     accepted = decisions.filter(F.col("outcome") == "accepted")
@@ -128,15 +149,7 @@ def build_replay(feeds: ShopFeeds) -> Replay:
     if feeds.waiting_polls is not None:
         classified = classified.unionByName(classify_polls(feeds.waiting_polls).withColumn("waited", F.lit(True)))
     polls = materialize(classified.drop("body"), "polls").withColumn("rank", _rank("poll"))
-    pkey = event_key()
-    resolved = (
-        polls.alias("p")
-        .join(intervals.alias("i"), F.col("p.reference") == F.col("i.reference"))
-        .filter(~F.col("p.waited") | F.col("i.is_new"))
-        .filter((F.col("i.start").isNull() | (F.col("i.start") < pkey)) & (F.col("i.end").isNull() | (pkey < F.col("i.end"))))
-        .groupBy(F.col("p.seq").alias("seq"))
-        .agg(F.min_by(F.col("i.order_id"), F.col("i.id")).alias("order_id"))
-    )
+    resolved = materialize(_resolve_polls(polls, intervals), "resolved_polls")
     known_polls = polls.join(resolved, "seq")
 
     callbacks = materialize(classify_callbacks(feeds.callbacks).filter(F.col("class") != "invalid"), "callbacks").withColumn("rank", _rank("callback"))

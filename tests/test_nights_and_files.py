@@ -70,6 +70,37 @@ def test_the_second_night_continues_from_the_first(spark, shop, tmp_path):
     assert sorted((r.id, r.order_id, r.read) for r in now["notifications"].collect()) == [(1, "ORD-1", True), (2, "ORD-2", False)]
 
 
+def test_a_night_writes_only_the_days_it_changes(spark, tmp_path):
+    old = [order(i, f"ORD-{i}", hours=24 * i) for i in range(1, 6)]
+    message = lambda i: (i, "254712345678", f"ORD-{i}", "hello", "info", False, at(24 * i))
+    first = write_tables(
+        spark, tmp_path / "first", shop_orders=old, notifications=[message(i) for i in range(1, 6)],
+        payment_callbacks=[(1, at(30), PAID % ("ORD-9", "R9"))], api_requests=[(1, at(50), "c", "GET", "/api/notifications/254712345678", None, None, "r", 1.0)],
+    )
+    root = str(tmp_path / "published")
+    daily_batch.run_next_night(spark, first, root)
+    before = daily_batch.last_published(spark, root)
+    second = write_tables(spark, tmp_path / "second", payment_callbacks=[(2, at(125), PAID % ("ORD-4", "R4"))], checkouts=[(1, at(29), "ORD-9", "Bo", "0712345678", "5", "[]", "x")])
+    daily_batch.run_next_night(spark, second, root)
+    after = daily_batch.last_published(spark, root)
+
+    moved = lambda name: {day for day, where in after.days[name].items() if before.days[name].get(day) != where}
+    assert len(before.days["shop_orders"]) == 5
+    assert moved("shop_orders") == {"2025-03-02", "2025-03-05"}  # the new order's day, and that of the paid one
+    assert moved("notifications") == {"2025-03-02", "2025-03-06"}
+    # One run over all feeds gives the same, also for the message of a waiting event that an earlier fetch had read.
+    for name in ("checkouts", "payment_callbacks", "api_requests"):
+        both = spark.read.parquet(f"{first}/{name}.parquet").unionByName(spark.read.parquet(f"{second}/{name}.parquet"))
+        both.write.parquet(f"{tmp_path}/whole/{name}.parquet")
+    for name in (*FEEDS, *daily_batch.CONTINUED_TABLES):
+        if name not in ("checkouts", "payment_callbacks", "api_requests"):
+            spark.read.parquet(f"{first}/{name}.parquet").write.parquet(f"{tmp_path}/whole/{name}.parquet")
+    daily_batch.run_next_night(spark, f"{tmp_path}/whole", f"{tmp_path}/once")
+    once = daily_batch.published_tables(spark, f"{tmp_path}/once")
+    for name, columns in (("shop_orders", ["order_id", "payment_status", "mpesa_receipt"]), ("notifications", ["order_id", "message", "read", "created_at"])):
+        assert sorted(map(tuple, after.tables[name].select(columns).collect())) == sorted(map(tuple, once[name].select(columns).collect()))
+
+
 def test_reports_over_a_replay(spark, shop):
     r = replay.replay_tables(spark, shop)
     assert [(o.source, o.seq, o.named_key) for o in replay.orphan_events(r).collect()] == [("callback", 2, "ORD-9")]
@@ -88,7 +119,7 @@ def test_a_late_event_changes_the_messages_of_its_order(spark, tmp_path):
     for arriving in (poll, late):
         for name, folder in feeds.items():
             table(spark, name, arriving.get(name, ())).coalesce(1).write.mode("append").parquet(folder)
-        order_state_stream.start(spark, feeds, stored, f"{root}/state", f"{root}/checkpoint", buckets=4)
+        order_state_stream.start(spark, feeds, stored, f"{root}/state", f"{root}/checkpoint")
     want = replay.messages(replay.build_replay(replay.ShopFeeds(stored, *[everything[n] for n in (
         "checkouts", "gateway_replies", "payment_polls", "payment_callbacks", "order_confirmations")])))
     got = order_state_stream.current_messages(spark, f"{root}/state")

@@ -30,7 +30,7 @@ _UNIT = regex.compile(r" (?=\S)")
 # For Arrow's expressions: any white space after a space, and words of common letters.
 _LOOSE_SPACE = r" (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 _WORD = r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}]+$"
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 500_000
 GONE = -2
 
 
@@ -244,9 +244,15 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def pair_index_encoder(tokenizer_json: str) -> tuple[Vocabulary, TextEncoder]:
+def _tables(tokenizer_json: str) -> tuple[Vocabulary, PairIndex]:
     vocabulary = Vocabulary(tokenizer_json)
-    return vocabulary, TextEncoder(vocabulary, PairIndex(vocabulary).encode)
+    return vocabulary, PairIndex(vocabulary)
+
+
+def pair_index_encoder(tokenizer_json: str) -> tuple[Vocabulary, TextEncoder]:
+    """An encoder for one task. The units it remembers go with it, since Spark keeps its Python workers for other work."""
+    vocabulary, index = _tables(tokenizer_json)
+    return vocabulary, TextEncoder(vocabulary, index.encode)
 
 
 def groups_by_size(texts: pa.Array, most: int = 1 << 24) -> Iterator[pa.LargeStringArray]:
@@ -284,6 +290,8 @@ def _encoded(docs: DataFrame, tokenizer_json: str, schema: str, row: Callable[[b
                 found = [row(ids.tobytes(), vocabulary.decode(ids)) for ids in np.split(runs.ids, runs.ends[:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *(pa.array(c) for c in zip(*found))], names=names)
                 at += len(texts)
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     names = ["doc_id", *(f.split()[0] for f in schema.split(", "))]
     return wanted.mapInArrow(run, f"doc_id {wanted.schema['doc_id'].dataType.simpleString()}, {schema}")

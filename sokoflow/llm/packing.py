@@ -152,6 +152,8 @@ def pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY) -> Da
                         seen[b - a] += 1
                 at += len(texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=names)
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     names, kinds = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"], [pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
     kind = wanted.schema["doc_id"].dataType.simpleString()

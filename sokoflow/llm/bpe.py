@@ -255,7 +255,7 @@ def pair_index_encoder(tokenizer_json: str) -> tuple[Vocabulary, TextEncoder]:
     return vocabulary, TextEncoder(vocabulary, index.encode)
 
 
-def groups_by_size(texts: pa.Array, most: int = 1 << 24) -> Iterator[pa.LargeStringArray]:
+def groups_by_size(texts: pa.Array, most: int = 1 << 23) -> Iterator[pa.LargeStringArray]:
     """Consecutive texts, together about ``most`` bytes, so that a batch of long texts takes no more memory; null becomes empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     ends = np.cumsum(pc.binary_length(texts).to_numpy())

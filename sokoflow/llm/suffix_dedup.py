@@ -25,7 +25,7 @@ from sokoflow.plans.materialize import Stages
 
 LENGTH = 200
 ANCHOR = 32  # bytes of the short strings that anchors are chosen from
-SHARD_BYTES = 1 << 21
+SHARD_BYTES = 1 << 20
 MANY_SEGMENTS = 4_096  # distinct segments of one anchor that are sorted together
 
 

@@ -24,6 +24,13 @@ def read_named(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores in front as it takes to differ from the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    most = max((len(c) - len(c.lstrip("_")) for c in taken), default=0)
+    return [n if n.lower() not in taken else "_" * (most + 1) + n for n in names]
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """The fold 0..folds-1 of a document, by the CRC-32 of its id as text; a null id is in no fold."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")), F.lit(folds))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sokoflow.llm.documents import read_documents, utf8
+from sokoflow.llm.documents import read_documents, unused_names, utf8
 from sokoflow.plans.components import connected_components
 from sokoflow.plans.materialize import materialize
 
@@ -59,15 +59,15 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with the fingerprint of ``text`` as an added long column ``__simhash``."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, name: str = FINGERPRINT) -> DataFrame:
+    """``docs`` with the fingerprint of ``text`` as an added long column ``name``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([simhash(t, shingle_words) for t in utf8(batch, "text")], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, FINGERPRINT])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, name])
 
-    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(FINGERPRINT, T.LongType())]))
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())]))
 
 
 def covering_masks(radius: int = RADIUS) -> list[int]:
@@ -152,12 +152,11 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
 
     The document with the smallest doc_id stays; of rows that repeat that id, any one.
     """
-    marked = materialize(with_fingerprints(docs, shingle_words))
-    groups = _components(marked.select("doc_id", F.col(FINGERPRINT).alias("fp")), radius).select(
-        F.col("fp").alias(FINGERPRINT), F.col("component_id").alias("__first"), F.col("component").alias("__group")
-    )
-    first = marked.join(groups, FINGERPRINT).filter(F.col("doc_id").eqNullSafe(F.col("__first")))
-    return first.dropDuplicates(["__group"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    fp, first, group = unused_names(docs, FINGERPRINT, "__first", "__group")
+    marked = materialize(with_fingerprints(docs, shingle_words, fp))
+    groups = _components(marked.select("doc_id", F.col(fp).alias("fp")), radius).toDF(fp, first, group)
+    kept = marked.join(groups, fp).filter(F.col("doc_id").eqNullSafe(F.col(first)))
+    return kept.dropDuplicates([group]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def run_near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sokoflow.llm.documents import read_documents, utf8
+from sokoflow.llm.documents import read_documents, unused_names, utf8
 from sokoflow.plans.materialize import Stages
 
 LENGTH = 200
@@ -353,14 +353,14 @@ def _cut_contents(length: int):
     return run
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with the key of its text as an added column."""
+def _with_key(docs: DataFrame, name: str = "__key") -> DataFrame:
+    """``docs`` with the key of its text as an added column ``name``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([_text_key(t) for t in utf8(batch, "text")], pa.binary())], names=[*batch.schema.names, "__key"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([_text_key(t) for t in utf8(batch, "text")], pa.binary())], names=[*batch.schema.names, name])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("__key", T.BinaryType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.BinaryType())]))
 
 
 def _window_digests(length: int):
@@ -422,7 +422,8 @@ def covered_bytes(spans: list[dict] | None, length: int) -> list[tuple[int, int]
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    return _with_key(docs).join(repeated_spans(docs, length).select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "__key", "left").drop("__key")
+    key, spans = unused_names(docs, "__key", "__spans")
+    return _with_key(docs, key).join(repeated_spans(docs, length).select(F.col("key").alias(key), F.col("spans").alias(spans)), key, "left").drop(key)
 
 
 def _without(text: bytes, ranges: list[tuple[int, int]]) -> bytes:

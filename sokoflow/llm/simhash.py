@@ -111,14 +111,18 @@ def _spanning_links(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links (src, dst) between distinct fingerprints (column ``fp``) that connect all within ``radius`` bits."""
+    """Links (src, dst) between distinct fingerprints (column ``fp``) that connect all within ``radius`` bits.
+
+    Each fingerprint has a row for every mask. Spark's estimate of a table's size misses that, so it could broadcast
+    all of them; the merge join keeps them off the driver.
+    """
     keys = F.array(*(F.col("fp").bitwiseAND(F.lit(m)) for m in covering_masks(radius)))
     kept = fingerprints.select("fp", F.posexplode(keys).alias("mask", "key"))
     shared = kept.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.hash("fp"), "blocks")
     compared = (
-        kept.join(shared, ["mask", "key"]).withColumn("blocks", blocks).withColumn("own", own)
+        kept.join(shared.hint("merge"), ["mask", "key"]).withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("mask", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
         .agg(F.collect_list("fp").alias("members"))
@@ -134,7 +138,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     are; null ids are ignored when the smallest is taken (a group of them alone has a null one).
     """
     marked = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", F.col(FINGERPRINT).alias("fp")))
-    named = marked.join(_components(marked, radius), "fp", "left")
+    named = marked.join(_components(marked, radius).hint("merge"), "fp", "left")
     return named.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -142,9 +146,9 @@ def _components(marked: DataFrame, radius: int) -> DataFrame:
     """(fp, component_id, component) for each distinct fingerprint of ``marked`` (doc_id, fp)."""
     distinct = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     joined = connected_components(fingerprint_links(distinct, radius))
-    named = distinct.join(joined.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = distinct.join(joined.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     named = materialize(named)
-    return named.join(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("fp", "component_id", "component")
+    return named.join(named.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("merge"), "component").select("fp", "component_id", "component")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -155,7 +159,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     fp, first, group = unused_names(docs, FINGERPRINT, "__first", "__group")
     marked = materialize(with_fingerprints(docs, shingle_words, fp))
     groups = _components(marked.select("doc_id", F.col(fp).alias("fp")), radius).toDF(fp, first, group)
-    kept = marked.join(groups, fp).filter(F.col("doc_id").eqNullSafe(F.col(first)))
+    kept = marked.join(groups.hint("merge"), fp).filter(F.col("doc_id").eqNullSafe(F.col(first)))
     return kept.dropDuplicates([group]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

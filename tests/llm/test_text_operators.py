@@ -85,6 +85,13 @@ def test_simhash_bits_and_groups(spark):
     assert found == group
 
 
+def test_fingerprints_are_never_broadcast(spark, capsys):
+    """A row for every mask makes them far larger than Spark's estimate from the table they come from."""
+    simhash.fingerprint_links(spark.range(100).select(F.xxhash64("id").alias("fp"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_bpe_equals_the_tokenizer(tokenizer_json):
     reference = Tokenizer.from_str(tokenizer_json)
     vocabulary, encoder = bpe.pair_index_encoder(tokenizer_json)

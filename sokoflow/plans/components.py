@@ -4,6 +4,7 @@ Every round hooks each node onto its smallest neighbour with a smaller id, follo
 their ends by pointer jumping, and rewrites the edges between what is left. Edges inside a merged
 group disappear, so the graph shrinks until no edge is left; there is no limit on rounds. The
 minimum per node is a partial aggregate, so a node with very many edges costs one row per task.
+Tables of node ids take several times their file size in memory, so joins merge instead of broadcasting them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def _ordered(edges: DataFrame) -> DataFrame:
 def _jump(left: DataFrame, hooks: DataFrame) -> DataFrame:
     """Replace ``to`` by the node that ``to`` itself hooks onto, where it does."""
     onward = hooks.select(F.col("node").alias("__via"), F.col("to").alias("__next"))
-    return left.join(onward, F.col("to") == F.col("__via"), "left").select(
+    return left.join(onward.hint("merge"), F.col("to") == F.col("__via"), "left").select(
         "node", F.coalesce("__next", "to").alias("to"), F.col("__next").isNotNull().alias("moved")
     )
 
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             stages.drop(hooks)
             hooks = jumped
         rounds.append(hooks)
-        ends = hooks.select("node", "to")
+        ends = hooks.select("node", "to").hint("merge")
         relabelled = pairs.join(ends.toDF("hi", "__hi"), "hi", "left").join(ends.toDF("lo", "__lo"), "lo", "left").select(
             F.coalesce("__hi", "hi").alias("src"), F.coalesce("__lo", "lo").alias("dst")
         )

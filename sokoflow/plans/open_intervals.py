@@ -43,4 +43,5 @@ def lowest_open(points: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("key", "slice").agg(F.min("of").alias("of"))
     )
     asked = points.select("key", "point", F.explode(_slices_of_point(since("at"), levels)).alias("slice"))
-    return asked.join(lowest, ["key", "slice"]).groupBy("point").agg(F.min("of").alias("of")).select("point", "of.value")
+    # Both sides hold many slices for each row they come from, which Spark's size estimate misses: never broadcast them.
+    return asked.join(lowest.hint("merge"), ["key", "slice"]).groupBy("point").agg(F.min("of").alias("of")).select("point", "of.value")

@@ -2,7 +2,9 @@
 
 import random
 
-from sokoflow.plans.components import connected_components
+from pyspark.sql import functions as F
+
+from sokoflow.plans.components import _jump, connected_components
 
 
 def test_long_shuffled_chain_is_one_component(spark):
@@ -21,3 +23,10 @@ def test_star_around_the_largest_id_and_ignored_edges(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).collect() == []
+
+
+def test_nodes_are_never_broadcast(spark, capsys):
+    hooks = spark.range(100).select(F.col("id").alias("node"), (F.col("id") - 1).alias("to"))
+    _jump(hooks, hooks).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

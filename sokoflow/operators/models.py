@@ -153,7 +153,7 @@ def payment_outcome_model(accepted: DataFrame, orders: DataFrame, final: DataFra
     """
     feats = outcome_features(accepted, orders)
     labels = final.select("order_id", (F.col("payment_status") == "success").cast("double").alias("label"))
-    data = feats.join(labels, "order_id")
+    data = materialize(feats.join(labels, "order_id"), "outcome_features")  # read by the split, the fits and the scoring
     cut = data.agg(F.max("ts")).first()[0]
     data = data.withColumn("is_holdout", F.col("ts") > F.lit(cut) - F.expr(f"INTERVAL {holdout_days} DAYS"))
     train = materialize(data.filter(~F.col("is_holdout")))
@@ -249,9 +249,9 @@ def _accepted(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]
 def run_payment_outcome_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from sokoflow.plans.replay import final_orders, replay_tables
 
-    accepted, orders = _accepted(spark, base_dir)
-    final = materialize(final_orders(replay_tables(spark, base_dir)))
-    return payment_outcome_model(materialize(accepted), orders, final).select("order_id", "probability")
+    replayed = replay_tables(spark, base_dir)
+    accepted = replayed.decisions.filter("outcome = 'accepted'")
+    return payment_outcome_model(accepted, read_table(spark, base_dir, "shop_orders"), final_orders(replayed)).select("order_id", "probability")
 
 
 def run_daily_order_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from sokoflow.plans.materialize import materialize
 from sokoflow.sources.tables import read_tables
 
 MOST_EDITS = 2
+TASK_TEXTS = 2_000
 
 
 def contacts(orders: DataFrame, checkouts: DataFrame) -> DataFrame:
@@ -41,12 +42,15 @@ def _with_deletions(text: Column) -> Column:
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """All pairs (text, other, edits) at most ``MOST_EDITS`` apart among the distinct values of column ``text``, each text with itself too."""
-    listed = materialize(texts.select("text").distinct().select("text", F.explode(_with_deletions(F.col("text"))).alias("left")), "deletions")
+    texts = materialize(texts.select("text").distinct(), "distinct_texts")
+    # A text gives hundreds of rows, which Spark cannot tell from its size: without a number of parts, few tasks would list them all.
+    dealt = texts.repartition(texts.count() // TASK_TEXTS + 1, "text")
+    listed = materialize(dealt.select("text", F.explode(_with_deletions(F.col("text"))).alias("left")), "deletions")
     shared = listed.groupBy("left").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("left")
     listed = listed.join(shared, "left")
     met = listed.join(listed.withColumnRenamed("text", "other"), "left").filter(F.col("text") < F.col("other")).select("text", "other").distinct()
     close = materialize(met.withColumn("edits", F.levenshtein("text", "other", MOST_EDITS)).filter("edits >= 0"), "close_texts")
-    itself = texts.select("text").distinct().select("text", F.col("text").alias("other"), F.lit(0).alias("edits"))
+    itself = texts.select("text", F.col("text").alias("other"), F.lit(0).alias("edits"))
     return close.unionByName(close.select(F.col("other").alias("text"), F.col("text").alias("other"), "edits")).unionByName(itself)
 
 

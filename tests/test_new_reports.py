@@ -86,6 +86,20 @@ def test_no_similar_customers_are_missed(spark):
     assert rows(got) == sorted(want) and len(want) > 100
 
 
+def test_deletions_are_listed_by_several_tasks(spark, monkeypatch):
+    files, write = {}, similar_customers.materialize
+
+    def counted(df, name):
+        out = write(df, name)
+        files[name] = len(out.inputFiles())
+        return out
+
+    monkeypatch.setattr(similar_customers, "materialize", counted)
+    texts = spark.range(9_000).select(F.conv(F.col("id") * 7, 10, 30).alias("text"))
+    assert similar_customers.close_texts(texts).filter("text = other").count() == 9_000
+    assert files["deletions"] > 3
+
+
 def test_contacts_ignore_case_spacing_and_directions(spark):
     orders = spark.createDataFrame([("0712345678", "Ann  Lee", "Moi Ave. Directions: gate"), ("+254 712345678", " ann lee ", "MOI AVE"), ("12", "", "x"), (None, "a", "b")], "customer_phone string, customer_name string, delivery_address string")
     checkouts = spark.createDataFrame([("12-3", "Bo", "X"), ("12-3", "Bo", None)], "phone_number string, customer_name string, delivery_address string")

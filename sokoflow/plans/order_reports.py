@@ -95,7 +95,8 @@ def sales_report(orders: DataFrame, products: DataFrame, changes: DataFrame) ->
         _integer_id(F.col("line")).alias("product_id"), _integer_quantity(F.col("line")).alias("units"),
         F.when(J.is_number(price), F.round(F.try_variant_get(price, "$", "decimal(38,18)"), 2).cast("decimal(22,2)")).alias("price"),
     ).filter("product_id is not null and units is not null and price is not null")
-    found = with_latest(lines, materialize(category_changes(products, changes), "category_changes"), "product_id", "listed", PRICE_SLICE)
+    # Several steps read the lines; written once, baskets are parsed once.
+    found = with_latest(materialize(lines, "paid_lines"), materialize(category_changes(products, changes), "category_changes"), "product_id", "listed", PRICE_SLICE)
     # Names are normalised after lines are added up, so only a few of them go through Unicode folding.
     per_order = found.groupBy("order_id", "week", F.col("listed.type").alias("type")).agg(
         F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("revenue")

@@ -128,3 +128,15 @@ def test_webhook_log_lines(spark, tmp_path):
     parsed = {r.seq: (r.parsed, r.external_reference, r.result_code_type, r.reject_reason) for r in parse_bodies(good).collect()}
     assert parsed == {1: (True, "ORD-1", "number", None), 2: (False, None, None, "not_json")}
     assert [r.line for r in bad.collect()] == ["not an envelope"]
+
+
+def test_json_checks_look_a_member_up_once_or_twice(spark):
+    """Spark evaluates every mention of a member anew."""
+    v = F.col("v")
+    mentions = [str(c).count("$.a") for c in (J.truthy(v, "a"), J.string_member(v, "a"), J.is_true(v, "a"), J.number_equals(v, "a", 0))]
+    assert mentions == [1, 2, 2, 2]
+
+
+def test_zero_is_falsy_however_it_is_spelled(spark):
+    bodies = ['{"a":%s}' % a for a in ("0.00", "-0", "0e5", "0E-7", "1e-400", "1e-5", '"0"', '"null"', "[]", '" "')]
+    assert one_col(spark, bodies, lambda c: J.truthy(J.parse(c), "a")) == [False] * 5 + [True] * 5

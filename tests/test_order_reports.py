@@ -59,7 +59,9 @@ def test_sales_use_the_category_of_their_time(spark):
         ("category", w2, "none", 1, 2, money("20.02")), ("category", None, "eggs fresh", 1, 1, money(1)),
         ("week", w1, None, 2, 9, money("61.04")), ("week", w2, None, 1, 2, money("20.02")), ("week", None, None, 1, 1, money(1)), ("all", None, None, 4, 12, money("82.06")),
     ]
-    assert rows(sales_report(orders, products, changes)) == sorted(want, key=str)
+    report = sales_report(orders, products, changes)
+    assert rows(report) == sorted(want, key=str)
+    assert "parse_json" not in report._jdf.queryExecution().optimizedPlan().toString()  # baskets were parsed before, once
 
 
 def test_callbacks_are_checked_against_orders(spark):

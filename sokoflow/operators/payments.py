@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokoflow.functions import jsonx as J
+from sokoflow.functions.once import once
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
@@ -58,15 +59,14 @@ def callback_columns(callbacks: DataFrame, *more: Column) -> DataFrame:
 
     ``more`` are further columns to return; they can read the parsed body from column ``PARSED_BODY``.
     """
-    v = J.parse(F.col("body"))
-    c = callbacks.withColumn("__v", v)
+    c = callbacks.withColumn("__v", once(J.parse(F.col("body"))))
     valid = J.is_object(F.col("__v")) & J.truthy(F.col("__v"), "ExternalReference") & J.truthy(F.col("__v"), "Status")
     success = (J.string_member(F.col("__v"), "Status") == "SUCCESS") & J.number_equals(F.col("__v"), "ResultCode", 0)
     cls = F.when(~valid, "invalid").when(F.coalesce(success, F.lit(False)), "success").otherwise("failure")
-    return c.select(
+    return c.withColumn("__class", once(cls)).select(
         "seq",
         "ts",
-        cls.alias("class"),
+        F.col("__class").alias("class"),
         J.string_member(F.col("__v"), "ExternalReference").alias("external_reference"),
         J.string_member(F.col("__v"), "Status").alias("status"),
         J.as_json_text(J.member(F.col("__v"), "ResultCode")).alias("result_code_text"),
@@ -110,17 +110,19 @@ def apply_callbacks(orders: DataFrame, callbacks: DataFrame) -> DataFrame:
 
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Replies with ``verdict`` accepted, rejected or call_failed and the reference they write."""
-    v = J.parse(F.col("body"))
-    r = replies.distinct().withColumn("__v", v)
-    obj = J.is_object(F.col("__v"))
-    accepted = obj & (J.number_equals(F.col("__v"), "ResponseCode", 0) | J.is_true(F.col("__v"), "success"))
-    verdict = F.when(F.col("__v").isNull(), "call_failed").when(accepted, "accepted").when(obj, "rejected").otherwise("rejected")
-    given = F.coalesce(J.truthy_string(F.col("__v"), "TransactionReference"), J.truthy_string(F.col("__v"), "transaction_reference"))
+    r = replies.distinct().withColumn("__v", once(J.parse(F.col("body"))))
+    v = F.col("__v")
+    accepted = J.is_object(v) & (J.number_equals(v, "ResponseCode", 0) | J.is_true(v, "success"))
+    r = r.withColumn("__r", once(F.struct(
+        F.when(v.isNull(), "call_failed").when(accepted, "accepted").otherwise("rejected").alias("verdict"),
+        F.coalesce(J.truthy_string(v, "TransactionReference"), J.truthy_string(v, "transaction_reference")).alias("given"),
+    )))
+    verdict, given = F.col("__r.verdict"), F.col("__r.given")
+    detail = F.coalesce(J.truthy_string(v, "message"), J.truthy_string(v, "customerMessage"), F.lit("Unknown error"))
     reference = (
         F.when(verdict == "accepted", F.coalesce(given, stamped(GENERATED_PREFIX, F.col("ts"))))
         .when(verdict == "call_failed", stamped(FALLBACK_PREFIX, F.col("ts")))
     )
-    detail = F.coalesce(J.truthy_string(F.col("__v"), "message"), J.truthy_string(F.col("__v"), "customerMessage"), F.lit("Unknown error"))
     return r.select(
         "seq", "ts", "order_id", "body", verdict.alias("verdict"), reference.alias("reference"),
         given.isNotNull().alias("has_given_reference"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sokoflow.functions import jsonx as J
-from sokoflow.functions.once import once
+from sokoflow.functions.once import once, using
 from sokoflow.plans.snapshots import write_snapshot
 from sokoflow.session import new_output_dir
 from sokoflow.sources.tables import read_table
@@ -59,19 +59,19 @@ def callback_columns(callbacks: DataFrame, *more: Column) -> DataFrame:
 
     ``more`` are further columns to return; they can read the parsed body from column ``PARSED_BODY``.
     """
-    c = callbacks.withColumn("__v", once(J.parse(F.col("body"))))
-    valid = J.is_object(F.col("__v")) & J.truthy(F.col("__v"), "ExternalReference") & J.truthy(F.col("__v"), "Status")
-    success = (J.string_member(F.col("__v"), "Status") == "SUCCESS") & J.number_equals(F.col("__v"), "ResultCode", 0)
-    cls = F.when(~valid, "invalid").when(F.coalesce(success, F.lit(False)), "success").otherwise("failure")
+    v = F.col("__v")
+    names = {"external_reference": "ExternalReference", "status": "Status", "receipt": "MpesaReceiptNumber"}
+    c = callbacks.withColumn("__v", once(J.parse(F.col("body")))).withColumn(
+        "__m", once(F.struct(*(using(J.member(v, m), J.string_value).alias(n) for n, m in names.items()), J.as_json_text(J.member(v, "ResultCode")).alias("code")))
+    )
+    text = {n: F.col(f"__m.{n}") for n in names}
+    # Only a member that is no string needs another look: a string is true unless it is empty. Other JSON than objects has no members.
+    true = lambda n: F.when(text[n].isNotNull(), text[n] != "").otherwise(J.truthy(v, names[n]))
+    success = F.when(text["status"] == "SUCCESS", J.number_equals(v, "ResultCode", 0)).otherwise(F.lit(False))
+    cls = F.when(~(true("external_reference") & true("status")), "invalid").when(success, "success").otherwise("failure")
     return c.withColumn("__class", once(cls)).select(
-        "seq",
-        "ts",
-        F.col("__class").alias("class"),
-        J.string_member(F.col("__v"), "ExternalReference").alias("external_reference"),
-        J.string_member(F.col("__v"), "Status").alias("status"),
-        J.as_json_text(J.member(F.col("__v"), "ResultCode")).alias("result_code_text"),
-        J.string_member(F.col("__v"), "MpesaReceiptNumber").alias("receipt"),
-        *more,
+        "seq", "ts", F.col("__class").alias("class"), text["external_reference"].alias("external_reference"), text["status"].alias("status"),
+        F.col("__m.code").alias("result_code_text"), text["receipt"].alias("receipt"), *more,
     )
 
 

@@ -204,7 +204,8 @@ def build_replay(feeds: ShopFeeds) -> Replay:
     initial = universe.select("order_id", F.col("payment_status").alias("initial_pstatus"), F.col("order_status").alias("initial_ostatus"))
     events = events.join(initial, "order_id")
     status_written = F.when(F.col("eligible_success"), s("success")).otherwise(F.col("w_pstatus"))
-    order_w = Window.partitionBy("order_id").orderBy(event_key())
+    # By the columns of the event key themselves: one sort then serves all windows.
+    order_w = Window.partitionBy("order_id").orderBy("ts", "rank", "seq")
     before = order_w.rowsBetween(Window.unboundedPreceding, -1)
     upto = order_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     events = events.withColumn("__status_w", status_written).withColumn(

@@ -1,8 +1,14 @@
-"""Bodies are parsed once for each row, whatever reads the parsed columns."""
+"""Costly steps are taken once for each row, whatever reads their results."""
+
+import re
 
 import pytest
 
+from sokoflow.operators.checkout import decide_checkouts
+from sokoflow.operators.notifications import inbox_read_rows
 from sokoflow.operators.payments import classify_callbacks, classify_replies
+from sokoflow.plans.replay import ShopFeeds, build_replay
+from sokoflow.sources.schemas import TABLES
 
 
 @pytest.mark.parametrize("classify, schema, keep", [
@@ -12,3 +18,28 @@ from sokoflow.operators.payments import classify_callbacks, classify_replies
 def test_filters_do_not_parse_again(spark, classify, schema, keep):
     found = classify(spark.createDataFrame([], schema).repartition(2)).filter(keep)
     assert found._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
+def test_checkouts_are_read_once(spark):
+    checkouts, orders = (spark.createDataFrame([], TABLES[name]).repartition(2) for name in ("checkouts", "shop_orders"))
+    found = decide_checkouts(checkouts, orders).filter("outcome = 'accepted' and canonical_phone is not null and amount_value > 0")
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    # One pattern for each of: white space in phones, their plus sign, white space around amounts; at most two groups of checkouts.
+    assert plan.count("regexp_replace(") <= 6 and plan.count("parsejson") <= 2
+
+
+def test_one_sort_serves_all_windows_over_events(spark):
+    names = ("shop_orders", "checkouts", "gateway_replies", "payment_polls", "payment_callbacks", "order_confirmations")
+    events = build_replay(ShopFeeds(*(spark.createDataFrame([], TABLES[name]) for name in names))).events
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[order_id#\d+ ASC NULLS FIRST, ", plan)) == 1
+
+
+def test_inbox_paths(spark):
+    paths = {
+        "254700": ("fetch", "254700"), "%2B254%207?page=2": ("fetch", "+254 7"), "+254/unread-count": ("count", "+254"), "unread-count": ("fetch", "unread-count"),
+        "": None, "/unread-count": None, "254700/": None, "254700/other": None, "254700/unread-count/": None, "%zz": None,
+    }  # made up for the test
+    rows = [(i, "GET", f"/api/notifications/{path}") for i, path in enumerate(paths)]
+    found = {r.seq: (r.kind, r.customer_phone) for r in inbox_read_rows(spark.createDataFrame(rows, "seq long, method string, path string").selectExpr("*", "current_timestamp() ts")).collect()}
+    assert found == {i: read for i, read in enumerate(paths.values()) if read}
